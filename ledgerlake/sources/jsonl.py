@@ -45,6 +45,18 @@ def _is_object(text):
     return text.startswith("{") & text.endswith("}")
 
 
+# A JSON number token right after "field":, kept as written.  The JSON reader
+# turns numbers into doubles before it makes text of them, which would lose
+# digits of a long amount and rewrite 1e3 as 1000.0.
+_NUMBER = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]"
+
+
+def _exact_number(field: str):
+    parsed = F.col(f"_p.{field}")
+    raw = F.regexp_extract(F.col("_text"), '"' + field + r'"\s*:\s*' + _NUMBER, 1)
+    return F.when(parsed.isNotNull() & (raw != ""), raw).otherwise(parsed)
+
+
 def parse_lines(lines: DataFrame, fields=TXN_WIRE_FIELDS) -> DataFrame:
     """Parse raw JSON lines (columns src_file, line_no, line) into text fields.
 
@@ -59,7 +71,7 @@ def parse_lines(lines: DataFrame, fields=TXN_WIRE_FIELDS) -> DataFrame:
                                         "columnNameOfCorruptRecord": CORRUPT})
     df = lines.withColumn("_text", text).withColumn("_p", parsed)
     bad = (~_is_object(F.col("_text"))) | F.col("_p").isNull() | F.col(f"_p.{CORRUPT}").isNotNull()
-    cols = [F.when(bad, F.lit(None).cast("string")).otherwise(F.col(f"_p.{f}")).alias(f)
+    cols = [F.when(bad, F.lit(None).cast("string")).otherwise(_exact_number(f)).alias(f)
             for f in fields]
     return df.select("src_file", "line_no", *cols,
                      F.when(bad, F.col("line")).alias(CORRUPT))
