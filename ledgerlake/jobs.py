@@ -232,7 +232,7 @@ def write_change_feed(spark: SparkSession, folder: str) -> DataFrame:
 def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
     (c,) = _tables(spark, folder, "txn_changes")
-    latest = ch.latest_changes(validate.valid_transaction_changes(c), "tx_id")
+    latest = ch.latest_changes(validate.valid_transaction_changes(c, once=False), "tx_id")
     return latest.select("tx_id", "event_time", "merchant_id", "user_id", "amount", "currency",
                          "status", "op", "batch_no", "line_no")
 
@@ -280,7 +280,7 @@ def ingest_late_lines(spark: SparkSession, folder: str) -> DataFrame:
     ingest.set_aside(wh, validate.quarantine_transactions(c), "transaction_rejects")
     good, bad = jsonl.parse_late_lines(lines)
     wh.save(bad, "late_line_rejects")
-    valid = ingest.with_late_lines(validate.valid_transaction_changes(c), good)
+    valid = ingest.with_late_lines(validate.valid_transaction_changes(c, once=False), good)
     ingest.apply_transaction_rows(wh, valid, run_ts, order=ingest.LATE_ORDER)
     return wh.table("transactions").select(*TXN_STATE_COLUMNS)
 
@@ -294,7 +294,7 @@ def outdated_changes(spark: SparkSession, folder: str) -> DataFrame:
 def moved_day_transactions(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
     tx, c = _tables(spark, folder, "txn_state", "txn_changes")
-    return ch.moved_day(tx, validate.valid_transaction_changes(c), "tx_id")
+    return ch.moved_day(tx, validate.valid_transaction_changes(c, once=False), "tx_id")
 
 
 # ------------------------------------------------------------- merge
@@ -319,7 +319,7 @@ def merge_transactions(spark: SparkSession, folder: str) -> DataFrame:
     run_ts = _start(spark)
     (c,) = _tables(spark, folder, "txn_changes")
     wh = _loaded(spark, folder, "merge_transactions", merchants=False, mart=False)
-    latest = ch.latest_changes(validate.valid_transaction_changes(c), "tx_id")
+    latest = ch.latest_changes(validate.valid_transaction_changes(c, once=False), "tx_id")
     src = latest.withColumn("ingest_ts", F.lit(run_ts).cast("timestamp"))
     ingest.merge_into_days(wh, src, "transactions")
     return wh.table("transactions").select(*TXN_STATE_COLUMNS)
@@ -329,7 +329,7 @@ def merge_merchants(spark: SparkSession, folder: str) -> DataFrame:
     run_ts = _start(spark)
     (c,) = _tables(spark, folder, "merchant_changes")
     wh = _loaded(spark, folder, "merge_merchants", transactions=False, mart=False)
-    latest = ch.latest_changes(validate.valid_merchant_changes(c), "merchant_id")
+    latest = ch.latest_changes(validate.valid_merchant_changes(c, once=False), "merchant_id")
     src = latest.withColumn("ingest_ts", F.lit(run_ts).cast("timestamp"))
     merged = ch.merge_rows(wh.table("merchants"), src, ["merchant_id"], MERCHANT_STATE_COLUMNS,
                            op_col="op")
@@ -445,8 +445,8 @@ def refresh_revenue_mart(spark: SparkSession, folder: str) -> DataFrame:
 def affected_days(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
     tx, c, mc = _tables(spark, folder, "txn_state", "txn_changes", "merchant_changes")
-    return refresh.affected_days(tx, validate.valid_transaction_changes(c),
-                                 validate.valid_merchant_changes(mc))
+    return refresh.affected_days(tx, validate.valid_transaction_changes(c, once=False),
+                                 validate.valid_merchant_changes(mc, once=False))
 
 
 def refresh_affected_days(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,14 +62,16 @@ def latest_changes(valid_changes: DataFrame, key: str,
 
 
 def resolve_versions(state: DataFrame, valid_changes: DataFrame, key: str,
-                     order: Sequence[str] = NEWEST_ORDER) -> DataFrame:
+                     order: Sequence[str] = NEWEST_ORDER, reduced: bool = False) -> DataFrame:
     """For every key touched by a change: its kept version among the stored
     row(s) and all changes, with `_stored` telling which won.
 
     The changes are reduced per key before they meet the state, and only the
     stored rows of touched keys take part (a semi-join), so untouched state is
-    never shuffled with the changes."""
-    latest = latest_changes(valid_changes, key, order)
+    never shuffled with the changes.  Pass reduced=True when the changes
+    already hold one row per key (e.g. a stored result of latest_changes), so
+    the reduction is not planned twice."""
+    latest = valid_changes if reduced else latest_changes(valid_changes, key, order)
     touched = state.join(latest.select(key), key, "left_semi")
     cands = _as_stored(touched).unionByName(_as_change(latest), allowMissingColumns=True)
     return newest_per_key(cands, [key], order).drop("_op_rank")

@@ -23,8 +23,14 @@ VALID_OPS = ("I", "U", "D")
 
 def distinct_lines(changes: DataFrame) -> DataFrame:
     """One row per delivered line (src_file, line_no): redelivered files and
-    repeated lines count once.  Copies are identical, so any may be kept."""
-    return changes.dropDuplicates(["src_file", "line_no"])
+    repeated lines count once.
+
+    Rows that share (src_file, line_no) are identical copies, so a plain
+    distinct gives the same rows as dropping duplicates on the position; it
+    plans as a hash aggregate on the row itself, while dropDuplicates on a
+    subset needs first() over every string column and falls back to a sort
+    aggregate."""
+    return changes.distinct()
 
 
 def transaction_reason(df: DataFrame) -> Column:
@@ -60,12 +66,14 @@ def quarantine_merchants(changes: DataFrame) -> DataFrame:
                     "event_time", "mcc", "country", "is_active", "op"))
 
 
-def valid_transaction_changes(changes: DataFrame) -> DataFrame:
+def valid_transaction_changes(changes: DataFrame, once: bool = True) -> DataFrame:
     """Usable transaction change lines, typed, one row per delivered line.
 
     Keeps the delivery position (src_file, batch_no, line_no) that orders
-    changes at one instant."""
-    typed = distinct_lines(changes).select(
+    changes at one instant.  With once=False repeated copies of a line stay;
+    that saves a shuffle where only the newest version per key matters, since
+    identical copies cannot change which version wins."""
+    typed = (distinct_lines(changes) if once else changes).select(
         "tx_id",
         iso_timestamp("event_time").alias("event_time"),
         "merchant_id", "user_id",
@@ -75,9 +83,10 @@ def valid_transaction_changes(changes: DataFrame) -> DataFrame:
                        & F.col("event_time").isNotNull() & F.col("amount").isNotNull())
 
 
-def valid_merchant_changes(changes: DataFrame) -> DataFrame:
-    """Usable merchant change lines, typed, one row per delivered line."""
-    typed = distinct_lines(changes).select(
+def valid_merchant_changes(changes: DataFrame, once: bool = True) -> DataFrame:
+    """Usable merchant change lines, typed, one row per delivered line (or
+    every copy with once=False)."""
+    typed = (distinct_lines(changes) if once else changes).select(
         "merchant_id",
         iso_timestamp("event_time").alias("event_time"),
         "mcc", "country", "is_active", "op", "src_file", "batch_no", "line_no")

@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.changes import NEWEST_ORDER, apply_newest, merge_rows, resolve_versions
+from ledgerlake.operators.changes import (
+    NEWEST_ORDER,
+    apply_newest,
+    latest_changes,
+    merge_rows,
+    resolve_versions,
+)
 from ledgerlake.operators.validate import (
     quarantine_merchants,
     quarantine_transactions,
@@ -64,7 +70,10 @@ def apply_transaction_rows(wh: Warehouse, valid: DataFrame, run_ts,
     the rewritten days."""
     wh.recover(table)
     state = wh.table(table)
-    winners = resolve_versions(state, valid, "tx_id", order).withColumn(
+    # The reduced feed is stored once: it feeds both the key set that picks
+    # the touched stored rows and the candidates themselves.
+    latest = wh.save(latest_changes(valid, "tx_id", order), f"{table}__latest")
+    winners = resolve_versions(state, latest, "tx_id", order, reduced=True).withColumn(
         "ingest_ts",
         F.when(F.col("_stored") == 1, F.col("ingest_ts")).otherwise(F.lit(run_ts).cast("timestamp")))
     # Cut the lineage: the winners feed both the day list and the rewrite.
@@ -85,7 +94,7 @@ def ingest_transactions(wh: Warehouse, changes: DataFrame, run_ts,
                         quarantine: str = "transaction_rejects") -> DataFrame:
     """Set aside invalid lines, then apply the valid ones newest-wins."""
     set_aside(wh, quarantine_transactions(changes), quarantine)
-    apply_transaction_rows(wh, valid_transaction_changes(changes), run_ts, table)
+    apply_transaction_rows(wh, valid_transaction_changes(changes, once=False), run_ts, table)
     return wh.table(table).select(*TXN_STATE_COLUMNS)
 
 
@@ -94,7 +103,7 @@ def ingest_merchants(wh: Warehouse, changes: DataFrame, run_ts,
     """Set aside invalid merchant lines, then apply the valid ones newest-wins
     (type 1: attributes overwritten, deletes kept as tombstones)."""
     set_aside(wh, quarantine_merchants(changes), quarantine)
-    valid = valid_merchant_changes(changes)
+    valid = valid_merchant_changes(changes, once=False)
     state = wh.table(table)
     new_state = apply_newest(state, valid, "merchant_id", run_ts, MERCHANT_STATE_COLUMNS)
     wh.replace_table(table, new_state)

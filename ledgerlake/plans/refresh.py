@@ -77,8 +77,8 @@ def affected_day_list(wh: Warehouse, tx_changes: DataFrame, merchant_changes: Da
     """Affected days of a delivery against the current stored state
     (collected: one value per calendar day)."""
     from ledgerlake.operators.validate import valid_merchant_changes, valid_transaction_changes
-    days = affected_days(wh.table(transactions), valid_transaction_changes(tx_changes),
-                         valid_merchant_changes(merchant_changes))
+    days = affected_days(wh.table(transactions), valid_transaction_changes(tx_changes, once=False),
+                         valid_merchant_changes(merchant_changes, once=False))
     return days_of(days, "dt")
 
 

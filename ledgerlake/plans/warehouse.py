@@ -50,7 +50,14 @@ class Warehouse:
 
     def save(self, df: DataFrame, table: str, partition_by: Sequence[str] = (),
              bucket_by: Sequence[str] = (), buckets: int = 0, mode: str = "overwrite") -> DataFrame:
-        """Create or replace a table with the rows of df."""
+        """Create or replace a table with the rows of df.
+
+        Rows of a partitioned table are rebalanced on the partition columns
+        first: adaptive execution then writes few files per partition when
+        they are small and splits a partition that holds an outsized share of
+        the rows, instead of one task per partition value."""
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         w = df.write.format("parquet").mode(mode)
         if partition_by:
             w = w.partitionBy(*partition_by)
@@ -103,7 +110,8 @@ class Warehouse:
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
             cols = self.table(table).columns
-            self.table(staging).select(*cols).write.mode("overwrite").insertInto(self.name(table))
+            (self.table(staging).select(*cols).hint("rebalance", column)
+             .write.mode("overwrite").insertInto(self.name(table)))
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
         kept = set(self.partition_values(staging, column))

@@ -84,7 +84,7 @@ def refresh_mart_stream(wh: Warehouse, tx_changes: DataFrame, merchant_changes:
     def apply_tx(batch: DataFrame, batch_id: int) -> None:
         run_ts = run_time()
         empty_m = wh.spark.createDataFrame([], merchant_changes.schema)
-        days = refresh.affected_days(wh.table("transactions"), valid_transaction_changes(batch),
+        days = refresh.affected_days(wh.table("transactions"), valid_transaction_changes(batch, once=False),
                                      valid_merchant_changes(empty_m))
         day_list = days_of(days, "dt")
         ingest.ingest_transactions(wh, batch, run_ts)
@@ -95,7 +95,7 @@ def refresh_mart_stream(wh: Warehouse, tx_changes: DataFrame, merchant_changes:
         run_ts = run_time()
         empty_t = wh.spark.createDataFrame([], tx_changes.schema)
         days = refresh.affected_days(wh.table("transactions"), valid_transaction_changes(empty_t),
-                                     valid_merchant_changes(batch))
+                                     valid_merchant_changes(batch, once=False))
         day_list = days_of(days, "dt")
         ingest.ingest_merchants(wh, batch, run_ts)
         refresh.refresh_days(wh, day_list, run_ts, mart)
