@@ -15,6 +15,7 @@ RUN_TIME_COLUMNS = {
     "refresh_revenue_mart": ["last_update_ts"], "strict_first_load": ["last_update_ts"],
     "ingest_transactions": ["ingest_ts"], "ingest_merchants": ["ingest_ts"],
     "merge_transactions": ["ingest_ts"], "merge_first_load": ["ingest_ts"],
+    "soft_upsert_run": ["last_update_ts"], "refresh_affected_days": ["last_update_ts"],
 }
 
 
@@ -30,7 +31,8 @@ ODD = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 @pytest.mark.skipif(not os.path.isdir(ODD), reason="no odd tables")
 @pytest.mark.parametrize("name", ["latest_per_key", "quarantine_changes", "ingest_transactions",
                                   "outdated_changes", "feed_batch_stats", "upsert_transactions",
-                                  "refresh_revenue_mart", "unknown_merchants"])
+                                  "refresh_revenue_mart", "unknown_merchants", "soft_upsert_run",
+                                  "refresh_affected_days", "merge_transactions"])
 def test_job_matches_sql_on_odd_rows(spark, name):
     df = getattr(jobs, name)(spark, ODD)
     assert_same(df, ODD, reference_sql(name), RUN_TIME_COLUMNS.get(name, ()))
