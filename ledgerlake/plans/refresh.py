@@ -36,10 +36,9 @@ def refresh_from_cutoff(wh: Warehouse, as_of: _dt.datetime, run_ts, days: int =
     c = cutoff_day(as_of, days)
     tx = wh.table(transactions).where(F.col(DAY) >= F.lit(c))  # partition pruning
     rows = _rebuild(tx, wh.table(merchants), run_ts)
-    rows = wh.save(rows, f"{mart}__rebuilt", partition_by=["dt"])
     old = [d for d in wh.partition_values(mart, "dt") if d >= str(c)]
-    touched = sorted(set(old) | {str(d) for d in days_of(rows, "dt")})
-    wh.replace_partitions(mart, rows, "dt", touched)
+    # rebuilt days are added to the old ones from the staged partitions
+    wh.replace_partitions(mart, rows, "dt", old)
     return wh.table(mart).select(*MART_COLUMNS)
 
 
@@ -67,7 +66,6 @@ def refresh_days(wh: Warehouse, day_list: list, run_ts, mart: str = "revenue_mar
     if day_list:
         tx = wh.table(transactions).where(F.col(DAY).isin(day_list))
         rows = _rebuild(tx, wh.table(merchants), run_ts)
-        rows = wh.save(rows, f"{mart}__rebuilt", partition_by=["dt"])
         wh.replace_partitions(mart, rows, "dt", day_list)
     return wh.table(mart).select(*MART_COLUMNS)
 

@@ -29,13 +29,18 @@ def batch_clock(tx_changes: DataFrame) -> dict:
 def replay_batches(wh: Warehouse, tx_changes: DataFrame, merchant_changes: DataFrame,
                    days: int = 2) -> DataFrame:
     """Apply the feeds batch by batch in batch order; after each batch,
-    rebuild the mart from the trailing cutoff of that batch's clock."""
-    clock = batch_clock(tx_changes)
-    m_batches = [r[0] for r in merchant_changes.select("batch_no").distinct().collect()]
-    for b in sorted(set(clock) | set(m_batches)):
+    rebuild the mart from the trailing cutoff of that batch's clock.  The
+    batches run one after the other by nature (each sees the state the
+    previous one left); each step is a distributed job."""
+    # Stored once partitioned by batch, so each step reads only its batch.
+    tx_feed = wh.save(tx_changes, "replay_txn_feed", partition_by=["batch_no"])
+    m_feed = wh.save(merchant_changes, "replay_merchant_feed", partition_by=["batch_no"])
+    clock = batch_clock(tx_feed)
+    m_batches = wh.partition_values("replay_merchant_feed", "batch_no")
+    for b in sorted(set(clock) | {int(v) for v in m_batches if v.isdigit()}):
         run_ts = run_time()
-        ingest.ingest_transactions(wh, tx_changes.where(F.col("batch_no") == b), run_ts)
-        ingest.ingest_merchants(wh, merchant_changes.where(F.col("batch_no") == b), run_ts)
+        ingest.ingest_transactions(wh, tx_feed.where(F.col("batch_no") == b), run_ts)
+        ingest.ingest_merchants(wh, m_feed.where(F.col("batch_no") == b), run_ts)
         as_of = clock.get(b)
         if as_of is not None:
             refresh.refresh_from_cutoff(wh, as_of, run_ts, days)

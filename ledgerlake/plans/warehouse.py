@@ -134,20 +134,22 @@ class Warehouse:
         return True
 
     def replace_partitions(self, table: str, new_rows: DataFrame, column: str,
-                           days: Iterable) -> None:
+                           days: Iterable) -> list[str]:
         """Make the listed partitions of `table` hold exactly `new_rows`.
 
-        Partitions with rows in new_rows are overwritten; listed partitions
-        without rows are dropped; all other partitions keep their files.  The
-        rows are staged in `<table>__staged` first and marked pending until the
-        copy ends, so `recover` can finish an interrupted copy."""
-        days = [str(d) for d in days]
+        Partitions with rows in new_rows are overwritten (whether listed or
+        not); listed partitions without rows are dropped; all other partitions
+        keep their files.  The rows are staged in `<table>__staged` first and
+        marked pending until the copy ends, so `recover` can finish an
+        interrupted copy.  Returns the partitions replaced or dropped."""
         staging = f"{table}__staged"
         self.recover(table)
         self.save(new_rows, staging, partition_by=[column])
+        days = sorted({str(d) for d in days} | set(self.partition_values(staging, column)))
         self._set_pending(staging, days, column)
         self._copy_over(table, staging, column, days)
         self._clear_pending(staging)
+        return days
 
     def replace_table(self, table: str, new_rows: DataFrame, **layout) -> None:
         """Replace a whole (small, unpartitioned or bucketed) table through a
