@@ -50,6 +50,17 @@ def ingest_merchants_stream(wh: Warehouse, changes: DataFrame, checkpoint: str,
     return _start(_writer(changes, checkpoint, once).foreachBatch(apply).start(), once)
 
 
+def init_key_count(wh: Warehouse, tx_state: DataFrame, buckets: int = 64,
+                   keys_table: str = "transaction_keys",
+                   count_table: str = "transaction_key_count") -> None:
+    """Seed the key set from the stored state.  The key set is bucketed by
+    tx_id, so the per-micro-batch anti-join reads it without a shuffle."""
+    keys = tx_state.where(F.col("tx_id").isNotNull()).select("tx_id").distinct()
+    wh.save(keys, keys_table, bucket_by=["tx_id"], buckets=buckets)
+    wh.replace_table(count_table, wh.table(keys_table).agg(
+        F.count(F.lit(1)).cast("bigint").alias("transactions_cnt")))
+
+
 def count_keys_stream(wh: Warehouse, changes: DataFrame, checkpoint: str, once: bool = True,
                       keys_table: str = "transaction_keys", count_table: str = "transaction_key_count"):
     """Keep the number of distinct transaction keys (stored or seen in any
