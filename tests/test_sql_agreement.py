@@ -16,6 +16,11 @@ RUN_TIME_COLUMNS = {
     "ingest_transactions": ["ingest_ts"], "ingest_merchants": ["ingest_ts"],
     "merge_transactions": ["ingest_ts"], "merge_first_load": ["ingest_ts"],
     "soft_upsert_run": ["last_update_ts"], "refresh_affected_days": ["last_update_ts"],
+    "type_transactions": ["ingest_ts"], "type_merchants": ["ingest_ts"],
+    "merge_merchants": ["ingest_ts"], "merge_mart": ["last_update_ts"],
+    "upsert_mart": ["last_update_ts"],
+    # ties across the 20th place are interchangeable, so only the keys count
+    "mart_top20": ["country", "mcc", "gross_amount", "tx_cnt", "last_update_ts"],
 }
 
 
