@@ -163,3 +163,10 @@ def days_of(df: DataFrame, column: str) -> list:
     """Distinct values of a day column, collected: bounded by the number of
     calendar days in the data, not by its rows."""
     return [r[0] for r in df.select(column).distinct().where(F.col(column).isNotNull()).collect()]
+
+
+def layers(spark: SparkSession, root: str, names: Sequence[str] = ("ods", "dm"),
+           prefix: str = "") -> dict[str, Warehouse]:
+    """One database per layer under `root` (keyed state in `ods`, marts in
+    `dm` by default), created if absent."""
+    return {n: Warehouse(spark, f"{root.rstrip('/')}/{n}", f"{prefix}{n}") for n in names}

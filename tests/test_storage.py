@@ -82,3 +82,13 @@ def test_second_ingest_of_same_feed_changes_nothing(spark):
     first = Counter(map(tuple, wh.table("transactions").collect()))
     ingest.ingest_transactions(wh, feed, dt.datetime(2031, 1, 1))
     assert Counter(map(tuple, wh.table("transactions").collect())) == first
+
+
+def test_layers_are_databases_at_their_own_locations(spark):
+    from ledgerlake.plans.warehouse import layers
+    root = run_folder(spark, "layers_test")
+    made = layers(spark, root, prefix="t_" + root[-8:].replace("-", "_") + "_")
+    assert set(made) == {"ods", "dm"}
+    for name, wh in made.items():
+        assert wh.location.endswith("/" + name)
+        assert spark.catalog.databaseExists(wh.database)
