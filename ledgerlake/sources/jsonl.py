@@ -26,14 +26,23 @@ def read_jsonl_inferred(spark: SparkSession, path: str) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of text files with their file and 1-based line number.
 
-    The line number is the position of the line within its file, exact as
-    long as a file is not split across tasks (files under
-    spark.sql.files.maxPartitionBytes)."""
-    raw = (spark.read.text(path)
-           .withColumn("src_file", F.col("_metadata.file_path"))
-           .withColumn("_pos", F.monotonically_increasing_id()))
-    w = F.row_number().over(Window.partitionBy("src_file").orderBy("_pos"))
-    return raw.withColumn("line_no", w).select("src_file", "line_no", F.col("value").alias("line"))
+    A large file is read in several splits.  Lines are numbered within their
+    split (a group no larger than one split), and each split is offset by the
+    lines of the earlier splits of the same file, counted per split, so no
+    task ever holds a whole file."""
+    raw = spark.read.text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("src_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"))
+    within = raw.withColumn(
+        "_i", F.row_number().over(Window.partitionBy("src_file", "_block").orderBy("_pos")))
+    per_split = raw.groupBy("src_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("src_file").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = per_split.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return (within.join(offsets.select("src_file", "_block", "_off"), ["src_file", "_block"])
+            .select("src_file", (F.col("_off") + F.col("_i")).cast("int").alias("line_no"),
+                    "line"))
 
 
 def _clean(line):
@@ -104,8 +113,10 @@ def parse_late_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def write_jsonl(df: DataFrame, path: str, partition_by=("batch_no", "kind")) -> None:
     """Write records as UTF-8 JSON Lines, one folder per partition value;
-    null fields are written as JSON null, text stays text."""
-    (df.write.mode("overwrite").option("ignoreNullFields", False).option("encoding", "UTF-8")
+    null fields are written as JSON null, text stays text.  Rows are
+    rebalanced on the folder columns, so each folder gets few files and an
+    outsized one is split."""
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("ignoreNullFields", False).option("encoding", "UTF-8")
      .partitionBy(*partition_by).json(path))
 
 

@@ -63,3 +63,19 @@ def test_preview_text_is_not_truncated(spark):
     df = spark.createDataFrame([("x" * 80, 1)], "a string, b int")
     text = export.text_table(df, 200)
     assert "x" * 80 in text and text.count("\n") == 5
+
+
+def test_read_lines_numbers_lines_across_splits(spark):
+    folder = run_folder(spark, "lines_test")
+    # made-up delivery file of many short lines, written as one text file
+    lines = [f'{{"tx_id": "t{i}", "op": "I"}}' for i in range(1, 3001)]
+    spark.createDataFrame([(ln,) for ln in lines], "value string").coalesce(1) \
+        .write.mode("overwrite").text(f"{folder}/feed")
+    prev = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        got = jsonl.read_lines(spark, f"{folder}/feed").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", prev)
+    assert len(got) == 3000
+    assert all(r["line"] == lines[r["line_no"] - 1] for r in got)
