@@ -49,21 +49,26 @@ def merchant_reason(df: DataFrame) -> Column:
 
 
 def quarantine_transactions(changes: DataFrame) -> DataFrame:
-    """Distinct transaction change lines that cannot be applied, with reason."""
-    lines = distinct_lines(changes)
-    return (lines.withColumn("reason", transaction_reason(lines))
-            .where(F.col("reason").isNotNull())
-            .select("src_file", "line_no", "batch_no", "reason", "tx_id", "event_time",
-                    "merchant_id", "user_id", "amount", "currency", "status", "op"))
+    """Distinct transaction change lines that cannot be applied, with reason.
+
+    The reason is a function of the line alone and copies of a line are
+    identical, so lines are filtered before repeats are removed: only the
+    rejected lines reach the shuffle of the distinct, not the whole feed."""
+    rejected = (changes.withColumn("reason", transaction_reason(changes))
+                .where(F.col("reason").isNotNull())
+                .select("src_file", "line_no", "batch_no", "reason", "tx_id", "event_time",
+                        "merchant_id", "user_id", "amount", "currency", "status", "op"))
+    return distinct_lines(rejected)
 
 
 def quarantine_merchants(changes: DataFrame) -> DataFrame:
-    """Distinct merchant change lines that cannot be applied, with reason."""
-    lines = distinct_lines(changes)
-    return (lines.withColumn("reason", merchant_reason(lines))
-            .where(F.col("reason").isNotNull())
-            .select("src_file", "line_no", "batch_no", "reason", "merchant_id",
-                    "event_time", "mcc", "country", "is_active", "op"))
+    """Distinct merchant change lines that cannot be applied, with reason
+    (filtered before repeats are removed, as for transactions)."""
+    rejected = (changes.withColumn("reason", merchant_reason(changes))
+                .where(F.col("reason").isNotNull())
+                .select("src_file", "line_no", "batch_no", "reason", "merchant_id",
+                        "event_time", "mcc", "country", "is_active", "op"))
+    return distinct_lines(rejected)
 
 
 def valid_transaction_changes(changes: DataFrame, once: bool = True) -> DataFrame:
