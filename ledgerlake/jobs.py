@@ -216,6 +216,17 @@ def parse_late_lines(spark: SparkSession, folder: str) -> DataFrame:
     return wh.save(good, "late_lines")
 
 
+def quarantine_late_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Late raw lines that cannot be applied (one per delivered position),
+    stored with their text as delivered and the first reason they fail:
+    empty, not_json, null_key, bad_op, bad_time or bad_amount."""
+    _start(spark)
+    (lines,) = _tables(spark, folder, "txn_raw_lines")
+    _, bad = jsonl.parse_late_lines(lines)
+    wh = _warehouse(spark, "late_line_quarantine")
+    return wh.save(bad, "late_line_rejects")
+
+
 def write_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Write the distinct change lines as JSON Lines, one folder per batch and
     kind, and read the written files back."""
@@ -449,15 +460,31 @@ def affected_days(spark: SparkSession, folder: str) -> DataFrame:
                                  validate.valid_merchant_changes(mc, once=False))
 
 
-def refresh_affected_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest both feeds, then rebuild exactly the days they affect."""
+def _refresh_affected(spark: SparkSession, folder: str, name: str):
     run_ts = _start(spark)
     c, mc = _tables(spark, folder, "txn_changes", "merchant_changes")
-    wh = _loaded(spark, folder, "refresh_affected_days")
+    wh = _loaded(spark, folder, name)
     days = refresh.affected_day_list(wh, c, mc)
     ingest.ingest_transactions(wh, c, run_ts)
     ingest.ingest_merchants(wh, mc, run_ts)
-    return refresh.refresh_days(wh, days, run_ts)
+    return wh, days, refresh.refresh_days(wh, days, run_ts)
+
+
+def refresh_affected_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest both feeds, then rebuild exactly the days they affect."""
+    return _refresh_affected(spark, folder, "refresh_affected_days")[2]
+
+
+def mart_rebuild_equivalence(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the affected-days refresh against a full rebuild: after the
+    refresh, every group whose mart figures differ from a rebuild over the
+    whole new state, flagged `day_refreshed` when the refresh rebuilt its
+    day.  An exact refresh leaves differences only on days it did not touch
+    (groups that were already stale in the given mart)."""
+    wh, days, mart = _refresh_affected(spark, folder, "mart_rebuild_equivalence")
+    diff = reports.mart_state_diff(wh.table("transactions"), wh.table("merchants"), mart)
+    refreshed = F.col("dt").isin(days) if days else F.lit(False)
+    return diff.withColumn("day_refreshed", refreshed)
 
 
 def replay_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -519,6 +546,15 @@ def merchant_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
     return reports.merchant_attribute_drift(m, mart)
 
 
+def merchant_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and merchant, live transactions and the merchant's share of
+    the day's count and approved revenue (watches the weight of a hot
+    merchant)."""
+    _start(spark)
+    (tx,) = _tables(spark, folder, "txn_state")
+    return reports.merchant_daily_activity(tx)
+
+
 def missed_late_changes(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
     (c,) = _tables(spark, folder, "txn_changes")

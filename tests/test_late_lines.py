@@ -48,7 +48,9 @@ def valid(row):
     return dict(row, event_time=t, amount=a)
 
 
-def late_rows(lines):
+def late_rows(lines, rejects=None):
+    """Parsed late lines, one per position; lines that are not one JSON
+    object go to `rejects` as (src_file, line_no, line, reason)."""
     seen, out = set(), []
     for r in lines:
         if (r["src_file"], r["line_no"]) in seen:
@@ -58,8 +60,11 @@ def late_rows(lines):
         try:
             obj = json.loads(text, parse_float=str, parse_int=str)
         except ValueError:
-            continue
+            obj = None
         if not isinstance(obj, dict):
+            if rejects is not None:
+                rejects.append((r["src_file"], r["line_no"], r["line"],
+                                "empty" if text == "" else "not_json"))
             continue
         row = {}
         for f in ["tx_id", "event_time", "merchant_id", "user_id", "amount", "currency",
@@ -98,3 +103,30 @@ def test_late_lines_brute_force(spark, small_tables):
     want = sorted(tuple(r[c] for c in cols) for _, r in best.values())
     got = sorted(tuple(r) for r in jobs.ingest_late_lines(spark, small_tables).select(*cols).collect())
     assert got == want
+
+
+def reason(row):
+    if row["tx_id"] is None:
+        return "null_key"
+    if row["op"] not in RANK:
+        return "bad_op"
+    if to_time(row["event_time"]) is None:
+        return "bad_time"
+    if to_amount(row["amount"]) is None:
+        return "bad_amount"
+    return None
+
+
+def test_late_line_quarantine_brute_force(spark, small_tables):
+    raw = spark.read.parquet(f"{small_tables}/txn_raw_lines.parquet").collect()
+    lines = [r.asDict() for r in raw]
+    text = {(r["src_file"], r["line_no"]): r["line"] for r in lines}
+    want = []
+    for row in late_rows(lines, want):
+        why = reason(row)
+        if why:
+            key = (row["src_file"], row["line_no"])
+            want.append((*key, text[key], why))
+    got = jobs.quarantine_late_lines(spark, small_tables)
+    assert got.columns == ["src_file", "line_no", "line", "reason"]
+    assert sorted(map(tuple, got.collect())) == sorted(want)

@@ -48,3 +48,17 @@ def test_rebuilt_days_count_the_live_rows(spark, small_tables):
     state = jobs.ingest_transactions(spark, small_tables)
     live = revenue.live(state).where(F.to_date("event_time") >= F.lit(cutoff)).count()
     assert counted == live
+
+
+def test_rebuild_equivalence_differs_only_on_days_not_refreshed(spark, small_tables):
+    diff = jobs.mart_rebuild_equivalence(spark, small_tables)
+    assert diff.where(F.col("day_refreshed")).count() == 0
+    # what differs lies on days the delivery leaves alone: days already stale
+    # in the given mart, or days the given mart never held (older days come
+    # into view when late changes extend the mart backwards)
+    given = jobs.mart_state_diff(spark, small_tables)
+    stale_days = {r[0] for r in given.select("dt").distinct().collect()}
+    mart = read_table(spark, small_tables, "revenue_mart")
+    built_days = {r[0] for r in mart.select("dt").distinct().collect()}
+    for (day,) in diff.select("dt").distinct().collect():
+        assert day in stale_days or day not in built_days, day

@@ -37,7 +37,8 @@ ODD = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 @pytest.mark.parametrize("name", ["latest_per_key", "quarantine_changes", "ingest_transactions",
                                   "outdated_changes", "feed_batch_stats", "upsert_transactions",
                                   "refresh_revenue_mart", "unknown_merchants", "soft_upsert_run",
-                                  "refresh_affected_days", "merge_transactions"])
+                                  "refresh_affected_days", "merge_transactions",
+                                  "merchant_daily_activity"])
 def test_job_matches_sql_on_odd_rows(spark, name):
     df = getattr(jobs, name)(spark, ODD)
     assert_same(df, ODD, reference_sql(name), RUN_TIME_COLUMNS.get(name, ()))
