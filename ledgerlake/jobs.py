@@ -195,6 +195,14 @@ def feed_batch_stats(spark: SparkSession, folder: str) -> DataFrame:
     return reports.feed_batch_stats(c)
 
 
+def feed_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch, how far its lines lie from the batch clock and what a
+    two-day trailing refresh at that clock would miss."""
+    _start(spark)
+    (c,) = _tables(spark, folder, "txn_changes")
+    return reports.feed_delivery_lag(c, 2)
+
+
 # ----------------------------------------------------------- JSON Lines
 
 

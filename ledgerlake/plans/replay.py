@@ -9,7 +9,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.parsing import iso_timestamp
+from ledgerlake.operators.reports import batch_clocks
 from ledgerlake.plans import ingest, refresh
 from ledgerlake.plans.warehouse import Warehouse
 from ledgerlake.schemas import MART_COLUMNS
@@ -20,10 +20,7 @@ def batch_clock(tx_changes: DataFrame) -> dict:
     """The instant each batch stands for: the median event time of its lines
     (late and future-dated lines do not move a median).  One value per
     batch is collected."""
-    t = iso_timestamp("event_time")
-    rows = (tx_changes.groupBy("batch_no")
-            .agg(F.percentile_approx(t, 0.5).alias("clock")).collect())
-    return {r["batch_no"]: r["clock"] for r in rows}
+    return {r["batch_no"]: r["clock"] for r in batch_clocks(tx_changes).collect()}
 
 
 def replay_batches(wh: Warehouse, tx_changes: DataFrame, merchant_changes: DataFrame,
