@@ -9,7 +9,6 @@ into a fresh warehouse under the session's shared folder
 
 from __future__ import annotations
 
-import datetime as _dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession

@@ -4,8 +4,6 @@ the trailing two days of the mart."""
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
