@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerlake.operators.changes import merge_rows, replace_keys, upsert_latest
 from ledgerlake.operators.revenue import daily_revenue

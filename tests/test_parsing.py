@@ -1,8 +1,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from ledgerlake.functions import amount_decimal, iso_timestamp, pattern_timestamp, wire_time
 
 

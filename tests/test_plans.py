@@ -1,8 +1,6 @@
 """Physical plans: filters and columns reach the scans, the trailing refresh
 prunes day partitions, and no operator runs Python per row or pairs all rows."""
 
-import datetime as dt
-
 from ledgerlake import jobs
 from ledgerlake.operators import revenue
 from ledgerlake.plans import ingest

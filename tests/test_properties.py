@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ledgerlake import jobs
 from ledgerlake.operators import revenue
-from ledgerlake.operators.validate import valid_merchant_changes, valid_transaction_changes
 from ledgerlake.plans import ingest, refresh
 from ledgerlake.plans.warehouse import Warehouse
 from ledgerlake.session import run_folder, run_time
