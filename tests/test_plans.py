@@ -34,8 +34,18 @@ def test_refresh_from_cutoff_prunes_day_partitions(spark, small_tables):
 
 def test_no_python_or_cartesian_operators_in_jobs(spark, tables):
     for name in ["latest_per_key", "outdated_changes", "mart_state_diff", "affected_days",
-                 "unknown_merchants", "match_changes", "feed_batch_stats"]:
+                 "unknown_merchants", "match_changes", "feed_batch_stats", "feed_delivery_lag"]:
         text = plan(getattr(jobs, name)(spark, tables))
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                     "BroadcastNestedLoopJoin"):
             assert bad not in text, (name, bad)
+
+
+def test_delivery_lag_reads_only_the_columns_it_uses(spark, tables):
+    text = plan(jobs.feed_delivery_lag(spark, tables))
+    # the batch clocks read two columns; the lines leave out the four
+    # descriptive columns that neither validation nor the lag needs
+    assert "ReadSchema: struct<event_time:string,batch_no:int>" in text
+    for column in ("merchant_id", "user_id", "currency", "status"):
+        assert column not in text, column
+    assert "PushedFilters: [IsNotNull(tx_id), In(op, [D,I,U])" in text
