@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.exact_dedup import exact_duplicates
 from ledgerlake.llm.language_id import identify_languages, train_language_model
+from ledgerlake.llm.language_model import score_texts, train_ngram_model
 from ledgerlake.llm.license_scan import scan_licenses
 from ledgerlake.llm.secret_scan import labelled_tokens, scan_secrets, span_list, train_markov
 from ledgerlake.llm.sequence_packing import pack, tokenize
@@ -66,3 +67,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = (read_table(spark, folder, "embeddings")
                .select("vec_id", scaled_components(F.col("embedding")).alias("vector")))
     return top_k(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document.  A fifth of the ids is held out
+    of the counts, so that the model can be judged on it."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scores = score_texts(docs, train_ngram_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
