@@ -13,8 +13,10 @@ from ledgerlake.llm.exact_dedup import exact_duplicates
 from ledgerlake.llm.language_id import identify_languages, train_language_model
 from ledgerlake.llm.language_model import score_texts, train_ngram_model
 from ledgerlake.llm.license_scan import scan_licenses
+from ledgerlake.llm.repeated_passages import remove_repeats
 from ledgerlake.llm.secret_scan import labelled_tokens, scan_secrets, span_list, train_markov
 from ledgerlake.llm.sequence_packing import pack, tokenize
+from ledgerlake.llm.shingle_join import similar_documents
 from ledgerlake.llm.source_mixing import mix_sources
 from ledgerlake.llm.top_k_search import scaled_components, top_k
 from ledgerlake.sources.tables import read_table
@@ -76,3 +78,15 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     scores = score_texts(docs, train_ngram_model(docs.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+
+
+def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their word trigrams."""
+    return similar_documents(read_table(spark, folder, "documents"))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without strings of 100 bytes that stand
+    earlier in the corpus."""
+    return remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -123,10 +123,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), id_col:
 
 def repeat_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), id_col: str = "doc_id",
                      text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
-    """The mix as documents: each row of `docs` with a non-null id, as many
-    times as the mix takes its words, rounded; a document the mix takes at all
-    stays at least once."""
+    """The mix as whole documents: each row of `docs` as many times as the mix
+    takes its words.  Parts of a document are rounded up or down by a seeded
+    draw in proportion, so a source's words stay near its target.  Rows with a
+    null id cannot be named by the mix and are left out."""
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(options.get("seed", 17) + 1)), F.lit(1 << 20)) / (1 << 20)
     taken = (mix_sources(docs, weights, id_col, text_col, source_col, **options).where("taken > 0")
-             .select(F.col("doc_id").alias("_mixed"), F.expr("greatest(1, round(taken / size))").cast("int").alias("_times")))
+             .groupBy("doc_id").agg(F.max(F.floor(F.col("taken") / F.col("size") + draw)).cast("int").alias("_times"))
+             .where("_times > 0").withColumnRenamed("doc_id", "_mixed"))
     return (docs.join(taken, F.col(id_col) == F.col("_mixed"))
-            .withColumn("_copy", F.explode(F.expr("sequence(1, _times)"))).drop("_mixed", "_times", "_copy"))
+            .withColumn("_copy", F.explode(F.expr("sequence(1, _times)"))).select(*docs.columns))
