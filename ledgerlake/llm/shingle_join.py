@@ -198,17 +198,19 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
            .groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b"))
     links = compared(met)
 
-    # Then all pairs between components that share a prefix token and can reach the threshold.
+    # Then all pairs between components that share a prefix token and can reach the threshold:
+    # with at most `shared` tokens in common, a partner has at most `reach` in all.
+    reach = F.floor(F.expr(f"shared * 100 / {percent}D + 1e-6")) + F.col("shared") - F.col("n")
     placed = (postings.join(connected_components(links), F.col("doc_id") == F.col("id"), "left")
-              .select("token", "doc_id", "n", "shared", F.coalesce("component", "doc_id").alias("component")))
+              .select("token", "doc_id", "n", reach.alias("reach"), F.coalesce("component", "doc_id").alias("component")))
     mixed = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("token")
     placed = placed.join(mixed, "token", "left_semi").checkpoint()
-    groups = placed.select("token", "component").distinct()
-    apart = groups.join(groups.withColumnRenamed("component", "other"), "token").where("component < other")
-    common = "least(shared, other_shared)"
-    pairs = (apart.join(placed, ["token", "component"])
-             .join(placed.selectExpr("token", "component other", "doc_id other_id", "n other_n", "shared other_shared"), ["token", "other"])
-             .where(f"100 * {common} >= {percent} * (n + other_n - {common})")
+    groups = placed.groupBy("token", "component").agg(F.min("n").alias("least"), F.max("reach").alias("most"))
+    apart = (groups.join(groups.selectExpr("token", "component other", "least other_least", "most other_most"), "token")
+             .where("component < other and least <= other_most and other_least <= most"))
+    sides = placed.selectExpr("token", "component other", "doc_id other_id", "n other_n", "reach other_reach")
+    pairs = (placed.join(apart, ["token", "component"]).where("n <= other_most and other_least <= reach").join(sides, ["token", "other"])
+             .where("n <= other_reach and other_n <= reach")
              .selectExpr("least(doc_id, other_id) a", "greatest(doc_id, other_id) b").distinct())
     components = connected_components(links.unionByName(compared(pairs)))
     return (sets.join(alike, "set_key", "left").join(components, F.col("first_id") == F.col("id"), "left")
