@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from array import array
 from collections.abc import Iterator
 from itertools import combinations
@@ -29,21 +28,13 @@ END_ID = 0
 #: How a byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Words whose ids a worker remembers at most.
-CACHED_WORDS = 400_000
 
-_SPACE_BY_BLANK = re.compile(r"\s |\s\s| \s")
-_LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-
-
-class WordTokenizer:
+class FastTokenizer:
     """Token ids of a byte-level BPE vocabulary, as `tokenizers` gives them.
 
-    A single space between words always starts a token of its own word, so a
-    text's ids are those of its words end to end, and most words have been
-    seen before.  New words are merged by `tiktoken` from the same vocabulary,
-    whose ids are its merge ranks; texts with a special token's string are left
-    to `tokenizers`.
+    `tiktoken` merges the same vocabulary, whose ids are its merge ranks, in a
+    fraction of the time; texts that hold a special token's string are left to
+    `tokenizers`.
     """
 
     def __init__(self, file: str):
@@ -59,23 +50,14 @@ class WordTokenizer:
         others = [b for b in range(256) if b not in set(plain)]
         to_byte = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
         ranks = {bytes(map(to_byte.__getitem__, word)): rank for word, rank in content["model"]["vocab"].items() if word not in self.special}
-        self.encode = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.encode = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.whole = Tokenizer.from_file(file)
-        self.words: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
         if any(x in text for x in self.special):
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = (_LONE_SPACE.split(text) if _SPACE_BY_BLANK.search(text) else text.split(" "))
-        words[1:] = [" " + word for word in words[1:]]
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        known = self.words
-        for word in words:
-            if word not in known:
-                known[word] = array("I", self.encode(word)).tobytes()
-        return b"".join([known[word] for word in words])
+        return array("I", self.encode(text)).tobytes()
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -86,7 +68,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_
     first piece taking the rest of the division.  A null text counts as empty,
     a lone end id.  Null and repeated ids pass through."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, end = WordTokenizer(tokenizer_file).ids, END_ID.to_bytes(4, "little")
+        ids_of, end = FastTokenizer(tokenizer_file).ids, END_ID.to_bytes(4, "little")
         for batch in batches:
             rows, held = [], 0
             for doc_id, text in zip(*batch.columns, strict=True):
@@ -132,40 +114,40 @@ def empty_bins(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> lis
     """Local search over underfull bins.  The emptiest bin gives length away:
     it moves a piece into another bin's gap, or swaps one or two of its pieces
     for a shorter one there.  Each step raises the sum of squared fills; bins
-    that run empty are dropped.  It stops at the fewest possible bins, or when
-    no bin can give anything away."""
-    fewest = -(-int(lengths.sum()) // capacity)
-    fills = np.array([int(lengths[b].sum()) for b in bins])
-    bins, used = [list(b) for b in bins], len(bins)
-    for giver in np.argsort(fills, kind="stable").tolist():
-        if used <= fewest:
-            break
-        # Receivers: the gap of every other underfull bin, alone or with one of its pieces taken in exchange.
-        near = [b for b in np.flatnonzero((fills < capacity) & (fills > 0)).tolist() if b != giver]
-        offers = [(b, -1, 0) for b in near] + [(b, item, int(lengths[item])) for b in near for item in bins[b]]
-        if not offers:
-            break
-        where, item_of, back = (np.array(x) for x in zip(*offers))
-        live = np.ones(len(offers), bool)
+    that run empty are dropped.  It stops at the fewest possible bins, or after
+    trying four times as many bins as could be saved."""
+    saved = len(bins) + -int(lengths.sum()) // capacity
+    if saved <= 0:
+        return bins
+    bins, items = [list(b) for b in bins], len(lengths)
+    # A place is a piece that can be taken in exchange, or, after all pieces, a bin's bare gap.
+    where, back = np.empty(items + len(bins), np.int64), np.append(lengths, np.zeros(len(bins), np.int64))
+    for number, b in enumerate(bins):
+        where[b] = number
+    where[items:] = np.arange(len(bins))
+    fills = np.bincount(where[:items], lengths, len(bins)).astype(np.int64)
+    for giver in np.argsort(fills, kind="stable")[:4 * saved + 16].tolist():
         while fills[giver]:
-            best = None
-            for gift in [*((x,) for x in bins[giver]), *combinations(bins[giver][:32], 2)]:
+            gaps = np.where((fills > 0) & (np.arange(len(bins)) != giver), capacity - fills, 0)[where]
+            best = (0, (), 0)
+            for gift in [*((x,) for x in bins[giver]), *combinations(bins[giver][:8], 2)]:
                 gain = int(lengths[list(gift)].sum()) - back
-                gain = np.where(live & (gain > 0) & (gain <= capacity - fills[where]), gain, 0)
+                gain[gain > gaps] = 0
                 at = int(gain.argmax())
-                if gain[at] and (best is None or gain[at] > best[0]):
+                if gain[at] > best[0]:
                     best = int(gain[at]), gift, at
-            if best is None:
-                break
             gained, gift, at = best
-            taker, taken = int(where[at]), int(item_of[at])
-            bins[giver] = [x for x in bins[giver] if x not in gift] + [taken] * (taken >= 0)
-            bins[taker] = [x for x in bins[taker] if x != taken] + list(gift)
+            if not gained:
+                break
+            taker, taken = int(where[at]), [at] if at < items else []
+            bins[giver] = [x for x in bins[giver] if x not in gift] + taken
+            bins[taker] = [x for x in bins[taker] if x not in taken] + list(gift)
+            where[taken], where[list(gift)] = giver, taker
             fills[giver] -= gained
             fills[taker] += gained
-            if taken >= 0:
-                live[at] = False
-        used -= fills[giver] == 0
+        saved -= fills[giver] == 0
+        if not saved:
+            break
     return [b for b in bins if b]
 
 
