@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 # optional zone (Z or a numeric offset).  No zone means UTC (the session zone).
 ISO_DATETIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+    r"(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 )
 
 # The one wire layout of the keyed-upsert track: yyyy-MM-ddTHH:mm:ssZ.
-WIRE_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+WIRE_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 # A decimal number with an optional sign, fraction and exponent.
-DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 AMOUNT_TYPE = "decimal(18,2)"
 

@@ -9,6 +9,7 @@ into a fresh warehouse under the session's shared folder
 
 from __future__ import annotations
 
+import datetime as _dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -261,10 +262,10 @@ def live_rows(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.live(tx)
 
 
-def trailing_window(spark: SparkSession, folder: str) -> DataFrame:
+def trailing_window(spark: SparkSession, folder: str, as_of: _dt.datetime = STATE_AS_OF, days: int = 2) -> DataFrame:
     _start(spark)
     (tx,) = _tables(spark, folder, "txn_state")
-    return revenue.trailing(tx, STATE_AS_OF, 2)
+    return revenue.trailing(tx, as_of, days)
 
 
 def enrich_merchants(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,50 +415,50 @@ def upsert_mart(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ revenue
 
 
-def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def daily_revenue(spark: SparkSession, folder: str, as_of: _dt.datetime = STATE_AS_OF, days: int = 2) -> DataFrame:
     """Flagship: approved revenue and count per day and merchant over the
     trailing two days, from live stored rows."""
     run_ts = _start(spark)
     tx, m = _tables(spark, folder, "txn_state", "merchant_state")
-    return revenue.daily_revenue(tx, m, STATE_AS_OF, run_ts, mode="latest")
+    return revenue.daily_revenue(tx, m, as_of, run_ts, days=days, mode="latest")
 
 
-def daily_revenue_strict(spark: SparkSession, folder: str) -> DataFrame:
+def daily_revenue_strict(spark: SparkSession, folder: str, as_of: _dt.datetime = STATE_AS_OF, days: int = 2) -> DataFrame:
     run_ts = _start(spark)
     tx, m = _tables(spark, folder, "txn_state", "merchant_state")
-    return revenue.daily_revenue(tx, m, STATE_AS_OF, run_ts, mode="strict")
+    return revenue.daily_revenue(tx, m, as_of, run_ts, days=days, mode="strict")
 
 
-def daily_revenue_soft(spark: SparkSession, folder: str) -> DataFrame:
+def daily_revenue_soft(spark: SparkSession, folder: str, as_of: _dt.datetime = STATE_AS_OF, days: int = 2) -> DataFrame:
     run_ts = _start(spark)
     tx, m = _tables(spark, folder, "txn_state", "merchant_state")
-    return revenue.daily_revenue(tx, m, STATE_AS_OF, run_ts, mode="soft")
+    return revenue.daily_revenue(tx, m, as_of, run_ts, days=days, mode="soft")
 
 
-def revenue_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_by_currency(spark: SparkSession, folder: str, as_of: _dt.datetime = STATE_AS_OF, days: int = 2) -> DataFrame:
     _start(spark)
     tx, m = _tables(spark, folder, "txn_state", "merchant_state")
-    rows = revenue.revenue_by_day(revenue.live(revenue.trailing(tx, STATE_AS_OF, 2)),
+    rows = revenue.revenue_by_day(revenue.live(revenue.trailing(tx, as_of, days)),
                                   revenue.live(m), extra_keys=["currency"])
     return rows.select("dt", "merchant_id", "country", "mcc", "currency", "gross_amount",
                        "tx_cnt")
 
 
-def refresh_whole_days(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_whole_days(spark: SparkSession, folder: str, as_of: _dt.datetime = STATE_AS_OF, days: int = 2) -> DataFrame:
     """Rebuild whole mart days from the trailing cutoff day on."""
     run_ts = _start(spark)
     wh = _loaded(spark, folder, "refresh_whole_days")
-    return refresh.refresh_from_cutoff(wh, STATE_AS_OF, run_ts)
+    return refresh.refresh_from_cutoff(wh, as_of, run_ts, days)
 
 
-def refresh_revenue_mart(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_revenue_mart(spark: SparkSession, folder: str, as_of: _dt.datetime = RUN_AS_OF, days: int = 2) -> DataFrame:
     """Scheduled run: ingest both feeds, rebuild days from the cutoff on."""
     run_ts = _start(spark)
     c, mc = _tables(spark, folder, "txn_changes", "merchant_changes")
     wh = _loaded(spark, folder, "refresh_revenue_mart")
     ingest.ingest_transactions(wh, c, run_ts)
     ingest.ingest_merchants(wh, mc, run_ts)
-    return refresh.refresh_from_cutoff(wh, RUN_AS_OF, run_ts)
+    return refresh.refresh_from_cutoff(wh, as_of, run_ts, days)
 
 
 def affected_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -503,21 +504,21 @@ def replay_batches(spark: SparkSession, folder: str) -> DataFrame:
     return _replay(wh, c, mc)
 
 
-def strict_first_load(spark: SparkSession, folder: str) -> DataFrame:
+def strict_first_load(spark: SparkSession, folder: str, as_of: _dt.datetime = RUN_AS_OF) -> DataFrame:
     """The merge-based run into empty tables."""
     run_ts = _start(spark)
     c, mc = _tables(spark, folder, "txn_changes", "merchant_changes")
     wh = _warehouse(spark, "strict_first_load")
-    return tracks.run_strict(wh, c, mc, RUN_AS_OF, run_ts)
+    return tracks.run_strict(wh, c, mc, as_of, run_ts)
 
 
-def soft_upsert_run(spark: SparkSession, folder: str) -> DataFrame:
+def soft_upsert_run(spark: SparkSession, folder: str, as_of: _dt.datetime = RUN_AS_OF) -> DataFrame:
     """The keyed-upsert run over the stored state."""
     run_ts = _start(spark)
     tx, m, mart, c, mc = _tables(spark, folder, "txn_state", "merchant_state", "revenue_mart",
                                  "txn_changes", "merchant_changes")
     wh = _warehouse(spark, "soft_upsert_run")
-    return tracks.run_soft(wh, tx, m, mart, c, mc, RUN_AS_OF, run_ts)
+    return tracks.run_soft(wh, tx, m, mart, c, mc, as_of, run_ts)
 
 
 # ------------------------------------------------------------ reports
@@ -562,34 +563,35 @@ def merchant_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     return reports.merchant_daily_activity(tx)
 
 
-def missed_late_changes(spark: SparkSession, folder: str) -> DataFrame:
+def missed_late_changes(spark: SparkSession, folder: str, as_of: _dt.datetime = RUN_AS_OF, days: int = 2) -> DataFrame:
     _start(spark)
     (c,) = _tables(spark, folder, "txn_changes")
-    return reports.missed_late_changes(validate.valid_transaction_changes(c), RUN_AS_OF, 2)
+    return reports.missed_late_changes(validate.valid_transaction_changes(c), as_of, days)
 
 
 # -------------------------------------------------------------- feeds
 
 
-def feed_inserts(spark: SparkSession, folder: str) -> DataFrame:
+def feed_inserts(spark: SparkSession, folder: str, at: _dt.datetime | None = None) -> DataFrame:
     _start(spark)
     (tx,) = _tables(spark, folder, "txn_state")
-    return feeds.as_inserts(tx, None)
+    return feeds.as_inserts(tx, at)
 
 
-def feed_updates(spark: SparkSession, folder: str) -> DataFrame:
+def feed_updates(spark: SparkSession, folder: str, at: _dt.datetime = FEED_AT, factor: str = "1.1",
+                 keys: DataFrame | None = None) -> DataFrame:
     _start(spark)
     (tx,) = _tables(spark, folder, "txn_state")
-    return feeds.as_updates(tx, FEED_AT, Decimal("1.1"))
+    return feeds.as_updates(tx, at, Decimal(factor), keys)
 
 
-def feed_deletes(spark: SparkSession, folder: str) -> DataFrame:
+def feed_deletes(spark: SparkSession, folder: str, at: _dt.datetime = FEED_AT, keys: DataFrame | None = None) -> DataFrame:
     _start(spark)
     (tx,) = _tables(spark, folder, "txn_state")
-    return feeds.as_deletes(tx, FEED_AT)
+    return feeds.as_deletes(tx, at, keys)
 
 
-def pick_keys(spark: SparkSession, folder: str) -> DataFrame:
+def pick_keys(spark: SparkSession, folder: str, n_update: int = 5, n_delete: int = 3, seed: int = 42) -> DataFrame:
     _start(spark)
     (tx,) = _tables(spark, folder, "txn_state")
-    return feeds.pick_keys(tx, 5, 3, seed=42)
+    return feeds.pick_keys(tx, n_update, n_delete, seed=seed)

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.parsing import op_rank, soft_op_rank
+from ledgerlake.session import instant
 
 # Newest-version order of a change, most significant first.  `_stored` puts a
 # stored row after a change that equals it in time and kind.
@@ -84,7 +85,7 @@ def apply_newest(state: DataFrame, valid_changes: DataFrame, key: str, run_ts,
     winners = resolve_versions(state, valid_changes, key)
     winners = winners.withColumn(
         "ingest_ts",
-        F.when(F.col("_stored") == 1, F.col("ingest_ts")).otherwise(F.lit(run_ts).cast("timestamp")))
+        F.when(F.col("_stored") == 1, F.col("ingest_ts")).otherwise(instant(run_ts)))
     untouched = state.join(valid_changes.select(key).distinct(), key, "left_anti")
     return untouched.select(*columns).unionByName(winners.select(*columns))
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.formatting import amount_text, wire_time
 from ledgerlake.operators.revenue import live
 from ledgerlake.schemas import TXN_WIRE_FIELDS
+from ledgerlake.session import instant
 
 
 def _time_text(at: _dt.datetime | None):
-    return F.col("event_time") if at is None else F.lit(at).cast("timestamp")
+    return F.col("event_time") if at is None else instant(at)
 
 
 def as_inserts(tx_state: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
@@ -39,7 +40,7 @@ def as_updates(tx_state: DataFrame, at: _dt.datetime, factor: Decimal | str = "1
     status APPROVED, event_time `at`."""
     f = F.lit(Decimal(str(factor)))
     return _chosen(tx_state, keys).select(
-        "tx_id", wire_time(F.lit(at).cast("timestamp")).alias("event_time"), "merchant_id",
+        "tx_id", wire_time(instant(at)).alias("event_time"), "merchant_id",
         "user_id", amount_text(F.round(F.col("amount") * f, 2)).alias("amount"), "currency",
         F.lit("APPROVED").alias("status"), F.lit("U").alias("op"))
 
@@ -47,7 +48,7 @@ def as_updates(tx_state: DataFrame, at: _dt.datetime, factor: Decimal | str = "1
 def as_deletes(tx_state: DataFrame, at: _dt.datetime, keys: DataFrame | None = None) -> DataFrame:
     """D records carrying the last stored values, event_time `at`."""
     return _chosen(tx_state, keys).select(
-        "tx_id", wire_time(F.lit(at).cast("timestamp")).alias("event_time"), "merchant_id",
+        "tx_id", wire_time(instant(at)).alias("event_time"), "merchant_id",
         "user_id", amount_text("amount").alias("amount"), "currency", "status",
         F.lit("D").alias("op"))
 

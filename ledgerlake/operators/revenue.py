@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.schemas import MART_COLUMNS
+from ledgerlake.session import in_utc, instant
 
 AMOUNT_TYPE = "decimal(18,2)"
 
@@ -25,7 +26,7 @@ def trailing(df: DataFrame, as_of: _dt.datetime, days: int = 2, col: str = "even
     """Rows whose time is at or after as_of minus exactly `days` x 24 hours.
     The bound is an instant and inclusive; later rows, future ones too, stay."""
     cutoff = as_of - _dt.timedelta(days=days)
-    return df.where(F.col(col) >= F.lit(cutoff).cast("timestamp"))
+    return df.where(F.col(col) >= instant(cutoff))
 
 
 def live(df: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def revenue_by_day(tx: DataFrame, merchants: DataFrame, run_ts=None,
            .agg(F.sum("_gross").cast(AMOUNT_TYPE).alias("gross_amount"),
                 F.sum("_cnt").cast("bigint").alias("tx_cnt")))
     if run_ts is not None:
-        out = out.withColumn("last_update_ts", F.lit(run_ts).cast("timestamp"))
+        out = out.withColumn("last_update_ts", instant(run_ts))
     return out
 
 
@@ -102,4 +103,4 @@ def rebuild_days(tx_state: DataFrame, merchant_state: DataFrame, day_filter: Col
 def cutoff_day(as_of: _dt.datetime, days: int = 2) -> _dt.date:
     """Calendar day of as_of minus `days` days: the first day a trailing
     refresh rebuilds whole."""
-    return (as_of - _dt.timedelta(days=days)).date()
+    return (in_utc(as_of) - _dt.timedelta(days=days)).date()

@@ -26,9 +26,13 @@ from ledgerlake.operators.validate import (
 )
 from ledgerlake.plans.warehouse import Warehouse, days_of
 from ledgerlake.schemas import MERCHANT_STATE_COLUMNS, TXN_STATE_COLUMNS
+from ledgerlake.session import instant
 
 DAY = "event_date"
 
+# What names a delivered line.
+POSITION = ["batch_no", "src_file", "line_no"]
+
 # Newest-version order when late lines join the regular feed: late lines come
 # after every regular line in delivery order, among themselves by file, then line.
 LATE_ORDER = ["event_time", "_op_rank", "_stored", "_late", "batch_no", "_late_file",
@@ -50,18 +54,21 @@ def create_merchants(wh: Warehouse, rows: DataFrame, table: str = "merchants") -
 
 
 def set_aside(wh: Warehouse, rejected: DataFrame, table: str) -> None:
-    """Store rejected change lines in a quarantine table partitioned by
-    delivery batch; replaying a batch replaces its rows."""
+    """Add rejected change lines to a quarantine table partitioned by delivery
+    batch.  A line is known by its file and number, so parts of a batch add up
+    and replays change nothing."""
+    rejected = rejected.dropDuplicates(POSITION)
     if not wh.exists(table):
         wh.save(rejected, table, partition_by=["batch_no"])
         return
-    prev = wh.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    wh.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        cols = wh.table(table).columns
-        rejected.select(*cols).write.mode("overwrite").insertInto(wh.name(table))
-    finally:
-        wh.spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    wh.recover(table)
+    new = wh.save(rejected, f"{table}__new")
+    stored = wh.table(table)
+    new = new.join(stored.select(*POSITION), POSITION, "left_anti")
+    batches = days_of(new, "batch_no")
+    if batches:
+        old = stored.where(F.col("batch_no").isin(batches))
+        wh.replace_partitions(table, old.unionByName(new), "batch_no", batches)
 
 
 def apply_transaction_rows(wh: Warehouse, valid: DataFrame, run_ts,
@@ -75,7 +82,7 @@ def apply_transaction_rows(wh: Warehouse, valid: DataFrame, run_ts,
     latest = wh.save(latest_changes(valid, "tx_id", order), f"{table}__latest")
     winners = resolve_versions(state, latest, "tx_id", order, reduced=True).withColumn(
         "ingest_ts",
-        F.when(F.col("_stored") == 1, F.col("ingest_ts")).otherwise(F.lit(run_ts).cast("timestamp")))
+        F.when(F.col("_stored") == 1, F.col("ingest_ts")).otherwise(instant(run_ts)))
     # Cut the lineage: the winners feed both the day list and the rewrite.
     winners = wh.save(with_event_day(winners.select(*TXN_STATE_COLUMNS)), f"{table}__winners")
     old_days = state.join(winners.select("tx_id"), "tx_id", "left_semi").select(DAY)
@@ -103,6 +110,7 @@ def ingest_merchants(wh: Warehouse, changes: DataFrame, run_ts,
     """Set aside invalid merchant lines, then apply the valid ones newest-wins
     (type 1: attributes overwritten, deletes kept as tombstones)."""
     set_aside(wh, quarantine_merchants(changes), quarantine)
+    wh.recover(table)
     valid = valid_merchant_changes(changes, once=False)
     state = wh.table(table)
     new_state = apply_newest(state, valid, "merchant_id", run_ts, MERCHANT_STATE_COLUMNS)

@@ -4,6 +4,8 @@ the trailing two days of the mart."""
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +13,18 @@ from ledgerlake.operators.reports import batch_clocks
 from ledgerlake.plans import ingest, refresh
 from ledgerlake.plans.warehouse import Warehouse
 from ledgerlake.schemas import MART_COLUMNS
-from ledgerlake.session import run_time
+from ledgerlake.session import UTC, run_time
+
+EPOCH = _dt.datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def batch_clock(tx_changes: DataFrame) -> dict:
     """The instant each batch stands for: the median event time of its lines
     (late and future-dated lines do not move a median).  One value per
     batch is collected."""
-    return {r["batch_no"]: r["clock"] for r in batch_clocks(tx_changes).collect()}
+    clocks = batch_clocks(tx_changes).select("batch_no", F.unix_micros("clock").alias("clock"))
+    return {r["batch_no"]: EPOCH + _dt.timedelta(microseconds=r["clock"])
+            for r in clocks.where("clock is not null").collect()}
 
 
 def replay_batches(wh: Warehouse, tx_changes: DataFrame, merchant_changes: DataFrame,

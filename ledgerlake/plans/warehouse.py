@@ -14,6 +14,7 @@ during the copy is finished by the next run (see `Warehouse.replace_partitions`)
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Iterable, Sequence
@@ -122,8 +123,10 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.name(table))
 
     def recover(self, table: str) -> bool:
-        """Finish a partition rewrite that an earlier run left half done.
-        Returns True when there was one."""
+        """Finish a rewrite that an earlier run left half done.  Returns True
+        when there was one."""
+        if self._finish_table(table):
+            return True
         staging = f"{table}__staged"
         pending = self._pending(staging)
         if pending is None:
@@ -153,10 +156,25 @@ class Warehouse:
 
     def replace_table(self, table: str, new_rows: DataFrame, **layout) -> None:
         """Replace a whole (small, unpartitioned or bucketed) table through a
-        staging table, so the target is never read and written in one query."""
+        staging table, so the target is never read and written in one query.
+        The staged copy is marked pending until the target is written, so
+        `recover` can finish a replacement that was cut short."""
         staging = f"{table}__staged"
         self.save(new_rows, staging, **layout)
-        self.save(self.table(staging), table, **layout)
+        self.spark.sql(f"ALTER TABLE {self.name(staging)} SET TBLPROPERTIES ('pending_table'='{json.dumps(layout)}')")
+        self._finish_table(table)
+
+    def _finish_table(self, table: str) -> bool:
+        """Write the target from a pending staged copy, if there is one."""
+        staging = f"{table}__staged"
+        if not self.exists(staging):
+            return False
+        layout = {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name(staging)}").collect()}.get("pending_table")
+        if layout is None:
+            return False
+        self.save(self.table(staging), table, **json.loads(layout))
+        self.spark.sql(f"ALTER TABLE {self.name(staging)} UNSET TBLPROPERTIES IF EXISTS ('pending_table')")
+        return True
 
 
 def days_of(df: DataFrame, column: str) -> list:

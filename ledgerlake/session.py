@@ -6,7 +6,8 @@ import datetime as _dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 UTC = _dt.timezone.utc
 
@@ -17,14 +18,24 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def run_time() -> _dt.datetime:
-    """One wall-clock instant for a whole run (audit stamps), in UTC, naive
-    as Spark expects for TIMESTAMP literals under a UTC session."""
-    return _dt.datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+    """One wall-clock instant for a whole run (audit stamps)."""
+    return _dt.datetime.now(UTC).replace(microsecond=0)
 
 
 def utc(text: str) -> _dt.datetime:
-    """Parse 'YYYY-MM-DD HH:MM:SS' as a naive UTC datetime."""
-    return _dt.datetime.fromisoformat(text).replace(tzinfo=None)
+    """Parse 'YYYY-MM-DD HH:MM:SS' as a UTC datetime."""
+    return in_utc(_dt.datetime.fromisoformat(text))
+
+
+def in_utc(at: _dt.datetime) -> _dt.datetime:
+    """The instant with its zone; a time without one counts as UTC.  Spark
+    would read a literal without a zone in the local zone of the process."""
+    return at.replace(tzinfo=UTC) if at.tzinfo is None else at.astimezone(UTC)
+
+
+def instant(at: _dt.datetime) -> Column:
+    """TIMESTAMP literal of an instant."""
+    return F.lit(in_utc(at)).cast("timestamp")
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -15,12 +15,15 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
      .option("dateFormat", "yyyy-MM-dd").option("timestampFormat", CSV_TIME_FORMAT)
-     .option("nullValue", "").option("emptyValue", '""').csv(path))
+     .option("nullValue", "").option("emptyValue", '""').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_csv_export(spark, path: str, schema) -> DataFrame:
-    """Read an export back with the table's types."""
-    return (spark.read.option("header", True).option("dateFormat", "yyyy-MM-dd")
+    """Read an export back with the table's types.  Empty fields are null and
+    quoted empty ones empty text, so no other text may stand for null."""
+    return (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+            .option("nullValue", "\u0000").option("emptyValue", "").option("dateFormat", "yyyy-MM-dd")
             .option("timestampFormat", CSV_TIME_FORMAT).schema(schema).csv(path))
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.checks import latest_rows
-from ledgerlake.operators.validate import valid_merchant_changes, valid_transaction_changes
 from ledgerlake.plans import ingest, refresh
 from ledgerlake.plans.warehouse import Warehouse, days_of
 from ledgerlake.schemas import MART_COLUMNS
@@ -27,7 +26,7 @@ def _start(query, once: bool):
     return query
 
 
-def _writer(stream: DataFrame, checkpoint: str, once: bool, max_files: int | None = None):
+def _writer(stream: DataFrame, checkpoint: str, once: bool):
     w = stream.writeStream.option("checkpointLocation", checkpoint)
     return w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")
 
@@ -79,40 +78,34 @@ def count_keys_stream(wh: Warehouse, changes: DataFrame, checkpoint: str, once:
     return _start(_writer(changes, checkpoint, once).foreachBatch(apply).start(), once)
 
 
-def refresh_mart_stream(wh: Warehouse, tx_changes: DataFrame, merchant_changes: DataFrame,
-                        tx_checkpoint: str, merchant_checkpoint: str, once: bool = True,
-                        mart: str = "revenue_mart", top: str = "mart_top20"):
-    """Maintain the mart from both change streams.
+def refresh_mart_stream(wh: Warehouse, tx_changes: DataFrame, merchant_changes: DataFrame, checkpoint: str,
+                        once: bool = True, mart: str = "revenue_mart", top: str = "mart_top20"):
+    """Maintain the mart from both change streams, read as one query, so the
+    mart has one writer.
 
     Each micro-batch first finds the days it touches (old and new days of
     changed keys, days of live transactions of changed merchants) against the
     state as it was, applies the changes, then rebuilds exactly those days.
-    The view of the 20 newest mart rows is rewritten after each rebuild.  The
-    two streams are applied one after the other, so the mart has one writer."""
-    def refresh_view() -> None:
-        wh.replace_table(top, latest_rows(wh.table(mart).select(*MART_COLUMNS), 20))
+    The days are stored before any change is applied and cleared after the
+    rebuild, so a job stopped in between still rebuilds them when it resumes.
+    The view of the 20 newest mart rows is rewritten after each rebuild."""
+    due = f"{mart}__due"
 
-    def apply_tx(batch: DataFrame, batch_id: int) -> None:
-        run_ts = run_time()
-        empty_m = wh.spark.createDataFrame([], merchant_changes.schema)
-        days = refresh.affected_days(wh.table("transactions"), valid_transaction_changes(batch, once=False),
-                                     valid_merchant_changes(empty_m))
-        day_list = days_of(days, "dt")
-        ingest.ingest_transactions(wh, batch, run_ts)
-        refresh.refresh_days(wh, day_list, run_ts, mart)
-        refresh_view()
-
-    def apply_m(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         run_ts = run_time()
-        empty_t = wh.spark.createDataFrame([], tx_changes.schema)
-        days = refresh.affected_days(wh.table("transactions"), valid_transaction_changes(empty_t),
-                                     valid_merchant_changes(batch, once=False))
-        day_list = days_of(days, "dt")
-        ingest.ingest_merchants(wh, batch, run_ts)
-        refresh.refresh_days(wh, day_list, run_ts, mart)
-        refresh_view()
-
-    q1 = _start(_writer(tx_changes, tx_checkpoint, once).foreachBatch(apply_tx).start(), once)
-    q2 = _start(_writer(merchant_changes, merchant_checkpoint, once).foreachBatch(apply_m).start(),
-                once)
-    return q1, q2
+        batch = wh.save(batch, f"{mart}__batch")
+        tx = batch.where("_feed = 'transactions'").select(*tx_changes.columns)
+        merchants = batch.where("_feed = 'merchants'").select(*merchant_changes.columns)
+        wh.recover(due)
+        days = set(days_of(wh.table(due), "dt")) if wh.exists(due) else set()
+        days |= set(refresh.affected_day_list(wh, tx, merchants))
+        wh.replace_table(due, wh.spark.createDataFrame([(d,) for d in sorted(days)], "dt date"))
+        ingest.ingest_transactions(wh, tx, run_ts)
+        ingest.ingest_merchants(wh, merchants, run_ts)
+        refresh.refresh_days(wh, sorted(days), run_ts, mart)
+        wh.replace_table(top, latest_rows(wh.table(mart).select(*MART_COLUMNS), 20))
+        wh.replace_table(due, wh.spark.createDataFrame([], "dt date"))
+
+    feed = (tx_changes.withColumn("_feed", F.lit("transactions"))
+            .unionByName(merchant_changes.withColumn("_feed", F.lit("merchants")), allowMissingColumns=True))
+    return _start(_writer(feed, checkpoint, once).foreachBatch(apply).start(), once)
