@@ -75,31 +75,37 @@ def _deal_tokens(words: int, parts: int):
             del sets
             ids = batch.column(0).to_numpy().astype("<i8")
             rows = [dict(part=block % parts, block=block, ids=ids.tobytes(), sizes=sizes.tobytes(), sets=keys.tobytes())]
+            first_keys = keys[:, 0].tobytes() if len(keys) else b""
             for part, own in dealt(part_of(tokens, parts)):
-                rows.append(dict(part=part, block=block, tokens=cut_bytes(tokens[own], TOKEN_BYTES),
+                rows.append(dict(part=part, block=block, sets=first_keys, tokens=cut_bytes(tokens[own], TOKEN_BYTES),
                                  counts=np.bincount(row[own], minlength=len(sizes)).astype("<u4").tobytes()))
             yield pa.RecordBatch.from_pylist(rows, _DEAL_SCHEMA)
     return deal
 
 
 def _keep_shared(group: pa.Table) -> pa.Table:
-    """Of a part's tokens, those that occur in several documents, with a rank
-    that grows with their number."""
+    """Of a part's tokens, those that occur in several different sets, with a
+    rank that grows with their number.  Copies of one set count once."""
     rows = group.to_pylist()
     dealt_rows = [r for r in rows if r["tokens"] is not None]
     out = [r for r in rows if r["tokens"] is None]
     if dealt_rows:
         tokens = [from_bytes(r["tokens"], TOKEN_BYTES) for r in dealt_rows]
         edges = np.cumsum([0, *map(len, tokens)])
-        order = np.argsort(np.concatenate(tokens))
-        _, lengths = runs(np.concatenate(tokens)[order])
+        sets = np.concatenate([np.repeat(np.frombuffer(r["sets"], "<u8"), np.frombuffer(r["counts"], "<u4")) for r in dealt_rows])
+        every = np.concatenate(tokens)
+        order = np.lexsort((sets, every))
+        starts, lengths = runs(every[order])
+        new = np.append(True, (sets[order][1:] != sets[order][:-1]))
+        new[starts] = True
+        different = np.add.reduceat(new.astype(np.int64), starts)
         rank = np.empty(edges[-1], np.uint8)
-        rank[order] = np.repeat(np.minimum(np.log2(lengths) * 8, 255).astype(np.uint8), lengths)
+        rank[order] = np.repeat(np.minimum(np.log2(different) * 8, 255).astype(np.uint8), lengths)
         for row, own, a, b in zip(dealt_rows, tokens, edges, edges[1:]):
             shared = rank[a:b] > 0
             counts = np.frombuffer(row["counts"], "<u4")
             documents = np.repeat(np.arange(len(counts)), counts)[shared]
-            out.append(row | dict(tokens=cut_bytes(own[shared], TOKEN_BYTES), ranks=rank[a:b][shared].tobytes(),
+            out.append(row | dict(sets=None, tokens=cut_bytes(own[shared], TOKEN_BYTES), ranks=rank[a:b][shared].tobytes(),
                                   counts=np.bincount(documents, minlength=len(counts)).astype("<u4").tobytes()))
     return pa.Table.from_pylist(out, _DEAL_SCHEMA)
 
