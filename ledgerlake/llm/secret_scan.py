@@ -24,6 +24,9 @@ PATTERNS = {"assign": ASSIGNMENT, "access": "AKIA[A-Z0-9]{12,}", "hex": "[0-9a-f
 #: Characters that the models know.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-."
 
+#: Pairs that a character's overall frequency counts for beside those seen.
+LEAN = 50
+
 #: Mean log-likelihood ratio per character from which a token counts as random.
 RANDOM_FROM = 1.0
 
@@ -70,15 +73,19 @@ def train_markov(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of every pair of characters, random strings over
     ordinary identifiers, from labelled `samples` (`token`, `secret`).  Counts
     are made in Spark; the driver gets one row per label and pair of ALPHABET.
-    Every pair starts at one, so without secrets random means uniform."""
+    Rare pairs lean on how often their second character occurs at all."""
     at = lambda step: F.instr(F.lit(ALPHABET), F.substring("token", F.col("i") + step, F.lit(1)))
     pairs = (samples.where("length(token) > 1").select("secret", "token", F.explode(F.expr("sequence(1, length(token) - 1)")).alias("i"))
              .select("secret", at(F.lit(0)).alias("a"), at(F.lit(1)).alias("b")).where("a > 0 and b > 0").groupBy("secret", "a", "b").count())
     n = len(ALPHABET)
-    counts = {label: [[1] * n for _ in range(n)] for label in (True, False)}
+    counts = {label: [[0] * n for _ in range(n)] for label in (True, False)}
     for row in pairs.collect():
         counts[row["secret"]][row["a"] - 1][row["b"] - 1] += row["count"]
-    log = {label: [[math.log(x / sum(line)) for x in line] for line in table] for label, table in counts.items()}
+    log = {}
+    for label, table in counts.items():
+        single = [1 + sum(column) for column in zip(*table)]
+        single = [x / sum(single) for x in single]
+        log[label] = [[math.log((x + LEAN * y) / (sum(line) + LEAN)) for x, y in zip(line, single)] for line in table]
     return [r - o for random, ordinary in zip(log[True], log[False]) for r, o in zip(random, ordinary)]
 
 
