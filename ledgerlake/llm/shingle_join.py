@@ -11,6 +11,12 @@ document links nothing: most documents have too few shared tokens and drop out.
 In a group of near copies every document is first compared with the one that
 has the fewest tokens of its own.  Later only pairs between groups that this did
 not connect are compared, so a group of copies never makes all its pairs.
+
+Many near copies can share a token and still lie too far from each other to
+link.  Where a token joins many groups, each document is described by how it
+differs from one of them, the hub.  Two documents that are similar, but not both
+similar to the hub, must have some of those differences in common, and only such
+pairs are compared.
 """
 
 from __future__ import annotations
@@ -34,6 +40,9 @@ TOKEN_BYTES = 5
 #: Salts of the token orders.
 ORDERS = (0x2545F4914F6CDD1D, 0x9E6C63D0876A9F4B, 0xC2B2AE3D27D4EB4F)
 
+#: A token that joins more groups than this has its documents described by their differences.
+CROWD = 16
+
 _DEAL = "part int, block long, tokens binary, counts binary, ranks binary, ids binary, sizes binary, sets binary"
 _NAMES = [c.split()[0] for c in _DEAL.split(", ")]
 _DEAL_SCHEMA = pa.schema([("part", pa.int32()), ("block", pa.int64()), *((c, pa.binary()) for c in _NAMES[2:])])
@@ -169,6 +178,35 @@ def _verify(percent: int):
     return verify
 
 
+def _emit_differences(percent: int):
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How document `a` differs from hub `b`: the tokens that only one of
+        them has, with their place in an order that all documents around the hub
+        share.  Unshared tokens of `a` take the first places, then come its other
+        ones, then those that it lacks, the most common first, and last (as token
+        -1) the hub's unshared ones.  A row without a token says if both link."""
+        for batch in batches:
+            for row in batch.to_pylist():
+                own, hub = (np.frombuffer(row[f"{s}_tokens"], "<u8") for s in "ab")
+                ranks, hub_ranks = (np.frombuffer(row[f"{s}_ranks"], np.uint8).astype(np.int64) for s in "ab")
+                size, more, lacks = row["a_n"], ~np.isin(own, hub), ~np.isin(hub, own)
+                common = len(own) - int(more.sum())
+                tokens = np.concatenate([own[more], hub[lacks]])
+                order = np.lexsort((mix(tokens), np.concatenate([ranks[more], 512 - hub_ranks[lacks]])))
+                tokens = tokens[order].astype(np.int64)
+                if row["b_n"] > len(hub):
+                    tokens = np.append(tokens, -1)
+                places = size - len(own) + 1 + np.arange(len(tokens))
+                # A similar partner lies at most this many tokens away.
+                near = places <= size * (100 - percent) // percent + 1
+                tokens, places = [None, *tokens[near].tolist()], [0, *places[near].tolist()]
+                same = lambda x: [x] * len(tokens)
+                yield pa.RecordBatch.from_pydict(dict(
+                    doc_id=same(row["a"]), hub=same(row["b"]), n=same(size), away=same(size + row["b_n"] - 2 * common),
+                    linked=same(100 * common >= percent * (size + row["b_n"] - common)), difference=pa.array(tokens, pa.int64()), place=places))
+    return emit
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, percent: int = 90) -> DataFrame:
     """Groups of documents linked by similar sets of word n-grams.
 
@@ -194,9 +232,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
              .dropDuplicates(["doc_id"]).checkpoint())
     postings = first.mapInArrow(_emit_prefixes(percent), "token long, doc_id long, n long, shared long").checkpoint()
 
+    def with_sets(pairs: DataFrame) -> DataFrame:
+        for s in "ab":
+            pairs = pairs.join(first.selectExpr(f"doc_id {s}", f"n_shingles {s}_n", f"tokens {s}_tokens", f"ranks {s}_ranks"), s)
+        return pairs
+
     def compared(pairs: DataFrame) -> DataFrame:
-        side = lambda s: first.select(F.col("doc_id").alias(s), F.col("n_shingles").alias(f"{s}_n"), F.col("tokens").alias(f"{s}_tokens"), F.col("ranks").alias(f"{s}_ranks"))
-        return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_verify(percent), "a long, b long").checkpoint()
+        return with_sets(pairs).mapInArrow(_verify(percent), "a long, b long").checkpoint()
 
     # Each document against the one it meets most often that has the fewest unshared tokens.
     hubs = postings.groupBy("token").agg(F.min(F.struct(F.expr("n - shared").alias("own"), "doc_id")).alias("hub")).select("token", "hub.*").withColumnRenamed("doc_id", "b")
@@ -209,15 +251,30 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     reach = F.floor(F.expr(f"shared * 100 / {percent}D + 1e-6")) + F.col("shared") - F.col("n")
     placed = (postings.join(connected_components(links), F.col("doc_id") == F.col("id"), "left")
               .select("token", "doc_id", "n", reach.alias("reach"), F.coalesce("component", "doc_id").alias("component")))
-    mixed = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("token")
-    placed = placed.join(mixed, "token", "left_semi").checkpoint()
+    joined = placed.groupBy("token").agg(F.countDistinct("component").alias("joins")).where("joins > 1")
+    everywhere = placed.join(joined, "token").checkpoint()
+    placed = everywhere.where(F.col("joins") <= CROWD)
     groups = placed.groupBy("token", "component").agg(F.min("n").alias("least"), F.max("reach").alias("most"))
     apart = (groups.join(groups.selectExpr("token", "component other", "least other_least", "most other_most"), "token")
              .where("component < other and least <= other_most and other_least <= most"))
     sides = placed.selectExpr("token", "component other", "doc_id other_id", "n other_n", "reach other_reach")
     pairs = (placed.join(apart, ["token", "component"]).where("n <= other_most and other_least <= reach").join(sides, ["token", "other"])
              .where("n <= other_reach and other_n <= reach")
-             .selectExpr("least(doc_id, other_id) a", "greatest(doc_id, other_id) b").distinct())
+             .selectExpr("least(doc_id, other_id) a", "greatest(doc_id, other_id) b"))
+
+    # Around the hub of a token that joins many components, pairs with enough differences in common.
+    around = everywhere.where(F.col("joins") > CROWD).join(hubs, "token").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
+    differences = (with_sets(around).mapInArrow(_emit_differences(percent), "doc_id long, hub long, n long, away long, linked boolean, difference long, place long")
+                   .checkpoint())
+    links = links.unionByName(differences.where("difference is null and linked").selectExpr("doc_id a", "hub b")).checkpoint()
+    apart = (differences.where("difference is not null").join(connected_components(links), F.col("doc_id") == F.col("id"), "left")
+             .select("hub", "difference", "doc_id", "n", "away", "place", F.coalesce("component", "doc_id").alias("component")))
+    others = apart.select("hub", "difference", *(F.col(c).alias(f"other_{c}") for c in apart.columns[2:]))
+    alike_by = f"greatest(1, (away + other_away - (n + other_n) * {100 - percent} div {100 + percent} + 1) div 2)"
+    pairs = pairs.unionByName(
+        apart.join(others, ["hub", "difference"])
+        .where(f"doc_id < other_doc_id and component <> other_component and place <= away - {alike_by} + 1 and other_place <= other_away - {alike_by} + 1")
+        .selectExpr("doc_id a", "other_doc_id b")).distinct()
     components = connected_components(links.unionByName(compared(pairs)))
     return (sets.join(alike, "set_key", "left").join(components, F.col("first_id") == F.col("id"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id")))
