@@ -28,7 +28,7 @@ from ledgerlake.schemas import (
 )
 from ledgerlake.session import run_folder, run_time, use_utc, utc
 from ledgerlake.sources import export, jsonl
-from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.tables import bucket_count, read_table
 
 # Defaults of the reports over the stored state (which ends on 2025-03-01)
 # and of the runs over the March deliveries.
@@ -390,7 +390,7 @@ def upsert_transactions(spark: SparkSession, folder: str) -> DataFrame:
     typed = validate.type_transactions_pattern(c, keep=["src_file", "batch_no", "line_no"])
     out = ch.upsert_latest(tx.select(*tracks.SOFT_TXN_COLUMNS), typed, "tx_id",
                            tracks.SOFT_TXN_COLUMNS)
-    return wh.save(out, "transactions_keyed", bucket_by=["tx_id"], buckets=8)
+    return wh.save(out, "transactions_keyed", bucket_by=["tx_id"], buckets=bucket_count(tx, c))
 
 
 def upsert_merchants(spark: SparkSession, folder: str) -> DataFrame:
@@ -401,7 +401,7 @@ def upsert_merchants(spark: SparkSession, folder: str) -> DataFrame:
     typed = validate.type_merchants_pattern(c, keep=["src_file", "batch_no", "line_no"])
     out = ch.upsert_latest(m.select(*tracks.SOFT_MERCHANT_COLUMNS), typed, "merchant_id",
                            tracks.SOFT_MERCHANT_COLUMNS)
-    return wh.save(out, "merchants_keyed", bucket_by=["merchant_id"], buckets=8)
+    return wh.save(out, "merchants_keyed", bucket_by=["merchant_id"], buckets=bucket_count(m, c))
 
 
 def upsert_mart(spark: SparkSession, folder: str) -> DataFrame:
@@ -518,7 +518,7 @@ def soft_upsert_run(spark: SparkSession, folder: str, as_of: _dt.datetime = RUN_
     tx, m, mart, c, mc = _tables(spark, folder, "txn_state", "merchant_state", "revenue_mart",
                                  "txn_changes", "merchant_changes")
     wh = _warehouse(spark, "soft_upsert_run")
-    return tracks.run_soft(wh, tx, m, mart, c, mc, as_of, run_ts)
+    return tracks.run_soft(wh, tx, m, mart, c, mc, as_of, run_ts, buckets=bucket_count(tx, c))
 
 
 # ------------------------------------------------------------ reports

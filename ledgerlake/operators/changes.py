@@ -150,8 +150,12 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], column
         if conflicts:
             raise MergeCardinalityError(
                 f"several source rows match one stored row on {list(keys)}")
-    t = target.select(*columns).withColumn("_in_t", F.lit(True)).alias("t")
-    s = source.select(*columns).withColumn("_in_s", F.lit(True)).alias("s")
+    # Null keys match nothing, so their rows go around the join.
+    keyless = F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False))
+    added = source.where(keyless) if op_col is None else source.where(keyless & F.col(op_col).isin("I", "U"))
+    unmatched = target.where(keyless).select(*columns).unionByName(added.select(*columns))
+    t = target.where(~keyless).select(*columns).withColumn("_in_t", F.lit(True)).alias("t")
+    s = source.where(~keyless).select(*columns).withColumn("_in_s", F.lit(True)).alias("s")
     cond = None
     for k in keys:
         c = F.col(f"t.{k}") == F.col(f"s.{k}")
@@ -169,7 +173,7 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], column
         take_source = in_s & is_upsert
         keep = (in_t & ~(in_s & is_delete)) | (~in_t & in_s & is_upsert)
     return j.where(keep).select(*[
-        F.when(take_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in columns])
+        F.when(take_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in columns]).unionByName(unmatched)
 
 
 def match_changes(state: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -178,7 +182,9 @@ def match_changes(state: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     per_key = lines.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"))
     stored = state.select(key).distinct().withColumn("_matched", F.lit(True))
-    j = lines.join(stored, key, "left").join(per_key, key, "left")
+    # Null keys match nothing, so their lines go around the joins.
+    j = (lines.where(F.col(key).isNotNull()).join(stored, key, "left").join(per_key, key, "left")
+         .unionByName(lines.where(F.col(key).isNull()), allowMissingColumns=True))
     matched = F.coalesce(F.col("_matched"), F.lit(False))
     upsert = F.coalesce(F.col("op").isin("I", "U"), F.lit(False))
     delete = F.coalesce(F.col("op") == "D", F.lit(False))

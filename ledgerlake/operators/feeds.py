@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.formatting import amount_text, wire_time
 from ledgerlake.operators.revenue import live
-from ledgerlake.schemas import TXN_WIRE_FIELDS
 from ledgerlake.session import instant
 
 
@@ -67,8 +66,3 @@ def pick_keys(tx_state: DataFrame, n_update: int = 5, n_delete: int = 3, seed: i
     return (top.withColumn("_n", F.row_number().over(w))
             .select("tx_id", F.when(F.col("_n") <= n_update, "update").otherwise("delete")
                     .alias("role")))
-
-
-def wire_records(df: DataFrame) -> DataFrame:
-    """Keep the eight wire fields, all as text."""
-    return df.select(*[F.col(c).cast("string").alias(c) for c in TXN_WIRE_FIELDS])

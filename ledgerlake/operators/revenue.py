@@ -92,14 +92,6 @@ def daily_revenue(tx_state: DataFrame, merchant_state: DataFrame, as_of: _dt.dat
     return rows.select(*MART_COLUMNS)
 
 
-def rebuild_days(tx_state: DataFrame, merchant_state: DataFrame, day_filter: Column,
-                 run_ts) -> DataFrame:
-    """Mart rows for whole UTC days selected by `day_filter` (a condition on
-    column dt), from live transactions and live merchants."""
-    tx = live(tx_state).withColumn("dt", F.to_date("event_time")).where(day_filter).drop("dt")
-    return revenue_by_day(tx, live(merchant_state), run_ts).select(*MART_COLUMNS)
-
-
 def cutoff_day(as_of: _dt.datetime, days: int = 2) -> _dt.date:
     """Calendar day of as_of minus `days` days: the first day a trailing
     refresh rebuilds whole."""

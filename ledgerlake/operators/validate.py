@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.parsing import (
     amount_decimal,
     iso_timestamp,
-    op_rank,
     pattern_timestamp,
 )
 
@@ -128,7 +127,3 @@ def type_merchants_pattern(changes: DataFrame, keep=()) -> DataFrame:
     return changes.select(
         "merchant_id", pattern_timestamp("event_time").alias("event_time"), "mcc",
         "country", "is_active", "op", *keep)
-
-
-def with_op_rank(df: DataFrame) -> DataFrame:
-    return df.withColumn("op_rank", op_rank("op"))

@@ -44,8 +44,8 @@ def refresh_from_cutoff(wh: Warehouse, as_of: _dt.datetime, run_ts, days: int =
 
 def affected_days(tx_state: DataFrame, valid_tx: DataFrame, valid_merchants: DataFrame) -> DataFrame:
     """UTC days a delivery can alter: the stored days of changed keys, the
-    days of the changes, and the days holding live transactions or changes
-    of merchants that changed."""
+    days of the changes, and the days holding live transactions of merchants
+    that changed."""
     d = F.to_date("event_time").alias("dt")
     changed_keys = valid_tx.select("tx_id").distinct()
     stored_days = tx_state.join(changed_keys, "tx_id", "left_semi").select(d)
@@ -54,9 +54,7 @@ def affected_days(tx_state: DataFrame, valid_tx: DataFrame, valid_merchants: Dat
     # (merchant, day) pairs first: partial aggregation absorbs a hot merchant
     live_pairs = live(tx_state).select("merchant_id", d).distinct()
     merchant_days = live_pairs.join(mkeys, "merchant_id", "left_semi").select("dt")
-    change_pairs = valid_tx.select("merchant_id", d).distinct()
-    merchant_change_days = change_pairs.join(mkeys, "merchant_id", "left_semi").select("dt")
-    return (stored_days.union(change_days).union(merchant_days).union(merchant_change_days)
+    return (stored_days.union(change_days).union(merchant_days)
             .distinct().where(F.col("dt").isNotNull()))
 
 

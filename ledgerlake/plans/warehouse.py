@@ -14,9 +14,9 @@ during the copy is finished by the next run (see `Warehouse.replace_partitions`)
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
-import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,12 +32,13 @@ def _check_name(name: str) -> str:
 
 
 class Warehouse:
-    """A catalog database whose tables live under `location`."""
+    """A catalog database whose tables live under `location`.  Its name follows
+    from the location unless given, so a later run finds the same tables."""
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
-        self.database = _check_name(database or f"lake_{uuid.uuid4().hex[:10]}")
+        self.database = _check_name(database or f"lake_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.location}'")
 
     def name(self, table: str) -> str:
@@ -59,6 +60,8 @@ class Warehouse:
         the rows, instead of one task per partition value."""
         if partition_by:
             df = df.hint("rebalance", *partition_by)
+        if bucket_by:  # one file for each bucket
+            df = df.repartition(buckets, *bucket_by)
         w = df.write.format("parquet").mode(mode)
         if partition_by:
             w = w.partitionBy(*partition_by)

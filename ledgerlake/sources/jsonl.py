@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from ledgerlake.functions.parsing import amount_decimal, iso_timestamp
 from ledgerlake.schemas import TXN_WIRE_FIELDS
@@ -54,35 +54,42 @@ def _is_object(text):
     return text.startswith("{") & text.endswith("}")
 
 
-# A JSON number token right after "field":, kept as written.  The JSON reader
-# turns numbers into doubles before it makes text of them, which would lose
-# digits of a long amount and rewrite 1e3 as 1000.0.
+# A JSON number right after "field":, kept as written.  The readers of JSON give
+# numbers a type before they make text of them, which changes digits or zeros.
 _NUMBER = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]"
 
 
 def _exact_number(field: str):
-    parsed = F.col(f"_p.{field}")
-    raw = F.regexp_extract(F.col("_text"), '"' + field + r'"\s*:\s*' + _NUMBER, 1)
-    return F.when(parsed.isNotNull() & (raw != ""), raw).otherwise(parsed)
+    """A field's text, and for a number the digits as written.  Nested objects
+    may hold the same name, so the number must equal the field's own value."""
+    own = F.try_variant_get("_v", f"$.{field}", "variant")
+    value = F.try_variant_get("_v", f"$.{field}", "string").try_cast("decimal(38,18)")
+    written = F.filter(F.regexp_extract_all("_text", F.lit(f'"{field}"\\s*:\\s*{_NUMBER}'), F.lit(1)),
+                       lambda n: n.try_cast("decimal(38,18)").eqNullSafe(value))
+    is_number = F.schema_of_variant(own).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    return F.when(is_number, F.coalesce(F.get(written, F.lit(0)), f"_p.{field}")).otherwise(F.col(f"_p.{field}"))
 
 
-def parse_lines(lines: DataFrame, fields=TXN_WIRE_FIELDS) -> DataFrame:
+def parse_lines(lines: DataFrame, fields=TXN_WIRE_FIELDS, keep=()) -> DataFrame:
     """Parse raw JSON lines (columns src_file, line_no, line) into text fields.
 
     Fields are taken by name in any order; a JSON number keeps its decimal
     text, true/false become 'true'/'false', absent or null fields are null,
     other fields are ignored.  A line that is not one JSON object gives null
-    fields and `corrupt_line` holding the line as given."""
-    schema = StructType([StructField(f, StringType()) for f in fields]
-                        + [StructField(CORRUPT, StringType())])
+    fields and `corrupt_line` holding the line as given.  `keep` names columns
+    of `lines` to carry along."""
+    schema = ArrayType(StructType([StructField(f, StringType()) for f in fields]))
     text = _clean(F.col("line"))
-    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE",
-                                        "columnNameOfCorruptRecord": CORRUPT})
-    df = lines.withColumn("_text", text).withColumn("_p", parsed)
-    bad = (~_is_object(F.col("_text"))) | F.col("_p").isNull() | F.col(f"_p.{CORRUPT}").isNotNull()
+    # As the only element of an array, a line with anything after its object fails.
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema,
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    df = (lines.withColumn("_text", text).withColumn("_all", parsed)
+          .withColumn("_p", F.get("_all", F.lit(0))).withColumn("_v", F.try_parse_json("_text")))
+    bad = ~F.coalesce(_is_object(F.col("_text")) & (F.size("_all") == 1) & F.col("_p").isNotNull(), F.lit(False))
     cols = [F.when(bad, F.lit(None).cast("string")).otherwise(_exact_number(f)).alias(f)
             for f in fields]
-    return df.select("src_file", "line_no", *cols,
+    keep = [c for c in lines.columns if c not in {"src_file", "line_no", *fields} and c in keep]
+    return df.select("src_file", "line_no", *keep, *cols,
                      F.when(bad, F.col("line")).alias(CORRUPT))
 
 
@@ -100,8 +107,7 @@ def parse_late_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed, valid late change lines (one per distinct src_file, line_no) and
     the set-aside lines with their text and reason."""
     distinct = lines.dropDuplicates(["src_file", "line_no"])
-    parsed = parse_lines(distinct)
-    parsed = parsed.join(distinct.select("src_file", "line_no", "line"), ["src_file", "line_no"])
+    parsed = parse_lines(distinct, keep=["line"])
     parsed = parsed.withColumn("reason", late_line_reason(parsed))
     good = parsed.where(F.col("reason").isNull()).select(
         "src_file", "line_no", "tx_id", iso_timestamp("event_time").alias("event_time"),

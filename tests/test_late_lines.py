@@ -7,6 +7,7 @@ import re
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 from ledgerlake import jobs
+from ledgerlake.sources.jsonl import parse_lines
 
 ISO = re.compile(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?$")
 NUM = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
@@ -130,3 +131,18 @@ def test_late_line_quarantine_brute_force(spark, small_tables):
     got = jobs.quarantine_late_lines(spark, small_tables)
     assert got.columns == ["src_file", "line_no", "line", "reason"]
     assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_a_line_is_one_json_object(spark):
+    """Lines made up for the test."""
+    good = {'{"extra":{"amount":5,"tx_id":7},"tx_id":"t1","amount":"10.00"}': ("t1", "10.00"),
+            '{"tx_id":"t2","extra":{"amount":5},"amount":12345678901234.50}': ("t2", "12345678901234.50"),
+            '{"tx_id":7,"amount":1e3}': ("7", "1e3"),
+            '{"tx_id":"007","extra":{"tx_id":7},"amount":null}': ("007", None),
+            "{}": (None, None)}
+    bad = ['{"tx_id":"a"}{"tx_id":"b"}', '{"tx_id":"a"},{"tx_id":"b"}', "{'tx_id':'a'}", '{"tx_id":"a"} x', '{"tx_id":"a","amount":NaN}',
+           '{"tx_id":"a"} x}', "[{}]", "5", "", '{"tx_id":']
+    lines = spark.createDataFrame([("f", n, line) for n, line in enumerate([*good, *bad])], "src_file string, line_no int, line string")
+    found = parse_lines(lines).orderBy("line_no").collect()
+    assert [(r["tx_id"], r["amount"]) for r in found[:len(good)]] == list(good.values())
+    assert [r["corrupt_line"] for r in found] == [None] * len(good) + bad
