@@ -58,7 +58,7 @@ def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
     patterns find, and all spans."""
     docs = read_table(spark, folder, "documents")
     found = scan_secrets(docs, train_markov(labelled_tokens(docs)))
-    count = lambda rank: F.size(F.filter("fixed", lambda s: s["rank"] == rank)).cast("long")
+    count = lambda rank: F.size(F.filter("fixed", lambda s: s["rank"] == rank)).cast("long")
     return found.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
                         F.sha2(span_list(F.col("fixed")), 256).alias("base_sha256"),
                         span_list(F.array_sort(F.concat("fixed", "random"))).alias("spans"))

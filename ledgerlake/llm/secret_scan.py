@@ -50,7 +50,7 @@ def _spans(text: Column, kind: str) -> Column:
 def find_fixed(text: Column) -> Column:
     """Spans of the fixed patterns by start, then kind.  An assignment counts
     if its value has eight characters."""
-    long_enough = lambda s: F.length(F.regexp_extract(s["token"], f"^{ASSIGNMENT}$", 1)) >= 8
+    long_enough = lambda s: F.length(F.regexp_extract(s["token"], f"^{ASSIGNMENT}$", 1)) >= 8
     return F.array_sort(F.concat(F.filter(_spans(text, "assign"), long_enough), _spans(text, "access"), _spans(text, "hex")))
 
 
@@ -74,7 +74,7 @@ def train_markov(samples: DataFrame) -> list[float]:
     ordinary identifiers, from labelled `samples` (`token`, `secret`).  Counts
     are made in Spark; the driver gets one row per label and pair of ALPHABET.
     Rare pairs lean on how often their second character occurs at all."""
-    at = lambda step: F.instr(F.lit(ALPHABET), F.substring("token", F.col("i") + step, F.lit(1)))
+    at = lambda step: F.instr(F.lit(ALPHABET), F.substring("token", F.col("i") + step, F.lit(1)))
     pairs = (samples.where("length(token) > 1").select("secret", "token", F.explode(F.expr("sequence(1, length(token) - 1)")).alias("i"))
              .select("secret", at(F.lit(0)).alias("a"), at(F.lit(1)).alias("b")).where("a > 0 and b > 0").groupBy("secret", "a", "b").count())
     n = len(ALPHABET)
