@@ -66,3 +66,18 @@ def pick_keys(tx_state: DataFrame, n_update: int = 5, n_delete: int = 3, seed: i
     return (top.withColumn("_n", F.row_number().over(w))
             .select("tx_id", F.when(F.col("_n") <= n_update, "update").otherwise("delete")
                     .alias("role")))
+
+
+def merchant_inserts(merchant_state: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
+    """One I record per live stored merchant; event_time is `at` or the row's
+    own time, as wire text."""
+    return live(merchant_state).select(
+        "merchant_id", wire_time(_time_text(at)).alias("event_time"), "mcc", "country", "is_active",
+        F.lit("I").alias("op"))
+
+
+def merchant_updates(changed: DataFrame, at: _dt.datetime) -> DataFrame:
+    """One U record per merchant row whose attributes were changed, event_time `at`."""
+    return changed.select(
+        "merchant_id", wire_time(instant(at)).alias("event_time"), "mcc", "country", "is_active",
+        F.lit("U").alias("op"))

@@ -5,14 +5,15 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import changes as ch
 from ledgerlake.operators import feeds
 from ledgerlake.operators.changes import MergeCardinalityError
-from ledgerlake.operators.validate import valid_transaction_changes
+from ledgerlake.operators.validate import valid_merchant_changes, valid_transaction_changes
 from ledgerlake.plans import tracks
 from ledgerlake.plans.warehouse import Warehouse
-from ledgerlake.schemas import TXN_STATE_COLUMNS, TXN_STATE_SCHEMA
+from ledgerlake.schemas import MERCHANT_STATE_COLUMNS, MERCHANT_STATE_SCHEMA, TXN_STATE_COLUMNS, TXN_STATE_SCHEMA
 from ledgerlake.session import run_folder
 from ledgerlake.sources.tables import read_table
 
@@ -73,3 +74,14 @@ def test_strict_run_twice_fails_on_multiple_matches(spark, small_tables):
     tracks.run_strict(wh, c, mc, dt.datetime(2025, 3, 30, 12), AT)
     with pytest.raises(MergeCardinalityError):
         tracks.run_strict(wh, c, mc, dt.datetime(2025, 3, 30, 12), AT)
+
+
+def test_merchant_records_apply_back_to_the_dimension(spark):
+    state = spark.createDataFrame([("a", T, "5411", "DE", True, "I", T), ("b", T, "5812", "PL", True, "U", T), ("c", T, "5999", "LT", True, "D", T)],
+                                  MERCHANT_STATE_SCHEMA)
+    snapshot = feeds.merchant_inserts(state)
+    assert sorted(map(tuple, snapshot.collect())) == [("a", "2025-02-20T08:00:00Z", "5411", "DE", True, "I"), ("b", "2025-02-20T08:00:00Z", "5812", "PL", True, "I")]
+    moved = feeds.merchant_updates(state.where("merchant_id = 'a'").withColumn("country", F.lit("LT")), AT)
+    lines = moved.selectExpr("*", "'f' src_file", "1 batch_no", "1 line_no")
+    after = ch.apply_newest(state, valid_merchant_changes(lines), "merchant_id", AT, MERCHANT_STATE_COLUMNS)
+    assert sorted((r["merchant_id"], r["country"], r["op"]) for r in after.collect()) == [("a", "LT", "U"), ("b", "PL", "U"), ("c", "LT", "D")]
