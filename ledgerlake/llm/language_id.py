@@ -31,6 +31,8 @@ class LanguageModel(NamedTuple):
     languages: list[str]
     landmarks: np.ndarray  # packed n-gram presence, a row per landmark
     weights: np.ndarray    # landmarks x languages
+    usual_size: float      # n-grams of a usual text
+    least: np.ndarray      # evidence that a text of each language has at least
 
 
 def presence(chunk: Chunk) -> np.ndarray:
@@ -54,6 +56,12 @@ def kernel(texts: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     return (texts @ landmarks.T) / sizes
 
 
+def evidence(values: np.ndarray, sizes: np.ndarray, usual_size: float) -> np.ndarray:
+    """Outputs for a language, made comparable between texts of few and many
+    n-grams: a short text can share only a small part of a landmark."""
+    return values / np.sqrt(np.clip(sizes, 1, usual_size) / usual_size)
+
+
 def _unpacked(bits: np.ndarray) -> np.ndarray:
     return np.unpackbits(bits, axis=1).astype(np.float32)
 
@@ -82,7 +90,11 @@ def train_language_model(docs: DataFrame, learn_from: Column | None = None, id_c
     """Fit the classifier on a bounded sample: the `texts_per_language` rows of
     each language whose ids come first in a seeded order.  Only rows with a
     text, an id and a language that satisfy `learn_from` are used; the driver
-    holds 2 KB for each.  Returns None where there is no such row."""
+    holds 2 KB for each.  Returns None where there is no such row.
+
+    A language's least evidence is half of what all but a hundredth of its
+    sampled texts reach when the fit leaves them out.  It is 0 where the sample
+    has no texts besides the landmarks."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
                        (F.lit(True) if learn_from is None else learn_from).alias("learn"))
     rows = rows.where("learn and id is not null and lang is not null and length(text) > 0")
@@ -105,23 +117,40 @@ def train_language_model(docs: DataFrame, learn_from: Column | None = None, id_c
     wanted = (label[:, None] == np.array(languages)[None]).astype(float)
     # Languages weigh alike, however many texts the sample has of each.
     weight = (wanted / wanted.sum(0)).sum(1)[:, None]
-    fitted = np.linalg.solve(features.T @ (features * weight) + ridge * np.eye(features.shape[1]), features.T @ (wanted * weight))
-    return LanguageModel(languages, bits[marks], (root @ fitted).astype(np.float32))
-
 
-def classify(texts: pa.Array, model: LanguageModel | None) -> tuple[np.ndarray, np.ndarray]:
-    """Language and score, from 0 to 1, of each text."""
-    names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-    if model is None:
-        return names, scores
-    landmarks = _unpacked(model.landmarks)
+    def fit(rows: np.ndarray) -> np.ndarray:
+        x, y = features[rows], (wanted * weight)[rows]
+        return np.linalg.solve(x.T @ (x * weight[rows]) + ridge * np.eye(x.shape[1]), x.T @ y)
+
+    fold, unseen = np.arange(len(texts)) % 5, np.zeros(wanted.shape)
+    for k in range(5):
+        unseen[fold == k] = features[fold == k] @ fit(fold != k)
+    sizes, usual_size = texts.sum(1), float(np.median(landmarks.sum(1)))
+    judged = ~np.isin(np.arange(len(texts)), marks)
+    least = np.zeros(len(languages))
+    for k, name in enumerate(languages):
+        if (own := judged & (label == name)).any():
+            least[k] = max(0, np.quantile(evidence(unseen[own, k], sizes[own], usual_size), 0.01) / 2)
+    return LanguageModel(languages, bits[marks], (root @ fit(fold >= 0)).astype(np.float32), usual_size, least)
+
+
+def classify(texts: pa.Array, model: LanguageModel | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Language and score, from 0 to 1, of each text, and whether it has enough
+    evidence for that language.  Without a model, any letter is enough."""
+    names, scores, recognised = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), np.zeros(len(texts), bool)
+    landmarks = None if model is None else _unpacked(model.landmarks)
     for chunk in chunks(texts):
-        values = kernel(presence(chunk), landmarks) @ model.weights
         known = has_letter(chunk)
-        at = slice(chunk.first, chunk.first + len(values))
-        names[at] = np.where(known, np.array(model.languages, object)[values.argmax(1)], UNDETERMINED)
-        scores[at] = np.where(known, values.max(1).clip(0, 1), 0)
-    return names, scores
+        at = slice(chunk.first, chunk.first + len(known))
+        recognised[at] = known
+        if model is not None:
+            found = presence(chunk)
+            values = kernel(found, landmarks) @ model.weights
+            best, most = values.argmax(1), values.max(1)
+            names[at] = np.where(known, np.array(model.languages, object)[best], UNDETERMINED)
+            scores[at] = np.where(known, most.clip(0, 1), 0)
+            recognised[at] &= evidence(most, found.sum(1), model.usual_size) >= model.least[best]
+    return names, scores, recognised
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -131,7 +160,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
     pass through; other columns are ignored."""
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = classify(batch.column(1), model)
+            names, scores, _ = classify(batch.column(1), model)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores)],
                                              ["doc_id", "lang_pred", "score"])
     return (docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
@@ -139,10 +168,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
-    """Rows of `docs` whose text has a language, all columns unchanged."""
+    """Rows of `docs` whose text the model recognises as one of its languages,
+    all columns unchanged.  Where there was nothing to learn from, every text
+    with a letter stays."""
     at = docs.columns.index(text_col)
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(classify(batch.column(at), model)[0] != UNDETERMINED))
+            yield batch.filter(pa.array(classify(batch.column(at), model)[2]))
     return docs.mapInArrow(known, docs.schema)
