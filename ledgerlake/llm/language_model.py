@@ -1,12 +1,17 @@
-"""Text scoring with an interpolated modified Kneser-Ney bigram model.
+"""Text scoring with an interpolated trigram model.
 
-Spark counts word pairs in packed arrays, dealt by the first word's hash.  Each
+Words after two others are discounted by one amount and back off to a modified
+Kneser-Ney model of word pairs.
+
+Spark counts word pairs in packed arrays, dealt by the first word's hash, and
+triples, dealt by their first two words.  Each
 task stores its share of the model as sorted hash arrays in the shared folder,
 and scoring workers memory-map those files, so a worker reads only the pages
 that it searches, however large the model is.
 
 A text is its words and one end mark, which also stands before its first word;
-so every token is once a first and once a second word of a pair.
+so every token is once a first and once a second word of a pair.  Triples have
+no end mark in the middle: the word after one has no more history.
 """
 
 from __future__ import annotations
@@ -30,6 +35,9 @@ END = np.uint64(0x1F83D9ABFB41BD6B)
 #: Bytes kept of a second word's hash while pairs are counted.
 SECOND_BYTES = 5
 
+#: Bytes of a triple's key: 31 bits of its history's hash below a mark for histories of two frequent words, 24 of the last word's.
+TRIPLE_BYTES = 7
+
 _WORD = np.dtype([("tokens", "<u4"), ("before", "<u4"), ("once", "<u4"), ("twice", "<u4"), ("more", "<u4")])
 _DEAL = "part int, kind int, first binary, second binary, numbers binary"
 _DEAL_SCHEMA = pa.schema([("part", pa.int32()), ("kind", pa.int32()), ("first", pa.binary()), ("second", pa.binary()), ("numbers", pa.binary())])
@@ -47,6 +55,7 @@ class NgramModel(NamedTuple):
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     left_over: float       # mass of the word distribution that goes to all words alike
+    triple_discount: float
 
 
 def text_tokens(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
@@ -70,17 +79,45 @@ def _pair_part(first: np.ndarray, second: np.ndarray, spread: np.ndarray, parts:
     return part_of(np.where(np.isin(first, spread), _pair_keys(first, second), first), parts)
 
 
+def _triples(tokens: np.ndarray, spread: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of the tokens that follow two others, with the keys and parts
+    of those triples.  A history of two frequent words is dealt with the last
+    word, so that it fills no task."""
+    first = np.concatenate([[END], tokens[:-1]])
+    ordered = np.sort(spread)
+    frequent = ordered[np.minimum(np.searchsorted(ordered, first), len(ordered) - 1)] == first
+    at = np.flatnonzero(first[1:] != END) + 1
+    history, word, wide = _pair_keys(first[at - 1], _second(first[at])), _second(tokens[at]), frequent[at - 1] & frequent[at]
+    keys = (history & np.uint64(0x7FFFFFFF) | wide.astype(np.uint64) << np.uint64(31)) << np.uint64(24) | word & np.uint64(0xFFFFFF)
+    return at, keys, part_of(np.where(wide, _pair_keys(history, word), history), parts)
+
+
+def _pack_sorted(keys: np.ndarray) -> bytes:
+    """Steps between sorted keys, all lowest bytes first, which compress well."""
+    return np.diff(keys, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :TRIPLE_BYTES].T.tobytes()
+
+
+def _unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(from_bytes(np.frombuffer(data, np.uint8).reshape(TRIPLE_BYTES, -1).T.tobytes(), TRIPLE_BYTES), dtype=np.uint64)
+
+
 def _row(part: int, kind: int, first: bytes, second: bytes, numbers: bytes) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([dict(zip(_DEAL_SCHEMA.names, (part, kind, first, second, numbers)))], _DEAL_SCHEMA)
 
 
 def _deal_pairs(spread: np.ndarray, parts: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Distinct pairs of each batch with their counts, by part."""
+        """Distinct pairs and triples of each batch with their counts, by part."""
         for batch in batches:
             tokens = np.concatenate([np.empty(0, np.uint64), *(text_tokens(c)[0] for c in chunks(batch.column(0)))])
             if not len(tokens):
                 continue
+            _, keys, part_of_key = _triples(tokens, spread, parts)
+            for part, own in dealt(part_of_key):
+                own = np.sort(keys[own])
+                starts, counts = runs(own)
+                yield _row(part, 4, _pack_sorted(own[starts]), b"", counts.astype("<u4").tobytes())
+            del keys, part_of_key
             first, second = np.concatenate([[END], tokens[:-1]]), _second(tokens)
             del tokens
             order = np.argsort(_pair_keys(first, second))
@@ -104,19 +141,42 @@ def _store(folder: str, name: str, array: np.ndarray) -> None:
     files.move(part, f"{path}/{name}")
 
 
+def _store_triples(folder: str, part: int, keys: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merge and store a part's triples, each key above a byte for its count.
+    Returns the histories of two frequent words with how many words follow
+    them here, and how many triples were seen once and twice."""
+    order = np.argsort(keys)
+    starts, _ = runs(keys[order])
+    keys, count = keys[order[starts]], np.add.reduceat(count[order].astype(np.int64), starts)
+    _store(folder, f"triples-{part}", keys << np.uint64(8) | np.minimum(count, 255).astype(np.uint64))
+    often = count >= 255
+    _store(folder, f"often-triples-{part}", np.stack([keys[often], count[often].astype(np.uint64)]))
+    wide = keys[np.searchsorted(keys, np.uint64(1 << 55)):] >> np.uint64(24)
+    starts, follows = runs(wide)
+    return wide[starts], follows, np.array([(count == k).sum() for k in (1, 2)])
+
+
 def _store_pairs(folder: str, parts: int):
     def store(group: pa.Table) -> pa.Table:
-        """Merge a part's pairs, store them, and pass on what they tell of
-        their words: counts of a first word, and how many words a second word
-        follows."""
+        """Merge a part's pairs and triples, store them, and pass on what they
+        tell of their words: counts of a first word, how many words a second
+        word follows, and how many follow two frequent words."""
         part = group["part"][0].as_py()
-        firsts, seconds, counts = [], [], []
+        firsts, seconds, counts = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)], [np.empty(0, "<u4")]
+        triples, times = [np.empty(0, np.uint64)], [np.empty(0, "<u4")]
         for row in group.to_batches(max_chunksize=1):
-            first, second, numbers = (row.column(c)[0].as_py() for c in ("first", "second", "numbers"))
-            first, numbers = np.frombuffer(first, "<u8"), np.frombuffer(numbers, "<u4")
+            kind, first, second, numbers = (row.column(c)[0].as_py() for c in ("kind", "first", "second", "numbers"))
+            numbers = np.frombuffer(numbers, "<u4")
+            if kind == 4:
+                triples.append(_unpack_sorted(first))
+                times.append(numbers)
+                continue
+            first = np.frombuffer(first, "<u8")
             firsts.append(np.repeat(first, numbers[:len(first)]))
             seconds.append(from_bytes(second, SECOND_BYTES))
             counts.append(numbers[len(first):])
+        wide, follow, seen = _store_triples(folder, part, np.concatenate(triples), np.concatenate(times))
+        del triples, times
         first, second, count = map(np.concatenate, (firsts, seconds, counts))
         keys = _pair_keys(first, second)
         order = np.argsort(keys)
@@ -138,20 +198,22 @@ def _store_pairs(folder: str, parts: int):
         second = second[starts]
         out += [(p, 2, b"", cut_bytes(second[own], SECOND_BYTES), follows[own].astype("<u4").tobytes())
                 for p, own in dealt(part_of(second << np.uint64(64 - 8 * SECOND_BYTES), parts))]
-        # Pairs seen once to four times, for the discounts.
-        out.append((part, 3, b"", b"", np.array([(count == k).sum() for k in range(1, 5)], "<i8").tobytes()))
+        out += [(p, 5, wide[own].tobytes(), b"", follow[own].astype("<u4").tobytes()) for p, own in dealt(part_of(mix(wide), parts))]
+        # Pairs seen once to four times and triples seen once and twice, for the discounts.
+        out.append((part, 3, b"", b"", np.array([*((count == k).sum() for k in range(1, 5)), *seen], "<i8").tobytes()))
         return pa.Table.from_pylist([dict(zip(_DEAL_SCHEMA.names, x)) for x in out], _DEAL_SCHEMA)
     return store
 
 
-_TOTALS = ("tokens", "words", "pairs", *(f"pairs_{k}" for k in range(1, 5)), *(f"after_{k}" for k in range(1, 5)), "after_more")
+_TOTALS = ("tokens", "words", "pairs", *(f"pairs_{k}" for k in range(1, 5)), "triples_1", "triples_2", *(f"after_{k}" for k in range(1, 5)), "after_more")
 
 
 def _store_words(folder: str):
     def store(group: pa.Table) -> pa.Table:
         """Merge and store a part's words; returns the part's totals."""
         part = group["part"][0].as_py()
-        firsts, numbers, seconds, follows, seen = [np.empty(0, np.uint64)], [np.empty((0, 4), "<u4")], [np.empty(0, np.uint64)], [np.empty(0, "<u4")], np.zeros(4, np.int64)
+        firsts, numbers, seconds, follows, seen = [np.empty(0, np.uint64)], [np.empty((0, 4), "<u4")], [np.empty(0, np.uint64)], [np.empty(0, "<u4")], np.zeros(6, np.int64)
+        wide, wide_follows = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         for row in group.to_batches(max_chunksize=1):
             kind, first, second, values = (row.column(c)[0].as_py() for c in ("kind", "first", "second", "numbers"))
             if kind == 1:
@@ -160,6 +222,9 @@ def _store_words(folder: str):
             elif kind == 2:
                 seconds.append(from_bytes(second, SECOND_BYTES))
                 follows.append(np.frombuffer(values, "<u4"))
+            elif kind == 5:
+                wide.append(np.frombuffer(first, "<u8"))
+                wide_follows.append(np.frombuffer(values, "<u4").astype(np.int64))
             else:
                 seen += np.frombuffer(values, "<i8")
         first, number, second, follow = map(np.concatenate, (firsts, numbers, seconds, follows))
@@ -176,6 +241,8 @@ def _store_words(folder: str):
             words["before"] = after
         _store(folder, f"words-{part}", keys)
         _store(folder, f"figures-{part}", words)
+        histories, place = np.unique(np.concatenate(wide), return_inverse=True)
+        _store(folder, f"wide-{part}", np.stack([histories, np.bincount(place, np.concatenate(wide_follows), len(histories)).astype(np.uint64)]))
         totals = [int(words["tokens"].sum(dtype=np.int64)), len(keys), int(after.sum()), *seen.tolist(),
                   *(int((after == k).sum()) for k in range(1, 5)), int((after > 2).sum())]
         return pa.table({name: [x] for name, x in zip(_TOTALS, totals)})
@@ -215,7 +282,9 @@ def train_ngram_model(texts: DataFrame, text_col: str = "text", id_col: str = "d
               .agg(*(F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in _TOTALS)).first())
     pairs, after = _discounts([totals[f"pairs_{k}"] for k in range(1, 5)]), _discounts([totals[f"after_{k}"] for k in range(1, 5)])
     left_over = after[1] * totals["after_1"] + after[2] * totals["after_2"] + after[3] * totals["after_more"]
-    return NgramModel(folder, parts, spread, totals["tokens"], totals["words"], totals["pairs"], pairs, after, float(left_over))
+    once, twice = totals["triples_1"], totals["triples_2"]
+    return NgramModel(folder, parts, spread, totals["tokens"], totals["words"], totals["pairs"], pairs, after, float(left_over),
+                      once / (once + 2 * twice) if once and twice else 0.5)
 
 
 class _HashArrays:
@@ -258,9 +327,38 @@ class _HashArrays:
             found[own[hit]] = counts
         return found
 
+    def triples(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Positions of tokens that follow two others, the triples' counts and
+        how many different words follow those two."""
+        at, wanted, part_of_key = _triples(tokens, self.model.spread, self.model.parts)
+        found, follows = np.zeros(len(at)), np.zeros(len(at))
+        for part, own in dealt(part_of_key):
+            keys = self.array(f"triples-{part}", np.dtype("<u8"))
+            if not len(keys):
+                continue
+            own = own[np.argsort(wanted[own])]
+            key = wanted[own] << np.uint64(8)
+            near = keys[np.minimum(np.searchsorted(keys, key), len(keys) - 1)]
+            counts = np.where(near >> np.uint64(8) == wanted[own], near & np.uint64(255), 0).astype(float)
+            if len(often := np.flatnonzero(counts == 255)):
+                large = self.array(f"often-triples-{part}", np.dtype("<u8")).reshape(2, -1)
+                counts[often] = large[1, np.searchsorted(large[0], wanted[own[often]])]
+            found[own] = counts
+            rest = np.uint64(0xFFFFFFFF)
+            follows[own] = np.searchsorted(keys, key | rest, "right") - np.searchsorted(keys, key & ~rest)
+        wide = np.flatnonzero(wanted >> np.uint64(55))
+        history = wanted[wide] >> np.uint64(24)
+        follows[wide] = 0
+        for part, own in dealt(part_of(mix(history), self.model.parts)):
+            keys, numbers = self.array(f"wide-{part}", np.dtype("<u8")).reshape(2, -1)
+            if len(keys):
+                place = np.minimum(np.searchsorted(keys, history[own]), len(keys) - 1)
+                follows[wide[own]] = np.where(keys[place] == history[own], numbers[place], 0)
+        return at, found, follows
+
 
 def _score_tokens(tokens: np.ndarray, model: NgramModel, arrays: _HashArrays) -> tuple[np.ndarray, np.ndarray]:
-    """Training count and log10 probability of every token after the one
+    """Training count and log10 probability of every token after the two
     before it."""
     distinct, place = np.unique(tokens, return_inverse=True)
     word = arrays.words(distinct)[place]
@@ -273,13 +371,19 @@ def _score_tokens(tokens: np.ndarray, model: NgramModel, arrays: _HashArrays) ->
     off = model.pair_discounts
     rest = off[1] * history["once"] + off[2] * history["twice"] + off[3] * history["more"]
     pair = (np.maximum(count - off[np.minimum(count, 3).astype(int)], 0) + rest * single) / np.maximum(history["tokens"], 1)
-    return word["tokens"], np.log10(np.where(history["tokens"] > 0, pair, single))
+    chance = np.where(history["tokens"] > 0, pair, single)
+    at, triple, follows = arrays.triples(tokens)
+    # Two words in the middle of a text are followed as often as they occur.
+    seen, off = count[at - 1], model.triple_discount
+    longer = (np.maximum(triple - off, 0) + off * follows * chance[at]) / np.maximum(seen, 1)
+    chance[at] = np.where((seen > 0) & (follows > 0), longer, chance[at])
+    return word["tokens"], np.log10(chance)
 
 
 def score_texts(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every row of `docs`: `doc_id`, `n_tokens`, `n_known` (tokens seen
     in training), `train_tokens`, `base_score` (log10 probability under
-    word counts alone, a half added to each), `score` (under the pair model)
+    word counts alone, a half added to each), `score` (under the trigram model)
     and `perplexity`.  A null text counts as empty, a lone end mark.  Null and
     repeated ids pass through; other columns are ignored.  Where nothing was
     learnt, scores are 0."""
