@@ -125,11 +125,16 @@ def repeat_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), id
                      text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
     """The mix as whole documents: each row of `docs` as many times as the mix
     takes its words.  Parts of a document are rounded up or down by a seeded
-    draw in proportion, so a source's words stay near its target.  Rows with a
-    null id cannot be named by the mix and are left out."""
+    draw in proportion, so a source's words stay near its target.  Rows are
+    told apart by id, text and source together, so null and repeated ids are
+    mixed like any other; rows that agree in all three share out what the mix
+    takes of them."""
+    keyed = docs.withColumn("_row", F.xxhash64(id_col, text_col, source_col))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(options.get("seed", 17) + 1)), F.lit(1 << 20)) / (1 << 20)
-    taken = (mix_sources(docs, weights, id_col, text_col, source_col, **options).where("taken > 0")
-             .groupBy("doc_id").agg(F.max(F.floor(F.col("taken") / F.col("size") + draw)).cast("int").alias("_times"))
-             .where("_times > 0").withColumnRenamed("doc_id", "_mixed"))
-    return (docs.join(taken, F.col(id_col) == F.col("_mixed"))
+    taken = (mix_sources(keyed, weights, "_row", text_col, source_col, **options).where("taken > 0")
+             .groupBy(F.col("doc_id").alias("_mixed"))
+             .agg(F.sort_array(F.collect_list(F.floor(F.col("taken") / F.col("size") + draw).cast("int")), asc=False).alias("_each")))
+    place = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    return (keyed.join(taken, F.col("_row") == F.col("_mixed"))
+            .withColumn("_times", F.get("_each", place - 1)).where("_times > 0")
             .withColumn("_copy", F.explode(F.expr("sequence(1, _times)"))).select(*docs.columns))
