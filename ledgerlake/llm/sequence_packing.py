@@ -114,8 +114,8 @@ def empty_bins(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> lis
     """Local search over underfull bins.  The emptiest bin gives length away:
     it moves a piece into another bin's gap, or swaps one or two of its pieces
     for a shorter one there.  Each step raises the sum of squared fills; bins
-    that run empty are dropped.  It stops at the fewest possible bins, or after
-    trying four times as many bins as could be saved."""
+    that run empty are dropped.  It stops at the fewest possible bins, or when
+    no bin has such a step left."""
     saved = len(bins) + -int(lengths.sum()) // capacity
     if saved <= 0:
         return bins
@@ -126,28 +126,45 @@ def empty_bins(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> lis
         where[b] = number
     where[items:] = np.arange(len(bins))
     fills = np.bincount(where[:items], lengths, len(bins)).astype(np.int64)
-    for giver in np.argsort(fills, kind="stable")[:4 * saved + 16].tolist():
-        while fills[giver]:
-            gaps = np.where((fills > 0) & (np.arange(len(bins)) != giver), capacity - fills, 0)[where]
-            best = (0, (), 0)
-            for gift in [*((x,) for x in bins[giver]), *combinations(bins[giver][:8], 2)]:
-                gain = int(lengths[list(gift)].sum()) - back
-                gain[gain > gaps] = 0
-                at = int(gain.argmax())
-                if gain[at] > best[0]:
-                    best = int(gain[at]), gift, at
-            gained, gift, at = best
-            if not gained:
+    moved = True
+    while moved and saved:
+        moved = False
+        for giver in np.argsort(fills, kind="stable").tolist():
+            # What a full bin gives cannot raise the sum.
+            if not 0 < fills[giver] < capacity:
+                continue
+            while fills[giver]:
+                others = (fills > 0) & (np.arange(len(bins)) != giver)
+                gaps, lead = np.where(others, capacity - fills, 0)[where], np.maximum(fills[giver] - fills, 0)[where]
+                places = np.flatnonzero(gaps > lead)
+                if not len(places):
+                    break
+                gaps, lead, returned = gaps[places], lead[places], back[places]
+                alike = {}
+                for x in bins[giver]:
+                    alike.setdefault(int(lengths[x]), []).append(x)
+                pool = [x for same in alike.values() for x in same[:2]]
+                gifts = {int(lengths[list(x)].sum()): x for x in [*combinations(pool, 2), *((x,) for x in pool)]}
+                best = (0, (), 0)
+                for length, gift in gifts.items():
+                    gain = length - returned
+                    gain[(gain > gaps) | (gain <= lead)] = 0
+                    at = int(gain.argmax())
+                    if gain[at] > best[0]:
+                        best = int(gain[at]), gift, int(places[at])
+                gained, gift, at = best
+                if not gained:
+                    break
+                moved = True
+                taker, taken = int(where[at]), [at] if at < items else []
+                bins[giver] = [x for x in bins[giver] if x not in gift] + taken
+                bins[taker] = [x for x in bins[taker] if x not in taken] + list(gift)
+                where[taken], where[list(gift)] = giver, taker
+                fills[giver] -= gained
+                fills[taker] += gained
+            saved -= fills[giver] == 0
+            if not saved:
                 break
-            taker, taken = int(where[at]), [at] if at < items else []
-            bins[giver] = [x for x in bins[giver] if x not in gift] + taken
-            bins[taker] = [x for x in bins[taker] if x not in taken] + list(gift)
-            where[taken], where[list(gift)] = giver, taker
-            fills[giver] -= gained
-            fills[taker] += gained
-        saved -= fills[giver] == 0
-        if not saved:
-            break
     return [b for b in bins if b]
 
 
