@@ -18,7 +18,10 @@ from ledgerlake.llm.secret_scan import labelled_tokens, scan_secrets, span_list,
 from ledgerlake.llm.sequence_packing import pack, tokenize
 from ledgerlake.llm.shingle_join import similar_documents
 from ledgerlake.llm.source_mixing import mix_sources
+from ledgerlake.llm.token_counts import count_tokens
 from ledgerlake.llm.top_k_search import scaled_components, top_k
+from ledgerlake.llm.whitening import fit_whitening, fixed_point, whiten
+from ledgerlake.session import run_folder
 from ledgerlake.sources.tables import read_table
 
 
@@ -90,3 +93,16 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     earlier in the corpus."""
     return remove_repeats(read_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, counted through a cache that starts empty."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return count_tokens(read_table(spark, folder, "documents"), file, run_folder(spark, "token_counts"), by_word=True)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 16 directions of greatest variance, each
+    scaled to unit variance."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", fixed_point(F.col("embedding")).alias("x"))
+    return whiten(vectors, fit_whitening(vectors))
