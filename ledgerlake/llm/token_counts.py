@@ -11,18 +11,17 @@ from __future__ import annotations
 import hashlib
 import importlib.metadata
 import os
-import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Runs of space, tab, line feed, vertical tab, form feed and carriage return.
 BLANKS = r"[\x20\x09-\x0D]+"
 
 #: Words whose counts a worker remembers, and characters of a text split at once.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 SLICE = 1 << 20
 
 _CACHE = "digest binary, n_tokens long, tokenizer string"
@@ -54,22 +53,22 @@ def _text_counter(file: str) -> Callable[[list[str]], list[int]]:
 
 
 def _slices(text: str) -> Iterator[str]:
-    """Consecutive parts of a text, cut at blanks."""
+    """Consecutive parts of a text, cut at spaces."""
     start = 0
     while start < len(text):
-        gap = re.compile(BLANKS).search(text, start + SLICE)
-        end = gap.start() if gap else len(text)
+        end = text.find(" ", start + SLICE)
+        end = len(text) if end < 0 else end
         yield text[start:end]
-        start = end
+        start = end + 1
 
 
 def _word_counter(count: Callable[[list[str]], list[int]]) -> Callable[[list[str]], list[int]]:
-    """Counts tokens word by word, encoding a word only when it is new."""
+    """Counts tokens word by word, encoding a word only when it is new.  Words
+    have one space between them."""
     known: dict[str, int] = {}
-    find = re.compile(BLANKS.replace("[", "[^", 1)).findall
 
     def of_slice(text: str) -> int:
-        words = find(text)
+        words = text.split(" ")
         new = list(set(words).difference(known))
         if len(known) + len(new) > KNOWN_WORDS:
             known.clear()
@@ -94,10 +93,6 @@ def _encode(file: str, version: str, by_word: bool):
     return encode
 
 
-def _content_digest(text: Column, by_word: bool) -> Column:
-    return F.unhex(F.sha2(F.trim(F.regexp_replace(text, BLANKS, " ")) if by_word else text, 256))
-
-
 def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, by_word: bool = False, limit: int = 2048,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`doc_id`, `n_bytes`, `n_tokens` and `over_limit` (more tokens than
@@ -118,8 +113,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, by_word: bool
     """
     spark, version = docs.sparkSession, tokenizer_version(tokenizer_file)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text")).withColumn(
-        "digest", _content_digest(F.col("text"), by_word))
+    content = F.trim(F.regexp_replace(text, BLANKS, " ")) if by_word else text
+    rows = (docs.select(F.col(id_col).alias("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"), content.alias("content"))
+            .withColumn("digest", F.unhex(F.sha2("content", 256))))
 
     spark.createDataFrame([], _CACHE).write.mode("ignore").partitionBy("tokenizer").parquet(cache)
 
@@ -128,10 +124,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, by_word: bool
         return known.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
 
     # Copies go before the shuffle, so a text with very many of them reaches no task whole.
-    new = rows.select("digest", "text").dropDuplicates(["digest"]).join(stored(), "digest", "left_anti")
+    new = rows.select("digest", "content").dropDuplicates(["digest"]).join(stored(), "digest", "left_anti")
     counted = new.mapInArrow(_encode(tokenizer_file, version, by_word), _CACHE)
     counted.write.mode("append").partitionBy("tokenizer").parquet(cache)
 
-    sizes = rows.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest")
-    return sizes.join(stored(), "digest").select(
+    return rows.drop("content").join(stored(), "digest").select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
