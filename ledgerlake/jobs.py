@@ -24,6 +24,7 @@ from ledgerlake.schemas import (
     MART_COLUMNS,
     MART_SCHEMA,
     MERCHANT_STATE_COLUMNS,
+    STORED_MERCHANT_COLUMNS,
     TXN_STATE_COLUMNS,
 )
 from ledgerlake.session import run_folder, run_time, use_utc, utc
@@ -300,7 +301,7 @@ def ingest_late_lines(spark: SparkSession, folder: str) -> DataFrame:
     good, bad = jsonl.parse_late_lines(lines)
     wh.save(bad, "late_line_rejects")
     valid = ingest.with_late_lines(validate.valid_transaction_changes(c, once=False), good)
-    ingest.apply_transaction_rows(wh, valid, run_ts, order=ingest.LATE_ORDER)
+    ingest.apply_transaction_rows(wh, valid, run_ts)
     return wh.table("transactions").select(*TXN_STATE_COLUMNS)
 
 
@@ -350,10 +351,10 @@ def merge_merchants(spark: SparkSession, folder: str) -> DataFrame:
     wh = _loaded(spark, folder, "merge_merchants", transactions=False, mart=False)
     latest = ch.latest_changes(validate.valid_merchant_changes(c, once=False), "merchant_id")
     src = latest.withColumn("ingest_ts", F.lit(run_ts).cast("timestamp"))
-    merged = ch.merge_rows(wh.table("merchants"), src, ["merchant_id"], MERCHANT_STATE_COLUMNS,
+    merged = ch.merge_rows(wh.table("merchants"), src, ["merchant_id"], STORED_MERCHANT_COLUMNS,
                            op_col="op")
     wh.replace_table("merchants", merged)
-    return wh.table("merchants")
+    return wh.table("merchants").select(*MERCHANT_STATE_COLUMNS)
 
 
 def merge_mart(spark: SparkSession, folder: str) -> DataFrame:

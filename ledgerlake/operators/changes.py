@@ -4,8 +4,9 @@ Three ways of applying changes are offered, one per mode of the payments job:
 
 * newest-wins (`apply_newest`): the newest version of a key wins across
   deliveries, ordered by event time, then change kind (insert < update <
-  delete), then delivery position; a stored row wins an exact tie, so a
-  replayed delivery changes nothing.  Deletes stay as tombstones.
+  delete), then delivery position, which is stored with the row; so however a
+  feed is split, ordered or replayed, the state is the same.  Deletes stay as
+  tombstones.
 * three-clause merge (`merge_rows`): delete, replace the whole row, or
   insert, matched against the target as it was before the statement.
 * keyed upsert (`upsert_latest`): one row per key, later deliveries winning,
@@ -24,11 +25,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.parsing import op_rank, soft_op_rank
+from ledgerlake.schemas import DELIVERY_FIELDS
 from ledgerlake.session import instant
 
-# Newest-version order of a change, most significant first.  `_stored` puts a
-# stored row after a change that equals it in time and kind.
-NEWEST_ORDER = ["event_time", "_op_rank", "_stored", "batch_no", "line_no", "src_file"]
+# Newest-version order of a change, most significant first.  Stored rows keep the
+# delivery position of the line they came from, so it doesn't matter which of two
+# versions was applied first.  Rows that came from no delivery win ties of time
+# and kind; lines outside any batch (late ones) follow those of all batches.
+NEWEST_ORDER = ["event_time", "_op_rank", "src_file IS NULL", "batch_no IS NULL", "batch_no",
+                "IF(batch_no IS NULL, src_file, NULL)", "line_no", "src_file", "_stored"]
 
 
 class MergeCardinalityError(RuntimeError):
@@ -36,10 +41,10 @@ class MergeCardinalityError(RuntimeError):
 
 
 def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """Keep the row that is last by `order` (all ascending, nulls first) for
-    each key.  Null keys form a group of their own; filter them first when
+    """Keep the row that is last by `order` (columns or SQL expressions, all
+    ascending, nulls first) for each key.  Null keys form a group of their own; filter them first when
     they must not."""
-    cols = [(F.col(c) if isinstance(c, str) else c).desc_nulls_last() for c in order]
+    cols = [(F.expr(c) if isinstance(c, str) else c).desc_nulls_last() for c in order]
     w = Window.partitionBy(*keys).orderBy(*cols)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
@@ -49,10 +54,10 @@ def _as_change(changes: DataFrame) -> DataFrame:
 
 
 def _as_stored(state: DataFrame) -> DataFrame:
-    return state.withColumns({
-        "_op_rank": op_rank("op"), "_stored": F.lit(1),
-        "src_file": F.lit(None).cast("string"), "batch_no": F.lit(None).cast("int"),
-        "line_no": F.lit(None).cast("int")})
+    """Stored rows as versions; without columns for it, none has a delivery."""
+    unknown = {f: F.lit(None).cast("string" if f == "src_file" else "int")
+               for f in DELIVERY_FIELDS if f not in state.columns}
+    return state.withColumns({"_op_rank": op_rank("op"), "_stored": F.lit(1), **unknown})
 
 
 def latest_changes(valid_changes: DataFrame, key: str,
@@ -63,9 +68,11 @@ def latest_changes(valid_changes: DataFrame, key: str,
 
 
 def resolve_versions(state: DataFrame, valid_changes: DataFrame, key: str,
-                     order: Sequence[str] = NEWEST_ORDER, reduced: bool = False) -> DataFrame:
+                     order: Sequence[str] = NEWEST_ORDER, reduced: bool = False,
+                     former: str | None = None) -> DataFrame:
     """For every key touched by a change: its kept version among the stored
-    row(s) and all changes, with `_stored` telling which won.
+    row(s) and all changes, with `_stored` telling which won.  `former` names a
+    column whose stored value comes along as `_former`, whichever won.
 
     The changes are reduced per key before they meet the state, and only the
     stored rows of touched keys take part (a semi-join), so untouched state is
@@ -75,6 +82,9 @@ def resolve_versions(state: DataFrame, valid_changes: DataFrame, key: str,
     latest = valid_changes if reduced else latest_changes(valid_changes, key, order)
     touched = state.join(latest.select(key), key, "left_semi")
     cands = _as_stored(touched).unionByName(_as_change(latest), allowMissingColumns=True)
+    if former:
+        stored = F.when(F.col("_stored") == 1, F.col(former))
+        cands = cands.withColumn("_former", F.max(stored).over(Window.partitionBy(key)))
     return newest_per_key(cands, [key], order).drop("_op_rank")
 
 

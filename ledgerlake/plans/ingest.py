@@ -25,7 +25,12 @@ from ledgerlake.operators.validate import (
     valid_transaction_changes,
 )
 from ledgerlake.plans.warehouse import Warehouse, days_of
-from ledgerlake.schemas import MERCHANT_STATE_COLUMNS, TXN_STATE_COLUMNS
+from ledgerlake.schemas import (
+    MERCHANT_STATE_COLUMNS,
+    STORED_MERCHANT_COLUMNS,
+    STORED_TXN_COLUMNS,
+    TXN_STATE_COLUMNS,
+)
 from ledgerlake.session import instant
 
 DAY = "event_date"
@@ -33,24 +38,28 @@ DAY = "event_date"
 # What names a delivered line.
 POSITION = ["batch_no", "src_file", "line_no"]
 
-# Newest-version order when late lines join the regular feed: late lines come
-# after every regular line in delivery order, among themselves by file, then line.
-LATE_ORDER = ["event_time", "_op_rank", "_stored", "_late", "batch_no", "_late_file",
-              "line_no", "src_file"]
+# How a file name tells the order of deliveries that come as folders of files.
+FILE_ORDER = ["event_time", "_op_rank", "src_file IS NULL", "batch_no", "src_file", "line_no", "_stored"]
 
 
 def with_event_day(df: DataFrame) -> DataFrame:
     return df.withColumn(DAY, F.to_date("event_time"))
 
 
+def _with_delivery(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Stored rows with their delivery position; nulls where they carry none."""
+    return rows.select(*[c if c in rows.columns else F.lit(None).cast("string" if c == "src_file" else "int").alias(c)
+                         for c in columns])
+
+
 def create_transactions(wh: Warehouse, rows: DataFrame, table: str = "transactions") -> DataFrame:
     """Create the transaction state table, partitioned by UTC event day."""
-    return wh.save(with_event_day(rows.select(*TXN_STATE_COLUMNS)), table, partition_by=[DAY])
+    return wh.save(with_event_day(_with_delivery(rows, STORED_TXN_COLUMNS)), table, partition_by=[DAY])
 
 
 def create_merchants(wh: Warehouse, rows: DataFrame, table: str = "merchants") -> DataFrame:
     """Create the merchant dimension table (small, unpartitioned)."""
-    return wh.save(rows.select(*MERCHANT_STATE_COLUMNS), table)
+    return wh.save(_with_delivery(rows, STORED_MERCHANT_COLUMNS), table)
 
 
 def set_aside(wh: Warehouse, rejected: DataFrame, table: str) -> None:
@@ -74,25 +83,20 @@ def set_aside(wh: Warehouse, rejected: DataFrame, table: str) -> None:
 def apply_transaction_rows(wh: Warehouse, valid: DataFrame, run_ts,
                            table: str = "transactions", order=NEWEST_ORDER) -> list:
     """Apply valid typed transaction changes to the stored state; returns
-    the rewritten days."""
+    the rewritten days: those where a changed row lay or lies now."""
     wh.recover(table)
     state = wh.table(table)
     # The reduced feed is stored once: it feeds both the key set that picks
     # the touched stored rows and the candidates themselves.
     latest = wh.save(latest_changes(valid, "tx_id", order), f"{table}__latest")
-    winners = resolve_versions(state, latest, "tx_id", order, reduced=True).withColumn(
-        "ingest_ts",
-        F.when(F.col("_stored") == 1, F.col("ingest_ts")).otherwise(instant(run_ts)))
+    won = resolve_versions(state, latest, "tx_id", order, reduced=True, former=DAY).where("_stored = 0")
+    won = won.withColumn("ingest_ts", instant(run_ts)).select(*STORED_TXN_COLUMNS, F.col("_former").alias("_old_day"))
     # Cut the lineage: the winners feed both the day list and the rewrite.
-    winners = wh.save(with_event_day(winners.select(*TXN_STATE_COLUMNS)), f"{table}__winners")
-    old_days = state.join(winners.select("tx_id"), "tx_id", "left_semi").select(DAY)
-    days = days_of(old_days.union(winners.select(DAY)), DAY)
-    if not days:
-        return []
-    kept = (state.where(F.col(DAY).isin(days))
-            .join(winners.select("tx_id"), "tx_id", "left_anti"))
-    new_rows = kept.unionByName(winners.where(F.col(DAY).isin(days)))
-    wh.replace_partitions(table, new_rows, DAY, days)
+    won = wh.save(with_event_day(won), f"{table}__winners")
+    days = days_of(won.select(DAY).union(won.select("_old_day")), DAY)
+    if days:
+        kept = state.where(F.col(DAY).isin(days)).join(won.select("tx_id"), "tx_id", "left_anti")
+        wh.replace_partitions(table, kept.unionByName(won.drop("_old_day")), DAY, days)
     return days
 
 
@@ -113,17 +117,14 @@ def ingest_merchants(wh: Warehouse, changes: DataFrame, run_ts,
     wh.recover(table)
     valid = valid_merchant_changes(changes, once=False)
     state = wh.table(table)
-    new_state = apply_newest(state, valid, "merchant_id", run_ts, MERCHANT_STATE_COLUMNS)
+    new_state = apply_newest(state, valid, "merchant_id", run_ts, STORED_MERCHANT_COLUMNS)
     wh.replace_table(table, new_state)
-    return wh.table(table)
+    return wh.table(table).select(*MERCHANT_STATE_COLUMNS)
 
 
 def with_late_lines(valid: DataFrame, late: DataFrame) -> DataFrame:
-    """Regular valid changes plus valid late lines, tagged for LATE_ORDER."""
-    regular = valid.withColumns({"_late": F.lit(0), "_late_file": F.lit(None).cast("string")})
-    extra = late.withColumns({"_late": F.lit(1), "_late_file": F.col("src_file"),
-                              "batch_no": F.lit(None).cast("int")})
-    return regular.unionByName(extra.select(*regular.columns))
+    """Regular valid changes plus valid late lines, which belong to no batch."""
+    return valid.unionByName(late.withColumn("batch_no", F.lit(None).cast("int")))
 
 
 def merge_into_days(wh: Warehouse, source: DataFrame, table: str = "transactions") -> list:
@@ -133,13 +134,13 @@ def merge_into_days(wh: Warehouse, source: DataFrame, table: str = "transactions
     merging just their rows is exact."""
     wh.recover(table)
     state = wh.table(table)
-    src = wh.save(with_event_day(source.select(*TXN_STATE_COLUMNS)), f"{table}__source")
+    src = wh.save(with_event_day(_with_delivery(source, STORED_TXN_COLUMNS)), f"{table}__source")
     old_days = state.join(src.select("tx_id"), "tx_id", "left_semi").select(DAY)
     new_days = src.where(F.col("op").isin("I", "U")).select(DAY)
     days = days_of(old_days.union(new_days), DAY)
     if not days:
         return []
     target = state.where(F.col(DAY).isin(days))
-    merged = merge_rows(target, src.drop(DAY), ["tx_id"], TXN_STATE_COLUMNS, op_col="op")
+    merged = merge_rows(target, src.drop(DAY), ["tx_id"], STORED_TXN_COLUMNS, op_col="op")
     wh.replace_partitions(table, with_event_day(merged), DAY, days)
     return days

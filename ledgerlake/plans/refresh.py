@@ -82,6 +82,7 @@ def merge_rows_into_days(wh: Warehouse, rows: DataFrame, mart: str = "revenue_ma
     """Three-clause merge (replace matches, insert the rest) of revenue rows
     into the mart by (dt, merchant_id), rewriting only the days of the rows."""
     from ledgerlake.operators.changes import merge_rows
+    wh.recover(mart)
     rows = wh.save(rows.select(*MART_COLUMNS), f"{mart}__source")
     day_list = days_of(rows, "dt")
     if not day_list:

@@ -2,14 +2,14 @@
 
 State is stored as Parquet catalog tables.  The transaction state is
 partitioned by its UTC event day, so a delivery rewrites only the days it
-touches (dynamic partition overwrite) and days left empty are dropped with
-ALTER TABLE ... DROP PARTITION.  Keyed tables of the upsert track are
+touches and days left empty are dropped.  Keyed tables of the upsert track are
 hash-bucketed by key, so grouping or joining on the key needs no shuffle.
 
-A rewrite is staged first: the new contents of the touched partitions are
-written to a staging table, then copied over.  Reading and overwriting the
-same table in one query is therefore never needed, and a run interrupted
-during the copy is finished by the next run (see `Warehouse.replace_partitions`).
+A rewrite puts the new contents of the touched partitions beside the old files
+and then points the catalog at them.  Reading and overwriting the same files in
+one query is therefore never needed, each partition changes at once, and a run
+interrupted in between is finished by the next one (see
+`Warehouse.replace_partitions`).  Replaced files stay until they are cleaned up.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,75 +88,55 @@ class Warehouse:
                     out.append(v)
         return out
 
-    def _set_pending(self, staging: str, days: Iterable, column: str) -> None:
-        days_text = ",".join(str(d) for d in sorted(set(days), key=str))
-        self.spark.sql(
-            f"ALTER TABLE {self.name(staging)} SET TBLPROPERTIES "
-            f"('pending_target_column'='{column}', 'pending_days'='{days_text}')")
-
-    def _pending(self, staging: str) -> tuple[str, list[str]] | None:
-        if not self.exists(staging):
-            return None
-        props = {r[0]: r[1] for r in self.spark.sql(
-            f"SHOW TBLPROPERTIES {self.name(staging)}").collect()}
-        days = props.get("pending_days")
-        if days is None:
-            return None
-        return props["pending_target_column"], [d for d in days.split(",") if d]
-
-    def _clear_pending(self, staging: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name(staging)} UNSET TBLPROPERTIES IF EXISTS "
-                       f"('pending_target_column', 'pending_days')")
-
-    def _copy_over(self, table: str, staging: str, column: str, days: list[str]) -> None:
-        """Overwrite the partitions of `table` that the staging table holds and
-        drop the listed days that it does not hold."""
-        prev = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            cols = self.table(table).columns
-            (self.table(staging).select(*cols).hint("rebalance", column)
-             .write.mode("overwrite").insertInto(self.name(table)))
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-        kept = set(self.partition_values(staging, column))
-        for d in days:
-            if d not in kept:
-                self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS "
-                               f"PARTITION ({column} = '{d}')")
-        self.spark.catalog.refreshTable(self.name(table))
+    def _properties(self, table: str) -> dict[str, str]:
+        return {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()}
 
     def recover(self, table: str) -> bool:
         """Finish a rewrite that an earlier run left half done.  Returns True
         when there was one."""
         if self._finish_table(table):
             return True
-        staging = f"{table}__staged"
-        pending = self._pending(staging)
+        pending = self._properties(table).get("pending_parts") if self.exists(table) else None
         if pending is None:
             return False
-        column, days = pending
-        self._copy_over(table, staging, column, days)
-        self._clear_pending(staging)
+        self._publish(table, **json.loads(pending))
         return True
 
+    def _publish(self, table: str, folder: str, column: str, written: list[str], emptied: list[str]) -> None:
+        """Point the written partitions at their new files and drop the emptied
+        ones.  Doing so twice changes nothing."""
+        name, stored = self.name(table), set(self.partition_values(table, column))
+        for value in written:
+            part, place = f"PARTITION ({column} = '{value}')", f"'{folder}/{column}={value}'"
+            self.spark.sql(f"ALTER TABLE {name} {part} SET LOCATION {place}" if value in stored
+                           else f"ALTER TABLE {name} ADD {part} LOCATION {place}")
+        for value in stored.intersection(emptied):
+            self.spark.sql(f"ALTER TABLE {name} DROP PARTITION ({column} = '{value}')")
+        self.spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ('pending_parts')")
+        self.spark.catalog.refreshTable(name)
+
     def replace_partitions(self, table: str, new_rows: DataFrame, column: str,
                            days: Iterable) -> list[str]:
         """Make the listed partitions of `table` hold exactly `new_rows`.
 
-        Partitions with rows in new_rows are overwritten (whether listed or
-        not); listed partitions without rows are dropped; all other partitions
-        keep their files.  The rows are staged in `<table>__staged` first and
-        marked pending until the copy ends, so `recover` can finish an
-        interrupted copy.  Returns the partitions replaced or dropped."""
-        staging = f"{table}__staged"
+        Partitions with rows in new_rows are replaced (whether listed or not);
+        listed partitions without rows are dropped; all other partitions keep
+        their files.  The rows are written once, into a folder of their own
+        beside the table; then the catalog is told where each partition lies
+        now.  That step is noted on the table first, so `recover` can finish it.
+        Returns the partitions replaced or dropped."""
         self.recover(table)
-        self.save(new_rows, staging, partition_by=[column])
-        days = sorted({str(d) for d in days} | set(self.partition_values(staging, column)))
-        self._set_pending(staging, days, column)
-        self._copy_over(table, staging, column, days)
-        self._clear_pending(staging)
-        return days
+        folder = f"{self.location}/{table}__parts/{uuid.uuid4().hex[:12]}"
+        columns = self.table(table).schema
+        (new_rows.select(*columns.names).hint("rebalance", column)
+         .write.partitionBy(column).parquet(folder))
+        files = self.spark.read.schema(columns).parquet(folder).inputFiles()
+        written = sorted({found[1] for f in files if (found := re.search(rf"/{column}=([^/]+)/", f))})
+        emptied = sorted({str(d) for d in days}.difference(written))
+        pending = {"folder": folder, "column": column, "written": written, "emptied": emptied}
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ('pending_parts'='{json.dumps(pending)}')")
+        self._publish(table, **pending)
+        return sorted([*written, *emptied])
 
     def replace_table(self, table: str, new_rows: DataFrame, **layout) -> None:
         """Replace a whole (small, unpartitioned or bucketed) table through a
@@ -172,7 +153,7 @@ class Warehouse:
         staging = f"{table}__staged"
         if not self.exists(staging):
             return False
-        layout = {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name(staging)}").collect()}.get("pending_table")
+        layout = self._properties(staging).get("pending_table")
         if layout is None:
             return False
         self.save(self.table(staging), table, **json.loads(layout))

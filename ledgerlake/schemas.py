@@ -32,6 +32,10 @@ TXN_STATE_COLUMNS = ["tx_id", "event_time", "merchant_id", "user_id", "amount",
 MERCHANT_STATE_COLUMNS = ["merchant_id", "event_time", "mcc", "country",
                           "is_active", "op", "ingest_ts"]
 
+# Columns of the stored tables: rows that came from a delivery keep its position.
+STORED_TXN_COLUMNS = TXN_STATE_COLUMNS + DELIVERY_FIELDS
+STORED_MERCHANT_COLUMNS = MERCHANT_STATE_COLUMNS + DELIVERY_FIELDS
+
 MART_COLUMNS = ["dt", "merchant_id", "country", "mcc", "gross_amount", "tx_cnt",
                 "last_update_ts"]
 

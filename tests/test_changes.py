@@ -9,7 +9,7 @@ import pytest
 
 from ledgerlake.operators import changes as ch
 from ledgerlake.operators.validate import valid_transaction_changes
-from ledgerlake.schemas import TXN_CHANGES_SCHEMA, TXN_STATE_COLUMNS, TXN_STATE_SCHEMA
+from ledgerlake.schemas import STORED_TXN_COLUMNS, TXN_CHANGES_SCHEMA, TXN_STATE_COLUMNS, TXN_STATE_SCHEMA
 
 T0 = dt.datetime(2025, 3, 1, 10, 0, 0)
 RUN = dt.datetime(2030, 1, 1)
@@ -58,28 +58,27 @@ def test_delete_is_not_final(spark):
 
 
 def test_newest_wins_ignores_order_splits_and_replays(spark):
-    rng = random.Random(7)
-    rows = []
-    for i in range(60):
-        k = f"k{rng.randrange(12)}"
-        t = f"2025-03-0{rng.randrange(1, 4)}T1{rng.randrange(3)}:00:00Z"
-        rows.append((k, t, f"{rng.randrange(1, 99)}.50", rng.choice("IUD"), rng.randrange(1, 4), i, "f"))
-    st = state(spark, [(f"k{i}", T0, "1.00", "I") for i in range(0, 12, 2)])
-    cols = [c for c in TXN_STATE_COLUMNS if c != "ingest_ts"]
-    whole = sorted(ch.apply_newest(st, valid_transaction_changes(feed(spark, rows)), "tx_id", RUN,
-                                   TXN_STATE_COLUMNS).select(*cols).collect())
-    # applied in two deliveries, the second replayed, in shuffled order
+    """Few keys, times and kinds make many ties; every seed is one set of keys."""
+    rows, rng = [], random.Random(7)
+    for seed in range(150):
+        for i in range(12):
+            t = f"2025-03-01T1{rng.randrange(2)}:00:00Z"
+            rows.append((f"s{seed}k{rng.randrange(3)}", t, f"{rng.randrange(1, 99)}.50", rng.choice("IUD"),
+                         rng.randrange(1, 4), i, f"f{rng.randrange(2)}"))
+    given = state(spark, [(f"s{i}k0", T0, "1.00", "I") for i in range(150)])
+    kept = [c for c in STORED_TXN_COLUMNS if c != "ingest_ts"]
+
+    def after(stored, lines):
+        new = ch.apply_newest(stored, valid_transaction_changes(feed(spark, lines)), "tx_id", RUN, STORED_TXN_COLUMNS)
+        return spark.createDataFrame(new.collect(), new.schema)
+
+    given = given.selectExpr("*", "CAST(NULL AS STRING) AS src_file", "CAST(NULL AS INT) AS batch_no", "CAST(NULL AS INT) AS line_no")
+    whole = set(after(given, rows).select(*kept).collect())
     rng.shuffle(rows)
-    first, second = rows[:25], rows[25:]
-    s1 = ch.apply_newest(st, valid_transaction_changes(feed(spark, first)), "tx_id", RUN,
-                         TXN_STATE_COLUMNS)
-    s1 = spark.createDataFrame(s1.collect(), TXN_STATE_SCHEMA)
-    s2 = ch.apply_newest(s1, valid_transaction_changes(feed(spark, second)), "tx_id", RUN,
-                         TXN_STATE_COLUMNS)
-    s2 = spark.createDataFrame(s2.collect(), TXN_STATE_SCHEMA)
-    s3 = ch.apply_newest(s2, valid_transaction_changes(feed(spark, second)), "tx_id", RUN,
-                         TXN_STATE_COLUMNS)
-    assert sorted(s3.select(*cols).collect()) == whole
+    parts = given
+    for lines in (rows[:700], rows[700:], rows[:900]):
+        parts = after(parts, lines)
+    assert set(parts.select(*kept).collect()) == whole
 
 
 def test_three_clause_merge_outcomes(spark):

@@ -3,10 +3,13 @@ their old day, emptied days are dropped, and an interrupted copy is finished
 by the next run.  Rows are made up for the tests."""
 
 import datetime as dt
+import json
 import os
 from collections import Counter
 from decimal import Decimal
 
+import pytest
+
 from ledgerlake.plans import ingest
 from ledgerlake.plans.warehouse import Warehouse
 from ledgerlake.schemas import TXN_CHANGES_SCHEMA, TXN_STATE_SCHEMA
@@ -57,20 +60,28 @@ def test_invalid_rows_are_set_aside(spark):
     assert {r["tx_id"]: r["amount"] for r in wh.table("transactions").collect()}["a"] == Decimal("1.00")
 
 
-def test_interrupted_copy_is_finished_by_the_next_run(spark):
+def test_interrupted_rewrite_is_finished_by_the_next_run(spark, monkeypatch):
     wh = Warehouse(spark, run_folder(spark, "storage_test"))
     ingest.create_transactions(wh, _state(spark))
-    # stage new contents for day 2025-03-01 and mark them pending, as a run
-    # that stopped before copying would leave them
-    new_rows = ingest.with_event_day(
-        _state(spark).where("tx_id = 'a'").selectExpr(
-            "tx_id", "event_time", "merchant_id", "user_id", "CAST(9 AS DECIMAL(18,2)) AS amount",
-            "currency", "status", "op", "ingest_ts"))
-    wh.save(new_rows, "transactions__staged", partition_by=["event_date"])
-    wh._set_pending("transactions__staged", ["2025-03-01"], "event_date")
+    feed = _feed(spark, [("a", "2025-03-04T09:00:00Z", "9.00", "U"), ("b", "2025-03-03T09:00:00Z", "9.00", "U")])
+    publish = Warehouse._publish
+
+    def stop(self, table, folder, column, written, emptied):
+        publish(self, table, folder, column, written[:1], [])
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ('pending_parts'='{pending(folder, column, written, emptied)}')")
+        raise OSError("stopped")
+
+    def pending(folder, column, written, emptied):
+        return json.dumps({"folder": folder, "column": column, "written": written, "emptied": emptied})
+
+    with monkeypatch.context() as m:
+        m.setattr(Warehouse, "_publish", stop)
+        with pytest.raises(OSError):
+            ingest.ingest_transactions(wh, feed, RUN)
     assert wh.recover("transactions") is True
-    amounts = {r["tx_id"]: r["amount"] for r in wh.table("transactions").collect()}
-    assert amounts["a"] == Decimal("9.00") and len(amounts) == 3
+    found = {r["tx_id"]: (str(r["event_date"]), r["amount"]) for r in wh.table("transactions").collect()}
+    assert found == {"a": ("2025-03-04", 9), "b": ("2025-03-03", 9), "c": ("2025-03-03", 3)}
+    assert wh.partition_values("transactions", "event_date") == ["2025-03-03", "2025-03-04"]
     assert wh.recover("transactions") is False
 
 
