@@ -83,3 +83,8 @@ def soft_op_rank(c: str | Column) -> Column:
             .when(c == "U", F.lit(1))
             .when(c == "D", F.lit(2))
             .otherwise(F.lit(3)))
+
+
+def true_or_false(col: str) -> Column:
+    """Boolean from the words true and false in any case; null otherwise."""
+    return F.when(F.lower(col) == "true", True).when(F.lower(col) == "false", False)

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import changes as ch
-from ledgerlake.operators import checks, feeds, reports, revenue, validate
+from ledgerlake.operators import checks, feeds, history, reports, revenue, validate
 from ledgerlake.plans import ingest, refresh, tracks
 from ledgerlake.plans.replay import replay_batches as _replay
 from ledgerlake.plans.warehouse import Warehouse
+from ledgerlake.plans.withdraw import withdraw_batch as _withdraw
 from ledgerlake.schemas import (
     MART_COLUMNS,
     MART_SCHEMA,
@@ -522,6 +523,62 @@ def soft_upsert_run(spark: SparkSession, folder: str, as_of: _dt.datetime = RUN_
     return tracks.run_soft(wh, tx, m, mart, c, mc, as_of, run_ts, buckets=bucket_count(tx, c))
 
 
+def compare_tracks(spark: SparkSession, folder: str, as_of: _dt.datetime = RUN_AS_OF) -> DataFrame:
+    """Both original runs over empty tables, beside the correct figures."""
+    run_ts = _start(spark)
+    c, mc = _tables(spark, folder, "txn_changes", "merchant_changes")
+    return tracks.compare_tracks(_warehouse(spark, "merge_track"), _warehouse(spark, "upsert_track"), c, mc, as_of,
+                                 run_ts, bucket_count(c))
+
+
+def withdraw_batch(spark: SparkSession, folder: str, batch_no: int | None = None) -> DataFrame:
+    """Apply both feeds, then take back a transaction batch, the last one by
+    default, and correct the mart."""
+    run_ts = _start(spark)
+    c, mc = _tables(spark, folder, "txn_changes", "merchant_changes")
+    if batch_no is None:
+        batch_no = c.agg(F.max("batch_no")).first()[0] or 0
+    wh = _loaded(spark, folder, "withdraw_batch")
+    ingest.ingest_transactions(wh, c, run_ts, keep_replaced=True)
+    ingest.ingest_merchants(wh, mc, run_ts)
+    return _withdraw(wh, batch_no, run_ts)
+
+
+# ------------------------------------------------------------ history
+
+
+def _newest_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    m, c = _tables(spark, folder, "merchant_state", "merchant_changes")
+    return ch.newest_rows(m, validate.valid_merchant_changes(c, once=False), "merchant_id")
+
+
+def merchant_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every merchant's attributes as dated periods."""
+    _start(spark)
+    m, c = _tables(spark, folder, "merchant_state", "merchant_changes")
+    return history.merchant_history(m, validate.valid_merchant_changes(c, once=False))
+
+
+def segment_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue by country and merchant category, as they were when each
+    payment happened."""
+    _start(spark)
+    tx, c = _tables(spark, folder, "txn_state", "txn_changes")
+    now = ch.newest_rows(tx, validate.valid_transaction_changes(c, once=False), "tx_id")
+    return history.segment_revenue(revenue.live(now), merchant_history(spark, folder))
+
+
+def merchant_sync_feed(spark: SparkSession, folder: str, copy: DataFrame | None = None) -> DataFrame:
+    """Write the change records that bring a copy of the merchants (by default
+    the stored ones) up to date with the feed, as JSON Lines."""
+    _start(spark)
+    copy = read_table(spark, folder, "merchant_state") if copy is None else copy
+    wh = _warehouse(spark, "merchant_sync")
+    records = wh.save(feeds.merchant_sync(_newest_merchants(spark, folder), copy), "records")
+    jsonl.write_jsonl(records, f"{wh.location}/merchant_changes_jsonl", partition_by=())
+    return records
+
+
 # ------------------------------------------------------------ reports
 
 

@@ -60,39 +60,55 @@ def _as_stored(state: DataFrame) -> DataFrame:
     return state.withColumns({"_op_rank": op_rank("op"), "_stored": F.lit(1), **unknown})
 
 
-def latest_changes(valid_changes: DataFrame, key: str,
-                   order: Sequence[str] = NEWEST_ORDER) -> DataFrame:
-    """The newest valid change per key (one row per key), with its delivery
-    position.  Input must hold only valid, typed changes."""
-    return newest_per_key(_as_change(valid_changes), [key], order).drop("_op_rank", "_stored")
+def latest_changes(valid_changes: DataFrame, key: str, order: Sequence[str] = NEWEST_ORDER,
+                   within: Sequence[str] = ()) -> DataFrame:
+    """The newest valid change per key (and per value of `within`), with its
+    delivery position.  Input must hold only valid, typed changes."""
+    return newest_per_key(_as_change(valid_changes), [key, *within], order).drop("_op_rank", "_stored")
 
 
-def resolve_versions(state: DataFrame, valid_changes: DataFrame, key: str,
-                     order: Sequence[str] = NEWEST_ORDER, reduced: bool = False,
-                     former: str | None = None) -> DataFrame:
-    """For every key touched by a change: its kept version among the stored
-    row(s) and all changes, with `_stored` telling which won.  `former` names a
-    column whose stored value comes along as `_former`, whichever won.
-
-    The changes are reduced per key before they meet the state, and only the
-    stored rows of touched keys take part (a semi-join), so untouched state is
-    never shuffled with the changes.  Pass reduced=True when the changes
-    already hold one row per key (e.g. a stored result of latest_changes), so
-    the reduction is not planned twice."""
-    latest = valid_changes if reduced else latest_changes(valid_changes, key, order)
-    touched = state.join(latest.select(key), key, "left_semi")
-    cands = _as_stored(touched).unionByName(_as_change(latest), allowMissingColumns=True)
+def merge_versions(state: DataFrame, valid_changes: DataFrame) -> DataFrame:
+    """Stored rows and changes side by side, as NEWEST_ORDER compares them."""
+    return _as_stored(state).unionByName(_as_change(valid_changes), allowMissingColumns=True)
+
+
+def newest_rows(state: DataFrame, valid_changes: DataFrame, key: str) -> DataFrame:
+    """The state after applying changes newest-wins, for readers that need all
+    of it anyway: everything is shuffled once, nothing is stored."""
+    return newest_per_key(merge_versions(state, valid_changes), [key], NEWEST_ORDER)
+
+
+def rank_versions(state: DataFrame, latest: DataFrame, key: str, order: Sequence[str] = NEWEST_ORDER,
+                  former: str | None = None) -> DataFrame:
+    """Versions of every key in `latest` (changes, few for each key): these and
+    the stored rows, with `_place` 1 for the one that is kept and `_stored`
+    telling stored rows.  `former` names a column whose stored value comes along
+    as `_former` in every version.
+
+    Only the stored rows of touched keys take part (a semi-join), so untouched
+    state is never shuffled with the changes."""
+    versions = merge_versions(state.join(latest.select(key), key, "left_semi"), latest)
     if former:
         stored = F.when(F.col("_stored") == 1, F.col(former))
-        cands = cands.withColumn("_former", F.max(stored).over(Window.partitionBy(key)))
-    return newest_per_key(cands, [key], order).drop("_op_rank")
+        versions = versions.withColumn("_former", F.max(stored).over(Window.partitionBy(key)))
+    newest_first = Window.partitionBy(key).orderBy(*[F.expr(c).desc_nulls_last() for c in order])
+    return versions.withColumn("_place", F.row_number().over(newest_first))
+
+
+def resolve_versions(state: DataFrame, valid_changes: DataFrame, key: str,
+                     order: Sequence[str] = NEWEST_ORDER) -> DataFrame:
+    """For every key touched by a change: its kept version among the stored
+    row(s) and all changes, with `_stored` telling which won.  The changes are
+    reduced per key before they meet the state."""
+    latest = latest_changes(valid_changes, key, order)
+    return rank_versions(state, latest, key, order).where("_place = 1").drop("_place", "_op_rank")
 
 
 def apply_newest(state: DataFrame, valid_changes: DataFrame, key: str, run_ts,
-                 columns: Sequence[str]) -> DataFrame:
+                 columns: Sequence[str], order: Sequence[str] = NEWEST_ORDER) -> DataFrame:
     """State after applying changes newest-wins.  Untouched keys keep their
     row; a key whose kept version is a change gets `ingest_ts = run_ts`."""
-    winners = resolve_versions(state, valid_changes, key)
+    winners = resolve_versions(state, valid_changes, key, order)
     winners = winners.withColumn(
         "ingest_ts",
         F.when(F.col("_stored") == 1, F.col("ingest_ts")).otherwise(instant(run_ts)))

@@ -76,6 +76,26 @@ def merchant_inserts(merchant_state: DataFrame, at: _dt.datetime | None = None)
         F.lit("I").alias("op"))
 
 
+def merchant_sync(current: DataFrame, copy: DataFrame) -> DataFrame:
+    """Change records that bring another system's copy of the merchants up to
+    date: I for live merchants that it lacks (an empty copy gets a snapshot), U
+    for other attributes, D for merchants that are live there only.
+
+    Both tables hold at most one row for each merchant.  Records carry the
+    current row, or the copy's where there is none, with their time as wire
+    text."""
+    values = ["event_time", "mcc", "country", "is_active"]
+    sides = [df.select("merchant_id", F.struct("op", *values).alias(name)) for df, name in ((current, "new"), (copy, "old"))]
+    both = sides[0].join(sides[1], "merchant_id", "full")
+    is_live = lambda side: F.col(side).isNotNull() & ~F.coalesce(F.col(f"{side}.op") == "D", F.lit(False))
+    attributes = lambda side: F.struct(*[f"{side}.{c}" for c in values[1:]])
+    op = (F.when(is_live("new") & ~is_live("old"), "I").when(~is_live("new") & is_live("old"), "D")
+          .when(is_live("new") & ~attributes("new").eqNullSafe(attributes("old")), "U"))
+    row = both.withColumn("record", op).where("record IS NOT NULL").withColumn("row", F.coalesce("new", "old"))
+    return row.select("merchant_id", wire_time(F.col("row.event_time")).alias("event_time"),
+                      *[f"row.{c}" for c in values[1:]], F.col("record").alias("op"))
+
+
 def merchant_updates(changed: DataFrame, at: _dt.datetime) -> DataFrame:
     """One U record per merchant row whose attributes were changed, event_time `at`."""
     return changed.select(

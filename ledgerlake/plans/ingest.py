@@ -8,33 +8,45 @@ the changed keys scans just the key and day columns of the state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.parsing import true_or_false
+
 from ledgerlake.operators.changes import (
     NEWEST_ORDER,
     apply_newest,
     latest_changes,
     merge_rows,
-    resolve_versions,
+    rank_versions,
 )
 from ledgerlake.operators.validate import (
+    merchant_reason,
     quarantine_merchants,
     quarantine_transactions,
+    transaction_reason,
     valid_merchant_changes,
     valid_transaction_changes,
 )
 from ledgerlake.plans.warehouse import Warehouse, days_of
 from ledgerlake.schemas import (
     MERCHANT_STATE_COLUMNS,
+    MERCHANT_WIRE_FIELDS,
     STORED_MERCHANT_COLUMNS,
     STORED_TXN_COLUMNS,
     TXN_STATE_COLUMNS,
+    TXN_WIRE_FIELDS,
 )
 from ledgerlake.session import instant
+from ledgerlake.sources import jsonl
 
 DAY = "event_date"
 
+# Ending of the name of the table that holds replaced versions.
+REPLACED = "__replaced"
+
 # What names a delivered line.
 POSITION = ["batch_no", "src_file", "line_no"]
 
@@ -80,18 +92,25 @@ def set_aside(wh: Warehouse, rejected: DataFrame, table: str) -> None:
         wh.replace_partitions(table, old.unionByName(new), "batch_no", batches)
 
 
-def apply_transaction_rows(wh: Warehouse, valid: DataFrame, run_ts,
-                           table: str = "transactions", order=NEWEST_ORDER) -> list:
+def apply_transaction_rows(wh: Warehouse, valid: DataFrame, run_ts, table: str = "transactions",
+                           order=NEWEST_ORDER, keep_replaced: bool = False) -> list:
     """Apply valid typed transaction changes to the stored state; returns
-    the rewritten days: those where a changed row lay or lies now."""
+    the rewritten days: those where a changed row lay or lies now.
+
+    With `keep_replaced`, versions that lose are stored, too, one for each key
+    and batch, so that a batch can be withdrawn later."""
     wh.recover(table)
     state = wh.table(table)
     # The reduced feed is stored once: it feeds both the key set that picks
     # the touched stored rows and the candidates themselves.
-    latest = wh.save(latest_changes(valid, "tx_id", order), f"{table}__latest")
-    won = resolve_versions(state, latest, "tx_id", order, reduced=True, former=DAY).where("_stored = 0")
-    won = won.withColumn("ingest_ts", instant(run_ts)).select(*STORED_TXN_COLUMNS, F.col("_former").alias("_old_day"))
+    latest = wh.save(latest_changes(valid, "tx_id", order, ["batch_no"] if keep_replaced else []), f"{table}__latest")
+    ranked = (rank_versions(state, latest, "tx_id", order, former=DAY)
+              .withColumn("ingest_ts", F.when(F.col("_stored") == 1, F.col("ingest_ts")).otherwise(instant(run_ts))))
+    if keep_replaced:
+        ranked = wh.save(ranked, f"{table}__ranked")
+        _store_replaced(wh, ranked.where("_place > 1").select(*STORED_TXN_COLUMNS), table)
     # Cut the lineage: the winners feed both the day list and the rewrite.
+    won = ranked.where("_place = 1 AND _stored = 0").select(*STORED_TXN_COLUMNS, F.col("_former").alias("_old_day"))
     won = wh.save(with_event_day(won), f"{table}__winners")
     days = days_of(won.select(DAY).union(won.select("_old_day")), DAY)
     if days:
@@ -100,28 +119,73 @@ def apply_transaction_rows(wh: Warehouse, valid: DataFrame, run_ts,
     return days
 
 
+def _store_replaced(wh: Warehouse, rows: DataFrame, table: str) -> None:
+    """Add to the store of replaced versions.  A replay may add a version twice,
+    which changes nothing."""
+    store = f"{table}{REPLACED}"
+    if wh.exists(store):
+        wh.append(rows.select(*wh.table(store).columns), store)
+    else:
+        wh.save(rows, store, partition_by=["batch_no"])
+
+
 def ingest_transactions(wh: Warehouse, changes: DataFrame, run_ts,
                         table: str = "transactions",
-                        quarantine: str = "transaction_rejects") -> DataFrame:
+                        quarantine: str = "transaction_rejects", keep_replaced: bool = False) -> DataFrame:
     """Set aside invalid lines, then apply the valid ones newest-wins."""
     set_aside(wh, quarantine_transactions(changes), quarantine)
-    apply_transaction_rows(wh, valid_transaction_changes(changes, once=False), run_ts, table)
+    apply_transaction_rows(wh, valid_transaction_changes(changes, once=False), run_ts, table, keep_replaced=keep_replaced)
     return wh.table(table).select(*TXN_STATE_COLUMNS)
 
 
-def ingest_merchants(wh: Warehouse, changes: DataFrame, run_ts,
-                     table: str = "merchants", quarantine: str = "merchant_rejects") -> DataFrame:
-    """Set aside invalid merchant lines, then apply the valid ones newest-wins
-    (type 1: attributes overwritten, deletes kept as tombstones)."""
-    set_aside(wh, quarantine_merchants(changes), quarantine)
+def apply_merchant_rows(wh: Warehouse, valid: DataFrame, run_ts, table: str = "merchants",
+                        order=NEWEST_ORDER) -> DataFrame:
+    """Apply valid typed merchant changes to the dimension (type 1: attributes
+    overwritten, deletes kept as tombstones)."""
     wh.recover(table)
-    valid = valid_merchant_changes(changes, once=False)
-    state = wh.table(table)
-    new_state = apply_newest(state, valid, "merchant_id", run_ts, STORED_MERCHANT_COLUMNS)
+    new_state = apply_newest(wh.table(table), valid, "merchant_id", run_ts, STORED_MERCHANT_COLUMNS, order)
     wh.replace_table(table, new_state)
     return wh.table(table).select(*MERCHANT_STATE_COLUMNS)
 
 
+def ingest_merchants(wh: Warehouse, changes: DataFrame, run_ts,
+                     table: str = "merchants", quarantine: str = "merchant_rejects") -> DataFrame:
+    """Set aside invalid merchant lines, then apply the valid ones newest-wins."""
+    set_aside(wh, quarantine_merchants(changes), quarantine)
+    return apply_merchant_rows(wh, valid_merchant_changes(changes, once=False), run_ts, table)
+
+
+def _read_changes(wh: Warehouse, lines: DataFrame, fields: list[str], reason: Callable[[DataFrame], Column],
+                  table: str) -> DataFrame:
+    """Parse lines of delivered files into changes in text form and set aside
+    those that cannot be used.  The batch is the number in `batch<number>` of the
+    file name; files without one come before all others, as batch 0."""
+    parsed = jsonl.parse_lines(lines, fields, keep=["line"])
+    batch = F.regexp_extract("src_file", r"batch([0-9]+)[^/]*$", 1).try_cast("int")
+    parsed = parsed.withColumns({"batch_no": F.coalesce(batch, F.lit(0)), "reason": jsonl.line_reason(reason(parsed))})
+    # Stored once, as parsing costs most and both parts need it.
+    parsed = wh.save(parsed, f"{table}__lines")
+    set_aside(wh, parsed.where("reason IS NOT NULL").select(*POSITION, "line", "reason"), f"{table}__line_rejects")
+    return parsed.where("reason IS NULL")
+
+
+def ingest_transaction_lines(wh: Warehouse, lines: DataFrame, run_ts, table: str = "transactions") -> DataFrame:
+    """Apply transaction changes that come as JSON Lines (`src_file`, `line_no`,
+    `line`).  However files are spread over runs, the state is the same."""
+    changes = _read_changes(wh, lines, TXN_WIRE_FIELDS, transaction_reason, table)
+    apply_transaction_rows(wh, valid_transaction_changes(changes, once=False), run_ts, table, FILE_ORDER)
+    return wh.table(table).select(*TXN_STATE_COLUMNS)
+
+
+def ingest_merchant_lines(wh: Warehouse, lines: DataFrame, run_ts, table: str = "merchants") -> DataFrame:
+    """Apply merchant changes that come as JSON Lines.  All fields are read as
+    text; `is_active` then holds for the word true in any case, doesn't for false,
+    and is null otherwise."""
+    changes = _read_changes(wh, lines, MERCHANT_WIRE_FIELDS, merchant_reason, table)
+    changes = changes.withColumn("is_active", true_or_false("is_active"))
+    return apply_merchant_rows(wh, valid_merchant_changes(changes, once=False), run_ts, table, FILE_ORDER)
+
+
 def with_late_lines(valid: DataFrame, late: DataFrame) -> DataFrame:
     """Regular valid changes plus valid late lines, which belong to no batch."""
     return valid.unionByName(late.withColumn("batch_no", F.lit(None).cast("int")))

@@ -13,14 +13,16 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerlake.operators.changes import merge_rows, replace_keys, upsert_latest
-from ledgerlake.operators.revenue import daily_revenue
+from ledgerlake.operators.changes import latest_changes, merge_rows, replace_keys, upsert_latest
+from ledgerlake.operators.revenue import approved_amount, daily_revenue, live, trailing
 from ledgerlake.operators.validate import (
     type_merchants,
     type_merchants_pattern,
     type_transactions,
     type_transactions_pattern,
+    valid_transaction_changes,
 )
 from ledgerlake.plans.ingest import DAY, with_event_day
 from ledgerlake.plans.warehouse import Warehouse
@@ -92,3 +94,29 @@ def run_soft(wh: Warehouse, tx_state: DataFrame, merchant_state: DataFrame,
     mart = replace_keys(revenue_mart.select(*MART_COLUMNS), rows, ["dt", "merchant_id"])
     wh.save(mart, "revenue_mart_keyed", bucket_by=["dt", "merchant_id"], buckets=buckets)
     return wh.table("revenue_mart_keyed").select(*MART_COLUMNS)
+
+
+def compare_tracks(merge_wh: Warehouse, upsert_wh: Warehouse, tx_changes: DataFrame, merchant_changes: DataFrame,
+                   as_of: _dt.datetime, run_ts, buckets: int = 8) -> DataFrame:
+    """Run both tracks over the same feeds, each into its own empty warehouse,
+    and set their revenue and transactions per day and merchant beside the
+    correct ones: the newest version of each live transaction, counted once.
+
+    The merge-based run multiplies transactions by the stored copies of their
+    merchant, and the keyed upsert counts deleted ones."""
+    empty = [_empty(upsert_wh, schema) for schema in (TXN_STATE_SCHEMA, MERCHANT_STATE_SCHEMA, MART_SCHEMA)]
+    merged = run_strict(merge_wh, tx_changes, merchant_changes, as_of, run_ts)
+    upserted = run_soft(upsert_wh, *empty, tx_changes, merchant_changes, as_of, run_ts, buckets)
+    newest = latest_changes(valid_transaction_changes(tx_changes, once=False), "tx_id")
+    correct = trailing(live(newest), as_of).groupBy(F.to_date("event_time").alias("dt"), "merchant_id").agg(
+        F.sum(approved_amount()).alias("gross_amount"), F.count(F.lit(1)).alias("tx_cnt"))
+    sides = {"merge": merged, "upsert": upserted, "correct": correct}
+    # One column for each side's sums, then one aggregation instead of two full joins.
+    rows = None
+    for side in sides:
+        part = sides[side].select("dt", "merchant_id", *[
+            (F.col(value) if side == other else F.lit(None)).cast(kind).alias(f"{other}_{name}")
+            for other in sides for value, name, kind in (("gross_amount", "gross", "decimal(28,2)"), ("tx_cnt", "cnt", "bigint"))])
+        rows = part if rows is None else rows.unionByName(part)
+    return rows.groupBy("dt", "merchant_id").agg(*[
+        F.sum(c).cast(rows.schema[c].dataType).alias(c) for c in rows.columns[2:]])

@@ -111,6 +111,8 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {name} {part} SET LOCATION {place}" if value in stored
                            else f"ALTER TABLE {name} ADD {part} LOCATION {place}")
         for value in stored.intersection(emptied):
+            # Dropping a partition deletes what it points at, so it points at nothing first.
+            self.spark.sql(f"ALTER TABLE {name} PARTITION ({column} = '{value}') SET LOCATION '{folder}/{column}={value}'")
             self.spark.sql(f"ALTER TABLE {name} DROP PARTITION ({column} = '{value}')")
         self.spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ('pending_parts')")
         self.spark.catalog.refreshTable(name)

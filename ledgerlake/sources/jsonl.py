@@ -6,11 +6,13 @@ but surfaces with its text, so bad deliveries can be set aside with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from ledgerlake.functions.parsing import amount_decimal, iso_timestamp
+from ledgerlake.operators.validate import transaction_reason
 from ledgerlake.schemas import TXN_WIRE_FIELDS
 
 CORRUPT = "corrupt_line"
@@ -23,28 +25,38 @@ def read_jsonl_inferred(spark: SparkSession, path: str) -> DataFrame:
             .option("mode", "PERMISSIVE").json(path))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines of text files with their file and 1-based line number.
+def file_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Lines of text files, read at once or as a stream, with the file and the
+    split that each comes from; `number_lines` takes them."""
+    return reader.text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("src_file"),
+        F.col("_metadata.file_block_start").alias("split"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Lines with their 1-based number in their file.
 
     A large file is read in several splits.  Lines are numbered within their
     split (a group no larger than one split), and each split is offset by the
     lines of the earlier splits of the same file, counted per split, so no
     task ever holds a whole file."""
-    raw = spark.read.text(path).select(
-        F.col("value").alias("line"), F.col("_metadata.file_path").alias("src_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"))
+    raw = lines.withColumn("_pos", F.monotonically_increasing_id())
     within = raw.withColumn(
-        "_i", F.row_number().over(Window.partitionBy("src_file", "_block").orderBy("_pos")))
-    per_split = raw.groupBy("src_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("src_file").orderBy("_block").rowsBetween(
+        "_i", F.row_number().over(Window.partitionBy("src_file", "split").orderBy("_pos")))
+    per_split = raw.groupBy("src_file", "split").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("src_file").orderBy("split").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = per_split.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return (within.join(offsets.select("src_file", "_block", "_off"), ["src_file", "_block"])
+    return (within.join(offsets.select("src_file", "split", "_off"), ["src_file", "split"])
             .select("src_file", (F.col("_off") + F.col("_i")).cast("int").alias("line_no"),
                     "line"))
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw lines of text files with their file and 1-based line number."""
+    return number_lines(file_lines(spark.read, path))
+
+
 def _clean(line):
     # drop a leading byte-order mark and outer white space
     return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), r"^\s+|\s+$", "")
@@ -93,14 +105,11 @@ def parse_lines(lines: DataFrame, fields=TXN_WIRE_FIELDS, keep=()) -> DataFrame:
                      F.when(bad, F.col("line")).alias(CORRUPT))
 
 
-def late_line_reason(df: DataFrame):
-    """First reason a parsed late line cannot be used, or None."""
-    return (F.when(F.col(CORRUPT).isNotNull(),
-                   F.when(_clean(F.col(CORRUPT)) == "", F.lit("empty")).otherwise(F.lit("not_json")))
-            .when(F.col("tx_id").isNull(), F.lit("null_key"))
-            .when(~F.coalesce(F.col("op").isin("I", "U", "D"), F.lit(False)), F.lit("bad_op"))
-            .when(iso_timestamp("event_time").isNull(), F.lit("bad_time"))
-            .when(amount_decimal("amount").isNull(), F.lit("bad_amount")))
+def line_reason(change_reason: Column) -> Column:
+    """First reason a parsed line cannot be used, or None: it is empty, not one
+    JSON object, or holds a change that fails a rule."""
+    unreadable = F.when(_clean(F.col(CORRUPT)) == "", "empty").otherwise("not_json")
+    return F.when(F.col(CORRUPT).isNotNull(), unreadable).otherwise(change_reason)
 
 
 def parse_late_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -108,7 +117,7 @@ def parse_late_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     the set-aside lines with their text and reason."""
     distinct = lines.dropDuplicates(["src_file", "line_no"])
     parsed = parse_lines(distinct, keep=["line"])
-    parsed = parsed.withColumn("reason", late_line_reason(parsed))
+    parsed = parsed.withColumn("reason", line_reason(transaction_reason(parsed)))
     good = parsed.where(F.col("reason").isNull()).select(
         "src_file", "line_no", "tx_id", iso_timestamp("event_time").alias("event_time"),
         "merchant_id", "user_id", amount_decimal("amount").alias("amount"), "currency", "status",
@@ -122,7 +131,9 @@ def write_jsonl(df: DataFrame, path: str, partition_by=("batch_no", "kind")) ->
     null fields are written as JSON null, text stays text.  Rows are
     rebalanced on the folder columns, so each folder gets few files and an
     outsized one is split."""
-    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("ignoreNullFields", False).option("encoding", "UTF-8")
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    (df.write.mode("overwrite").option("ignoreNullFields", False).option("encoding", "UTF-8")
      .partitionBy(*partition_by).json(path))
 
 

@@ -10,6 +10,8 @@ drop valid late changes.  Only the mart query writes the mart.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from ledgerlake.plans import ingest, refresh
 from ledgerlake.plans.warehouse import Warehouse, days_of
 from ledgerlake.schemas import MART_COLUMNS
 from ledgerlake.session import run_time
+from ledgerlake.sources.jsonl import number_lines
 
 
 def _start(query, once: bool):
@@ -49,6 +52,20 @@ def ingest_merchants_stream(wh: Warehouse, changes: DataFrame, checkpoint: str,
     return _start(_writer(changes, checkpoint, once).foreachBatch(apply).start(), once)
 
 
+def ingest_folder_stream(wh: Warehouse, lines: DataFrame, checkpoint: str,
+                         apply_lines: Callable[..., DataFrame] = ingest.ingest_transaction_lines, once: bool = True):
+    """Apply delivered JSON Lines files to a stored table, each file once.
+
+    `lines` is a stream from `jsonl.file_lines`; `apply_lines` is
+    `ingest.ingest_transaction_lines` or `ingest.ingest_merchant_lines`.  With
+    `once`, all files that are new since the last run are applied and the job
+    ends; otherwise it goes on as files arrive."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        apply_lines(wh, number_lines(batch), run_time())
+
+    return _start(_writer(lines, checkpoint, once).foreachBatch(apply).start(), once)
+
+
 def init_key_count(wh: Warehouse, tx_state: DataFrame, buckets: int = 64,
                    keys_table: str = "transaction_keys",
                    count_table: str = "transaction_key_count") -> None:
