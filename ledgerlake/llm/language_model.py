@@ -1,22 +1,22 @@
-"""Text scoring with an interpolated trigram model.
-
-Words after two others are discounted by one amount and back off to a modified
-Kneser-Ney model of word pairs.
-
-Spark counts word pairs in packed arrays, dealt by the first word's hash, and
-triples, dealt by their first two words.  Each
-task stores its share of the model as sorted hash arrays in the shared folder,
-and scoring workers memory-map those files, so a worker reads only the pages
-that it searches, however large the model is.
-
-A text is its words and one end mark, which also stands before its first word;
-so every token is once a first and once a second word of a pair.  Triples have
-no end mark in the middle: the word after one has no more history.
+"""Text scoring with an interpolated modified Kneser-Ney trigram model.
+
+A text is its words and an end mark, and two end marks stand before it, so each
+token is the last word of one triple.  Spark deals the triples by their middle
+word: then one task sees all words around it and can derive the lower levels from
+distinct triples.  A pair counts as often as different words stand before it, a
+word as often as different words do.  Triples around very frequent middle words
+are dealt by more of their words, and what that splits is added up afterwards.
+
+Each task stores its share as sorted hash arrays in the shared folder, and scoring
+workers memory-map those files, so a worker reads only the pages that it searches,
+however large the model is.
 """
 
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -30,17 +30,32 @@ from ledgerlake.llm.packed_keys import cut_bytes, dealt, from_bytes, part_of, ru
 from ledgerlake.llm.text_bytes import Chunk, chunks, mix, word_hashes
 from ledgerlake.session import run_folder
 
-END = np.uint64(0x1F83D9ABFB41BD6B)
+#: Word hashes have 56 bits, the upper ones of 64.
+_WORD_MASK = np.uint64(0xFFFFFFFFFFFFFF00)
+END = np.uint64(0x1F83D9ABFB41BD00)
+
+#: Bytes kept of the hashes of a triple's last word; of its first word, four are.
+LAST_BYTES = 5
+_LAST_SHIFT = np.uint64(64 - 8 * LAST_BYTES)
+
+#: Text bytes for each part of the model, which one task builds.
+PART_BYTES = 32 << 20
 
-#: Bytes kept of a second word's hash while pairs are counted.
-SECOND_BYTES = 5
+#: Middle words around which triples are spread over parts, at most.
+FREQUENT_WORDS = 200
 
-#: Bytes of a triple's key: 31 bits of its history's hash below a mark for histories of two frequent words, 24 of the last word's.
-TRIPLE_BYTES = 7
+#: Contexts that more words follow have their figures stored.
+LONG = 32
 
-_WORD = np.dtype([("tokens", "<u4"), ("before", "<u4"), ("once", "<u4"), ("twice", "<u4"), ("more", "<u4")])
-_DEAL = "part int, kind int, first binary, second binary, numbers binary"
-_DEAL_SCHEMA = pa.schema([("part", pa.int32()), ("kind", pa.int32()), ("first", pa.binary()), ("second", pa.binary()), ("numbers", pa.binary())])
+#: How often a context occurs, and how many words follow it once, twice and more often.
+_FIGURES = ("total", "once", "twice", "more")
+_CONTEXT = np.dtype([(f, "<u8") for f in _FIGURES])
+_WORD = np.dtype([("tokens", "<u8"), *((f, "<u4") for f in _FIGURES)])
+
+_DEAL = "part int, kind int, first binary, second binary, third binary, numbers binary"
+_DEAL_NAMES = ("part", "kind", "first", "second", "third", "numbers")
+_DEAL_SCHEMA = pa.schema([(n, pa.int32() if n in ("part", "kind") else pa.binary()) for n in _DEAL_NAMES])
+TRIPLES, BEFORE, FREQUENT_PAIRS, SUMS = range(4)
 
 
 class NgramModel(NamedTuple):
@@ -48,14 +63,14 @@ class NgramModel(NamedTuple):
 
     folder: str
     parts: int
-    spread: np.ndarray     # frequent first words, whose pairs are dealt by both words
+    spread: np.ndarray     # frequent words, sorted; triples around them are dealt by more than the middle word
     tokens: int
     words: int
     pairs: int
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
+    discounts: np.ndarray  # of triples, pairs and words, for counts of 0, 1, 2 and more
     left_over: float       # mass of the word distribution that goes to all words alike
-    triple_discount: float
+    frequent: np.ndarray   # figures of the frequent words
+    contexts: np.ndarray   # figures of the pairs of two frequent words
 
 
 def text_tokens(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
@@ -63,193 +78,258 @@ def text_tokens(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     words, first = word_hashes(chunk)
     rows = len(first) - 1
     tokens = np.full(len(words) + rows, END)
-    tokens[np.arange(len(words)) + np.repeat(np.arange(rows), np.diff(first))] = words
+    tokens[np.arange(len(words)) + np.repeat(np.arange(rows), np.diff(first))] = words & _WORD_MASK
     return tokens, first[:-1] + np.arange(rows)
 
 
-def _second(words: np.ndarray) -> np.ndarray:
-    return words >> np.uint64(64 - 8 * SECOND_BYTES)
+def _histories(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word two before each token and the one before it."""
+    before = np.concatenate([[END], tokens[:-1]])
+    return np.where(before == END, END, np.concatenate([[END], before[:-1]])), before
 
 
-def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first + second * np.uint64(0x9FB21C651E98DF25))
 
 
-def _pair_part(first: np.ndarray, second: np.ndarray, spread: np.ndarray, parts: int) -> np.ndarray:
-    return part_of(np.where(np.isin(first, spread), _pair_keys(first, second), first), parts)
+def _place(spread: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Each word's place among the frequent ones, or -1."""
+    at = np.minimum(np.searchsorted(spread, words), len(spread) - 1)
+    return np.where(spread[at] == words, at, -1)
+
+
+class _Triples(NamedTuple):
+    """Triples in the parts of their hashes that are shuffled."""
+
+    first: np.ndarray   # upper 32 bits
+    middle: np.ndarray
+    last: np.ndarray    # upper 40 bits
 
+    @classmethod
+    def of(cls, tokens: np.ndarray) -> _Triples:
+        first, middle = _histories(tokens)
+        return cls(first >> np.uint64(32), middle, tokens >> _LAST_SHIFT)
 
-def _triples(tokens: np.ndarray, spread: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions of the tokens that follow two others, with the keys and parts
-    of those triples.  A history of two frequent words is dealt with the last
-    word, so that it fills no task."""
-    first = np.concatenate([[END], tokens[:-1]])
-    ordered = np.sort(spread)
-    frequent = ordered[np.minimum(np.searchsorted(ordered, first), len(ordered) - 1)] == first
-    at = np.flatnonzero(first[1:] != END) + 1
-    history, word, wide = _pair_keys(first[at - 1], _second(first[at])), _second(tokens[at]), frequent[at - 1] & frequent[at]
-    keys = (history & np.uint64(0x7FFFFFFF) | wide.astype(np.uint64) << np.uint64(31)) << np.uint64(24) | word & np.uint64(0xFFFFFF)
-    return at, keys, part_of(np.where(wide, _pair_keys(history, word), history), parts)
+    def take(self, at: np.ndarray) -> _Triples:
+        return _Triples(*(x[at] for x in self))
 
+    def places(self, spread: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _place(spread >> np.uint64(32), self.first), _place(spread, self.middle)
 
-def _pack_sorted(keys: np.ndarray) -> bytes:
-    """Steps between sorted keys, all lowest bytes first, which compress well."""
-    return np.diff(keys, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :TRIPLE_BYTES].T.tobytes()
+    def context(self) -> np.ndarray:
+        return _joined(self.middle, self.first)
 
+    def keys(self) -> np.ndarray:
+        """56 bits that keep the triples of a context together."""
+        return (self.context() & np.uint64(0xFFFFFFFF)) << np.uint64(24) | self.last & np.uint64(0xFFFFFF)
 
-def _unpack_sorted(data: bytes) -> np.ndarray:
-    return np.cumsum(from_bytes(np.frombuffer(data, np.uint8).reshape(TRIPLE_BYTES, -1).T.tobytes(), TRIPLE_BYTES), dtype=np.uint64)
+    def parts(self, spread: np.ndarray, parts: int) -> np.ndarray:
+        """Around an ordinary word, all triples share a part; around a frequent
+        one, those of a context do, unless both its words are frequent."""
+        first, middle = self.places(spread)
+        context = self.context()
+        return part_of(np.where(middle < 0, self.middle, np.where(first < 0, context, _joined(context, self.last))), parts)
 
 
-def _row(part: int, kind: int, first: bytes, second: bytes, numbers: bytes) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([dict(zip(_DEAL_SCHEMA.names, (part, kind, first, second, numbers)))], _DEAL_SCHEMA)
+def _pair_keys(middle: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """48 bits for a middle and a last word."""
+    return _joined(middle, last) >> np.uint64(16)
 
 
-def _deal_pairs(spread: np.ndarray, parts: int):
+def _row(part: int, kind: int, *values: bytes) -> dict:
+    return dict(zip(_DEAL_NAMES, (part, kind, *values)))
+
+
+def _deal_triples(spread: np.ndarray, parts: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Distinct pairs and triples of each batch with their counts, by part."""
+        """Distinct triples of each batch with their counts, by part."""
         for batch in batches:
             tokens = np.concatenate([np.empty(0, np.uint64), *(text_tokens(c)[0] for c in chunks(batch.column(0)))])
-            if not len(tokens):
-                continue
-            _, keys, part_of_key = _triples(tokens, spread, parts)
-            for part, own in dealt(part_of_key):
-                own = np.sort(keys[own])
-                starts, counts = runs(own)
-                yield _row(part, 4, _pack_sorted(own[starts]), b"", counts.astype("<u4").tobytes())
-            del keys, part_of_key
-            first, second = np.concatenate([[END], tokens[:-1]]), _second(tokens)
-            del tokens
-            order = np.argsort(_pair_keys(first, second))
-            starts, counts = runs(_pair_keys(first, second)[order])
-            first, second = first[order[starts]], second[order[starts]]
-            for part, own in dealt(_pair_part(first, second, spread, parts)):
-                own = own[np.argsort(first[own])]
-                heads, lengths = runs(first[own])
-                numbers = np.concatenate([lengths, counts[own]]).astype("<u4")
-                yield _row(part, 0, first[own[heads]].tobytes(), cut_bytes(second[own], SECOND_BYTES), numbers.tobytes())
+            triples = _Triples.of(tokens)
+            whole = _joined(triples.context(), triples.last)
+            order = np.argsort(whole)
+            starts, counts = runs(whole[order])
+            triples = triples.take(order[starts])
+            del tokens, whole, order
+            for part, own in dealt(triples.parts(spread, parts)):
+                own = own[np.lexsort((triples.first[own], triples.middle[own]))]
+                some = triples.take(own)
+                heads, lengths = runs(some.middle)
+                yield pa.RecordBatch.from_pylist([_row(
+                    part, TRIPLES, cut_bytes(some.middle[heads] >> np.uint64(8), 7), some.first.astype("<u4").tobytes(),
+                    cut_bytes(some.last, LAST_BYTES), np.concatenate([lengths, counts[own]]).astype("<u4").tobytes())], _DEAL_SCHEMA)
     return deal
 
 
+def _open(folder: str) -> tuple[pa.fs.FileSystem, str]:
+    return pa.fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+
+
 def _store(folder: str, name: str, array: np.ndarray) -> None:
     """Write an array under its final name in one step; a task that runs again
     writes the same file again."""
-    files, path = pa.fs.FileSystem.from_uri(folder)
+    files, path = _open(folder)
     part = f"{path}/{name}.{os.getpid()}-{os.urandom(4).hex()}"
     with files.open_output_stream(part) as out:
         out.write(np.ascontiguousarray(array).tobytes())
     files.move(part, f"{path}/{name}")
 
 
-def _store_triples(folder: str, part: int, keys: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge and store a part's triples, each key above a byte for its count.
-    Returns the histories of two frequent words with how many words follow
-    them here, and how many triples were seen once and twice."""
+def _store_table(folder: str, name: str, keys: np.ndarray, counts: np.ndarray, width: int) -> None:
+    """Store sorted keys with counts.  An index holds the upper 16 bits of the
+    keys, arrays their lower `width` bytes and counts up to 255."""
+    upper = np.searchsorted(keys >> np.uint64(8 * width), np.arange(65537, dtype=np.uint64))
+    _store(folder, f"{name}-index", upper.astype("<u4"))
+    _store(folder, f"{name}-low", (keys & np.uint64(0xFFFFFFFF)).astype("<u4"))
+    if width == 5:
+        _store(folder, f"{name}-high", (keys >> np.uint64(32)).astype(np.uint8))
+    _store(folder, f"{name}-counts", np.minimum(counts, 255).astype(np.uint8))
+    often = np.flatnonzero(counts >= 255)
+    _store(folder, f"{name}-often", np.stack([often, counts[often]]).astype("<u8"))
+
+
+def _figures(counts: np.ndarray, starts: np.ndarray, kind: np.dtype = _CONTEXT) -> np.ndarray:
+    """Figures of runs of counts."""
+    found = np.zeros(len(starts), kind)
+    if len(starts):
+        for name, values in zip(_FIGURES, (counts, counts == 1, counts == 2, counts > 2)):
+            found[name] = np.add.reduceat(values.astype(np.int64), starts)
+    return found
+
+
+def _first_four(counts: np.ndarray) -> list[int]:
+    return [int((counts == k).sum()) for k in range(1, 5)]
+
+
+def _pairs(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every distinct key one place where it stands, and its sum of numbers."""
     order = np.argsort(keys)
     starts, _ = runs(keys[order])
-    keys, count = keys[order[starts]], np.add.reduceat(count[order].astype(np.int64), starts)
-    _store(folder, f"triples-{part}", keys << np.uint64(8) | np.minimum(count, 255).astype(np.uint64))
-    often = count >= 255
-    _store(folder, f"often-triples-{part}", np.stack([keys[often], count[often].astype(np.uint64)]))
-    wide = keys[np.searchsorted(keys, np.uint64(1 << 55)):] >> np.uint64(24)
-    starts, follows = runs(wide)
-    return wide[starts], follows, np.array([(count == k).sum() for k in (1, 2)])
+    return order[starts], np.add.reduceat(numbers[order].astype(np.int64), starts) if len(starts) else np.empty(0, np.int64)
+
+
+class _Sums:
+    """Names of the sums that all parts add to: figures of pairs of frequent
+    words, of frequent words, and totals."""
 
+    def __init__(self, frequent: int):
+        self.words = 4 * frequent * frequent
+        self.totals = self.words + 5 * frequent
+        self.size = self.totals + 15
 
-def _store_pairs(folder: str, parts: int):
+
+def _store_triples(folder: str, spread: np.ndarray, parts: int):
     def store(group: pa.Table) -> pa.Table:
-        """Merge a part's pairs and triples, store them, and pass on what they
-        tell of their words: counts of a first word, how many words a second
-        word follows, and how many follow two frequent words."""
-        part = group["part"][0].as_py()
-        firsts, seconds, counts = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)], [np.empty(0, "<u4")]
-        triples, times = [np.empty(0, np.uint64)], [np.empty(0, "<u4")]
+        """Merge a part's triples and store them with what they tell of pairs
+        and middle words; pass on what other parts have a share in."""
+        part, names = group["part"][0].as_py(), _Sums(len(spread))
+        found = [[np.empty(0, np.uint64)] for _ in range(4)]
         for row in group.to_batches(max_chunksize=1):
-            kind, first, second, numbers = (row.column(c)[0].as_py() for c in ("kind", "first", "second", "numbers"))
-            numbers = np.frombuffer(numbers, "<u4")
-            if kind == 4:
-                triples.append(_unpack_sorted(first))
-                times.append(numbers)
-                continue
-            first = np.frombuffer(first, "<u8")
-            firsts.append(np.repeat(first, numbers[:len(first)]))
-            seconds.append(from_bytes(second, SECOND_BYTES))
-            counts.append(numbers[len(first):])
-        wide, follow, seen = _store_triples(folder, part, np.concatenate(triples), np.concatenate(times))
-        del triples, times
-        first, second, count = map(np.concatenate, (firsts, seconds, counts))
-        keys = _pair_keys(first, second)
-        order = np.argsort(keys)
-        starts, _ = runs(keys[order])
-        keys, first, second = keys[order[starts]], first[order[starts]], second[order[starts]]
-        count = np.add.reduceat(count[order].astype(np.int64), starts)
-        _store(folder, f"pairs-{part}", keys)
-        _store(folder, f"counts-{part}", np.minimum(count, 255).astype(np.uint8))
-        often = count >= 255
-        _store(folder, f"often-{part}", np.stack([keys[often], count[often].astype(np.uint64)]))
-
-        order = np.argsort(first)
-        starts, _ = runs(first[order])
-        words = first[order[starts]]
-        numbers = np.stack([np.add.reduceat(x[order], starts) for x in (count, count == 1, count == 2, count > 2)], 1).astype("<u4")
-        out = [(p, 1, words[own].tobytes(), b"", numbers[own].tobytes()) for p, own in dealt(part_of(words, parts))]
-        second = np.sort(second)
-        starts, follows = runs(second)
-        second = second[starts]
-        out += [(p, 2, b"", cut_bytes(second[own], SECOND_BYTES), follows[own].astype("<u4").tobytes())
-                for p, own in dealt(part_of(second << np.uint64(64 - 8 * SECOND_BYTES), parts))]
-        out += [(p, 5, wide[own].tobytes(), b"", follow[own].astype("<u4").tobytes()) for p, own in dealt(part_of(mix(wide), parts))]
-        # Pairs seen once to four times and triples seen once and twice, for the discounts.
-        out.append((part, 3, b"", b"", np.array([*((count == k).sum() for k in range(1, 5)), *seen], "<i8").tobytes()))
-        return pa.Table.from_pylist([dict(zip(_DEAL_SCHEMA.names, x)) for x in out], _DEAL_SCHEMA)
+            first, second, third, numbers = (row.column(c)[0].as_py() for c in _DEAL_NAMES[2:])
+            heads, numbers = from_bytes(first, 7) << np.uint64(8), np.frombuffer(numbers, "<u4")
+            for into, values in zip(found, (np.frombuffer(second, "<u4").astype(np.uint64), np.repeat(heads, numbers[:len(heads)]),
+                                            from_bytes(third, LAST_BYTES), numbers[len(heads):])):
+                into.append(values)
+        *triples, counts = map(np.concatenate, found)
+        del found
+        triples = _Triples(*triples)
+        keys = triples.keys()
+        at, counts = _pairs(keys, counts)
+        triples, keys = triples.take(at), keys[at]
+        _store_table(folder, f"triples-{part}", keys, counts, 5)
+        first, middle = triples.places(spread)
+
+        starts, lengths = runs(keys >> np.uint64(24))
+        figures = _figures(counts, starts)
+        shared = (first[starts] >= 0) & (middle[starts] >= 0)
+        largest = np.maximum.reduceat(counts, starts) if len(starts) else counts
+        long = ~shared & ((lengths > LONG) | (largest >= 255))
+        _store(folder, f"contexts-{part}", keys[starts[long]] >> np.uint64(24))
+        _store(folder, f"context-figures-{part}", figures[long])
+        sums = [((first[starts[shared]] * len(spread) + middle[starts[shared]])[:, None] * 4 + np.arange(4), figures[shared].view("<u8").reshape(-1, 4))]
+        frequent = middle >= 0
+        sums.append((names.words + 5 * middle[frequent], counts[frequent]))
+        sums.append((names.totals + np.arange(4), _first_four(counts)))
+        sums.append(([names.totals + 12], [counts.sum()]))
+
+        at, before = _pairs(_joined(triples.middle, triples.last), np.ones(len(keys), np.int64))
+        common = frequent[at]
+        out = []
+        some, values = at[common], before[common]
+        for p, own in dealt(part_of(triples.last[some] << _LAST_SHIFT, parts)):
+            out.append(_row(p, FREQUENT_PAIRS, middle[some[own]].astype("<u2").tobytes(), b"", cut_bytes(triples.last[some[own]], LAST_BYTES),
+                            values[own].astype("<u4").tobytes()))
+        at, before = at[~common], before[~common]
+        pair_keys = _pair_keys(triples.middle[at], triples.last[at])
+        order = np.argsort(pair_keys)
+        _store_table(folder, f"pairs-{part}", pair_keys[order], before[order], 4)
+        sums.append((names.totals + 4 + np.arange(4), _first_four(before)))
+
+        order = np.argsort(triples.middle[at])
+        starts, _ = runs(triples.middle[at][order])
+        words = _figures(before[order], starts, _WORD)
+        own = np.flatnonzero(~frequent)
+        words["tokens"] = _pairs(triples.middle[own], counts[own])[1]
+        _store(folder, f"words-{part}", triples.middle[at[order[starts]]])
+        _store(folder, f"word-figures-{part}", words)
+
+        last, after = _pairs(triples.last[at], np.ones(len(at), np.int64))
+        last = triples.last[at[last]]
+        for p, own in dealt(part_of(last << _LAST_SHIFT, parts)):
+            out.append(_row(p, BEFORE, b"", b"", cut_bytes(last[own], LAST_BYTES), after[own].astype("<u4").tobytes()))
+        return pa.Table.from_pylist([*out, *_sum_rows(sums, parts)], _DEAL_SCHEMA)
     return store
 
 
-_TOTALS = ("tokens", "words", "pairs", *(f"pairs_{k}" for k in range(1, 5)), "triples_1", "triples_2", *(f"after_{k}" for k in range(1, 5)), "after_more")
+def _sum_rows(sums: list[tuple], parts: int) -> Iterator[dict]:
+    """Sums by name, each name sent to one part."""
+    name = np.concatenate([np.asarray(n, np.int64).ravel() for n, _ in sums])
+    value = np.concatenate([np.asarray(v, np.int64).ravel() for _, v in sums])
+    at, value = _pairs(name, value)
+    for part, own in dealt(name[at] % parts):
+        yield _row(part, SUMS, name[at[own]].astype("<i8").tobytes(), b"", b"", value[own].astype("<i8").tobytes())
 
 
-def _store_words(folder: str):
+def _store_last_words(folder: str, spread: np.ndarray):
     def store(group: pa.Table) -> pa.Table:
-        """Merge and store a part's words; returns the part's totals."""
-        part = group["part"][0].as_py()
-        firsts, numbers, seconds, follows, seen = [np.empty(0, np.uint64)], [np.empty((0, 4), "<u4")], [np.empty(0, np.uint64)], [np.empty(0, "<u4")], np.zeros(6, np.int64)
-        wide, wide_follows = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        """Merge a part's last words and their pairs with frequent words, store
+        both, and return all sums by name."""
+        part, names = group["part"][0].as_py(), _Sums(len(spread))
+        last, after = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        middle, end, before = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        name, value = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for row in group.to_batches(max_chunksize=1):
-            kind, first, second, values = (row.column(c)[0].as_py() for c in ("kind", "first", "second", "numbers"))
-            if kind == 1:
-                firsts.append(np.frombuffer(first, "<u8"))
-                numbers.append(np.frombuffer(values, "<u4").reshape(-1, 4))
-            elif kind == 2:
-                seconds.append(from_bytes(second, SECOND_BYTES))
-                follows.append(np.frombuffer(values, "<u4"))
-            elif kind == 5:
-                wide.append(np.frombuffer(first, "<u8"))
-                wide_follows.append(np.frombuffer(values, "<u4").astype(np.int64))
+            kind, first, _, third, numbers = (row.column(c)[0].as_py() for c in _DEAL_NAMES[1:])
+            if kind == SUMS:
+                name.append(np.frombuffer(first, "<i8"))
+                value.append(np.frombuffer(numbers, "<i8"))
+            elif kind == BEFORE:
+                last.append(from_bytes(third, LAST_BYTES))
+                after.append(np.frombuffer(numbers, "<u4").astype(np.int64))
             else:
-                seen += np.frombuffer(values, "<i8")
-        first, number, second, follow = map(np.concatenate, (firsts, numbers, seconds, follows))
-        order = np.argsort(first)
-        starts, _ = runs(first[order])
-        keys = first[order[starts]]
-        words = np.zeros(len(keys), _WORD)
-        after = np.zeros(len(keys), np.int64)
-        if len(keys):
-            for name, values in zip(("tokens", "once", "twice", "more"), number[order].T.astype(np.int64)):
-                words[name] = np.add.reduceat(values, starts)
-            # A second word's hash is the upper part of the same word's hash as a first word.
-            np.add.at(after, np.searchsorted(_second(keys), second), follow)
-            words["before"] = after
-        _store(folder, f"words-{part}", keys)
-        _store(folder, f"figures-{part}", words)
-        histories, place = np.unique(np.concatenate(wide), return_inverse=True)
-        _store(folder, f"wide-{part}", np.stack([histories, np.bincount(place, np.concatenate(wide_follows), len(histories)).astype(np.uint64)]))
-        totals = [int(words["tokens"].sum(dtype=np.int64)), len(keys), int(after.sum()), *seen.tolist(),
-                  *(int((after == k).sum()) for k in range(1, 5)), int((after > 2).sum())]
-        return pa.table({name: [x] for name, x in zip(_TOTALS, totals)})
+                middle.append(np.frombuffer(first, "<u2").astype(np.int64))
+                end.append(from_bytes(third, LAST_BYTES))
+                before.append(np.frombuffer(numbers, "<u4").astype(np.int64))
+        middle, end, before = map(np.concatenate, (middle, end, before))
+        keys = _pair_keys(spread[middle], end)
+        at, before = _pairs(keys, before)
+        _store_table(folder, f"frequent-pairs-{part}", keys[at], before, 4)
+        for j, values in enumerate((before, before == 1, before == 2, before > 2)):
+            name.append(names.words + 5 * middle[at] + 1 + j)
+            value.append(values.astype(np.int64))
+        last, after = np.concatenate([*last, end[at]]), np.concatenate([*after, np.ones(len(at), np.int64)])
+        at, after = _pairs(last, after)
+        _store(folder, f"last-words-{part}", last[at])
+        _store(folder, f"last-counts-{part}", after.astype("<u8"))
+        name.append(names.totals + np.array([*range(4, 12), 13, 14]))
+        value.append(np.array([*_first_four(before), *_first_four(after), len(after), after.sum()], np.int64))
+        name, value = np.concatenate(name), np.concatenate(value)
+        at, value = _pairs(name, value)
+        return pa.table({"name": name[at], "value": value})
     return store
 
 
-def _discounts(seen: list[int]) -> np.ndarray:
+def _discounts(seen: np.ndarray) -> np.ndarray:
     """What is taken off counts of 0, 1, 2 and more, from how many counts are
     1, 2, 3 and 4; a half, one and one and a half where there are too few."""
     if min(seen) <= 0:
@@ -260,124 +340,198 @@ def _discounts(seen: list[int]) -> np.ndarray:
 
 def train_ngram_model(texts: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> NgramModel:
     """Count `texts`, all of them, and store the model in a new folder under
-    the session's shared one.  Null texts count as empty ones.
+    the session's shared one.  Null texts count as empty ones.  The number of
+    parts follows from the size of the texts.
 
-    The pairs of very frequent first words are dealt by both words, so none of
-    them fills a task.  Which words are so frequent is judged by the thousand
-    texts whose ids come first in a seeded order; that decides where
-    pairs are counted, not what is counted."""
+    Which words are so frequent that triples around them are spread is judged by
+    the thousand texts whose ids come first in a seeded order; that decides where
+    triples are counted, not what is counted."""
     spark = texts.sparkSession
-    folder, parts = run_folder(spark, "ngrams"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = run_folder(spark, "ngrams")
     folder = folder if ":" in folder.split("/")[0] else f"file://{os.path.abspath(folder)}"
-    files, path = pa.fs.FileSystem.from_uri(folder)
+    files, path = _open(folder)
     files.create_dir(path)
+    size = texts.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES + 1)
     ids = texts.select(F.col(id_col).alias("_first")).where("_first is not null").orderBy(F.xxhash64("_first", F.lit(3)), "_first").limit(1000)
-    sample = texts.join(ids, F.col(id_col) == F.col("_first")).select(F.explode(F.split(F.lower(text_col), r"[\x20\x09-\x0D]+")).alias("word")).where("word <> ''")
-    common = [r[0] for r in sample.groupBy("word").count().orderBy(F.desc("count"), "word").limit(200).collect()]
-    spread = np.append(np.concatenate([np.empty(0, np.uint64), *(word_hashes(c)[0] for c in chunks(pa.array(common, pa.string())))]), END)
-
-    totals = (texts.select(F.col(text_col).cast("string")).mapInArrow(_deal_pairs(spread, parts), _DEAL)
-              .groupBy("part").applyInArrow(_store_pairs(folder, parts), _DEAL)
-              .groupBy("part").applyInArrow(_store_words(folder), ", ".join(f"{x} long" for x in _TOTALS))
-              .agg(*(F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in _TOTALS)).first())
-    pairs, after = _discounts([totals[f"pairs_{k}"] for k in range(1, 5)]), _discounts([totals[f"after_{k}"] for k in range(1, 5)])
-    left_over = after[1] * totals["after_1"] + after[2] * totals["after_2"] + after[3] * totals["after_more"]
-    once, twice = totals["triples_1"], totals["triples_2"]
-    return NgramModel(folder, parts, spread, totals["tokens"], totals["words"], totals["pairs"], pairs, after, float(left_over),
-                      once / (once + 2 * twice) if once and twice else 0.5)
+    sample = texts.join(F.broadcast(ids), F.col(id_col) == F.col("_first")).select(F.explode(F.split(F.lower(text_col), r"[\x20\x09-\x0D]+")).alias("word")).where("word <> ''")
+    common = [r[0] for r in sample.groupBy("word").count().orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()]
+    hashes = [word_hashes(c)[0] & _WORD_MASK for c in chunks(pa.array(common, pa.string()))]
+    spread = np.unique(np.concatenate([*hashes, [END]]).astype(np.uint64))
+
+    rows = (texts.select(F.col(text_col).cast("string")).mapInArrow(_deal_triples(spread, parts), _DEAL)
+            .groupBy("part").applyInArrow(_store_triples(folder, spread, parts), _DEAL)
+            .groupBy("part").applyInArrow(_store_last_words(folder, spread), "name long, value long")
+            .groupBy("name").agg(F.sum("value").alias("value")).collect())
+    names = _Sums(len(spread))
+    sums = np.zeros(names.size, np.int64)
+    for name, value in rows:
+        sums[name] = value
+    seen, (tokens, words, pairs) = sums[names.totals:names.totals + 12].reshape(3, 4), sums[names.totals + 12:].tolist()
+    discounts = np.stack([_discounts(x) for x in seen])
+    once, twice = seen[2][:2]
+    frequent = np.zeros(len(spread), _WORD)
+    for name, values in zip(_WORD.names, sums[names.words:names.totals].reshape(-1, 5).T):
+        frequent[name] = values
+    return NgramModel(folder, parts, spread, tokens, words, pairs, discounts,
+                      float(discounts[2] @ [0, once, twice, words - once - twice]), frequent,
+                      sums[:names.words].astype("<u8").view(_CONTEXT))
 
 
 class _HashArrays:
     """The model's files, mapped when first searched."""
 
-    def __init__(self, model: NgramModel):
-        self.model, self.open = model, {}
+    def __init__(self, folder: str):
+        self.folder, self.open = folder, {}
 
-    def array(self, name: str, dtype: np.dtype) -> np.ndarray:
+    def array(self, name: str, dtype: str | np.dtype) -> np.ndarray:
         if name not in self.open:
-            files, path = pa.fs.FileSystem.from_uri(self.model.folder)
+            files, path = _open(self.folder)
             info = files.get_file_info(f"{path}/{name}")
             if not info.size:
                 self.open[name] = np.empty(0, dtype)
             elif isinstance(files, pa.fs.LocalFileSystem):
                 self.open[name] = np.memmap(info.path, dtype, "r")
-            else:
-                self.open[name] = np.frombuffer(files.open_input_file(info.path).read_buffer(), dtype)
+            else:  # what lies elsewhere is copied once; the copy goes with the worker
+                with files.open_input_stream(info.path) as source, tempfile.TemporaryFile() as copy:
+                    shutil.copyfileobj(source, copy)
+                    self.open[name] = np.memmap(copy, dtype, "r")
         return self.open[name]
 
-    def words(self, tokens: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(tokens), _WORD)
-        for part, own in dealt(part_of(tokens, self.model.parts)):
-            keys = self.array(f"words-{part}", np.dtype("<u8"))
-            at = np.searchsorted(keys, tokens[own])
-            hit = np.flatnonzero(keys[np.minimum(at, len(keys) - 1)] == tokens[own]) if len(keys) else []
-            found[own[hit]] = self.array(f"figures-{part}", _WORD)[at[hit]]
+
+class _Table:
+    """Keys with counts, as `_store_table` leaves them."""
+
+    def __init__(self, arrays: _HashArrays, name: str, width: int):
+        self.index, self.low, self.small = (arrays.array(f"{name}-{x}", t) for x, t in (("index", "<u4"), ("low", "<u4"), ("counts", "u1")))
+        self.high = arrays.array(f"{name}-high", "u1") if width == 5 else None
+        self.often, self.shift = arrays.array(f"{name}-often", "<u8").reshape(2, -1), np.uint64(8 * width)
+
+    def _lower(self, at: np.ndarray) -> np.ndarray:
+        low = self.low[at].astype(np.uint64)
+        return low if self.high is None else low | self.high[at].astype(np.uint64) << np.uint64(32)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First place whose key is not smaller, and whether it is equal."""
+        if not len(self.low):
+            return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+        upper = (keys >> self.shift).astype(np.int64)
+        lower = keys & ((np.uint64(1) << self.shift) - np.uint64(1))
+        at, end = self.index[upper].astype(np.int64), self.index[upper + 1].astype(np.int64)
+        last = end.copy()
+        while len(left := np.flatnonzero(at < end)):
+            middle = (at[left] + end[left]) // 2
+            smaller = self._lower(middle) < lower[left]
+            at[left[smaller]] = middle[smaller] + 1
+            end[left[~smaller]] = middle[~smaller]
+        inside = np.flatnonzero(at < last)
+        equal = np.zeros(len(keys), bool)
+        equal[inside] = self._lower(at[inside]) == lower[inside]
+        return at, equal
+
+    def counts(self, at: np.ndarray) -> np.ndarray:
+        found = self.small[at].astype(np.int64)
+        if len(often := np.flatnonzero(found == 255)):
+            found[often] = self.often[1, np.searchsorted(self.often[0], at[often].astype(np.uint64))]
         return found
 
-    def pairs(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        found, wanted = np.zeros(len(first)), _pair_keys(first, second)
-        for part, own in dealt(_pair_part(first, second, self.model.spread, self.model.parts)):
-            keys = self.array(f"pairs-{part}", np.dtype("<u8"))
-            at = np.searchsorted(keys, wanted[own])
-            hit = np.flatnonzero(keys[np.minimum(at, len(keys) - 1)] == wanted[own]) if len(keys) else []
-            counts = self.array(f"counts-{part}", np.dtype(np.uint8))[at[hit]].astype(float)
-            if len(often := np.flatnonzero(counts == 255)):
-                large = self.array(f"often-{part}", np.dtype("<u8")).reshape(2, -1)
-                counts[often] = large[1, np.searchsorted(large[0], wanted[own[hit[often]]])]
-            found[own[hit]] = counts
+    def count_of(self, keys: np.ndarray) -> np.ndarray:
+        at, equal = self.find(keys)
+        found = np.zeros(len(keys), np.int64)
+        found[equal] = self.counts(at[equal])
         return found
 
-    def triples(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Positions of tokens that follow two others, the triples' counts and
-        how many different words follow those two."""
-        at, wanted, part_of_key = _triples(tokens, self.model.spread, self.model.parts)
-        found, follows = np.zeros(len(at)), np.zeros(len(at))
-        for part, own in dealt(part_of_key):
-            keys = self.array(f"triples-{part}", np.dtype("<u8"))
-            if not len(keys):
-                continue
-            own = own[np.argsort(wanted[own])]
-            key = wanted[own] << np.uint64(8)
-            near = keys[np.minimum(np.searchsorted(keys, key), len(keys) - 1)]
-            counts = np.where(near >> np.uint64(8) == wanted[own], near & np.uint64(255), 0).astype(float)
-            if len(often := np.flatnonzero(counts == 255)):
-                large = self.array(f"often-triples-{part}", np.dtype("<u8")).reshape(2, -1)
-                counts[often] = large[1, np.searchsorted(large[0], wanted[own[often]])]
-            found[own] = counts
-            rest = np.uint64(0xFFFFFFFF)
-            follows[own] = np.searchsorted(keys, key | rest, "right") - np.searchsorted(keys, key & ~rest)
-        wide = np.flatnonzero(wanted >> np.uint64(55))
-        history = wanted[wide] >> np.uint64(24)
-        follows[wide] = 0
-        for part, own in dealt(part_of(mix(history), self.model.parts)):
-            keys, numbers = self.array(f"wide-{part}", np.dtype("<u8")).reshape(2, -1)
-            if len(keys):
-                place = np.minimum(np.searchsorted(keys, history[own]), len(keys) - 1)
-                follows[wide[own]] = np.where(keys[place] == history[own], numbers[place], 0)
-        return at, found, follows
-
-
-def _score_tokens(tokens: np.ndarray, model: NgramModel, arrays: _HashArrays) -> tuple[np.ndarray, np.ndarray]:
-    """Training count and log10 probability of every token after the two
-    before it."""
-    distinct, place = np.unique(tokens, return_inverse=True)
-    word = arrays.words(distinct)[place]
-    off = model.word_discounts[np.minimum(word["before"], 3)]
-    alike = 1 / (model.words + 1)
-    single = (np.maximum(word["before"] - off, 0) + model.left_over * alike) / model.pairs if model.pairs else np.full(len(tokens), alike)
-    first, (end,) = np.concatenate([[END], tokens[:-1]]), arrays.words(np.array([END]))
-    history = np.concatenate([[end], word[:-1]]).astype(_WORD)
-    count = arrays.pairs(first, _second(tokens))
-    off = model.pair_discounts
-    rest = off[1] * history["once"] + off[2] * history["twice"] + off[3] * history["more"]
-    pair = (np.maximum(count - off[np.minimum(count, 3).astype(int)], 0) + rest * single) / np.maximum(history["tokens"], 1)
-    chance = np.where(history["tokens"] > 0, pair, single)
-    at, triple, follows = arrays.triples(tokens)
-    # Two words in the middle of a text are followed as often as they occur.
-    seen, off = count[at - 1], model.triple_discount
-    longer = (np.maximum(triple - off, 0) + off * follows * chance[at]) / np.maximum(seen, 1)
-    chance[at] = np.where((seen > 0) & (follows > 0), longer, chance[at])
-    return word["tokens"], np.log10(chance)
+
+class _Scorer:
+    """Looks up tokens in the stored model."""
+
+    def __init__(self, model: NgramModel):
+        self.model, self.arrays = model, _HashArrays(model.folder)
+
+    def words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Figures of words, and before how many words each stands."""
+        model, array = self.model, self.arrays.array
+        figures, before = np.zeros(len(words), _WORD), np.zeros(len(words), np.int64)
+        for part, own in dealt(part_of(words, model.parts)):
+            for keys, wanted, into, values in (
+                    (array(f"words-{part}", "<u8"), words[own], figures, array(f"word-figures-{part}", _WORD)),
+                    (array(f"last-words-{part}", "<u8"), words[own] >> _LAST_SHIFT, before, array(f"last-counts-{part}", "<u8"))):
+                if len(keys):
+                    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                    hit = keys[at] == wanted
+                    into[own[hit]] = values[at[hit]]
+        place = _place(model.spread, words)
+        figures[place >= 0] = model.frequent[place[place >= 0]]
+        return figures, before
+
+    def pairs(self, triples: _Triples) -> np.ndarray:
+        """How many words stand before each pair of middle and last word."""
+        model, found = self.model, np.zeros(len(triples.last), np.int64)
+        keys, frequent = _pair_keys(triples.middle, triples.last), _place(model.spread, triples.middle) >= 0
+        for name, some, deal_by in (("pairs", ~frequent, triples.middle), ("frequent-pairs", frequent, triples.last << _LAST_SHIFT)):
+            some = np.flatnonzero(some)
+            for part, own in dealt(part_of(deal_by[some], model.parts)):
+                found[some[own]] = _Table(self.arrays, f"{name}-{part}", 4).count_of(keys[some[own]])
+        return found
+
+    def triples(self, triples: _Triples) -> tuple[np.ndarray, np.ndarray]:
+        """Counts of triples and figures of their contexts."""
+        model = self.model
+        counts, figures = np.zeros(len(triples.last), np.int64), np.zeros(len(triples.last), _CONTEXT)
+        keys = triples.keys()
+        for part, own in dealt(triples.parts(model.spread, model.parts)):
+            table = _Table(self.arrays, f"triples-{part}", 5)
+            counts[own] = table.count_of(keys[own])
+            contexts, place = np.unique(keys[own] >> np.uint64(24), return_inverse=True)
+            figures[own] = self._contexts(table, part, contexts)[place]
+        first, middle = triples.places(model.spread)
+        shared = (first >= 0) & (middle >= 0)
+        figures[shared] = model.contexts[first[shared] * len(model.spread) + middle[shared]]
+        return counts, figures
+
+    def _contexts(self, table: _Table, part: int, contexts: np.ndarray) -> np.ndarray:
+        """Figures of distinct contexts: stored ones, or those of the few
+        triples that each has."""
+        found = np.zeros(len(contexts), _CONTEXT)
+        stored = self.arrays.array(f"contexts-{part}", "<u8")
+        is_stored = np.zeros(len(contexts), bool)
+        if len(stored):
+            at = np.minimum(np.searchsorted(stored, contexts), len(stored) - 1)
+            is_stored = stored[at] == contexts
+            found[is_stored] = self.arrays.array(f"context-figures-{part}", _CONTEXT)[at[is_stored]]
+        short = np.flatnonzero(~is_stored)
+        start, _ = table.find(contexts[short] << np.uint64(24))
+        end, equal = table.find(contexts[short] << np.uint64(24) | np.uint64(0xFFFFFF))
+        end += equal
+        for step in range(LONG):
+            left = np.flatnonzero(start + step < end)
+            if not len(left):
+                break
+            count = table.small[start[left] + step]
+            for name, values in zip(_FIGURES, (count, count == 1, count == 2, count > 2)):
+                found[name][short[left]] += values.astype(np.uint64)
+        return found
+
+    def score(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Training count and log10 probability of every token after the two
+        before it."""
+        model = self.model
+        distinct, place = np.unique(tokens, return_inverse=True)
+        figures, before = self.words(np.append(distinct, END))
+        triples = _Triples.of(tokens)
+        middle = figures[np.concatenate([[len(distinct)], place[:-1]])]
+        alike = 1 / (model.words + 1)
+        before = before[place]
+        chance = (_taken(before, model.discounts[2]) + model.left_over * alike) / model.pairs if model.pairs else np.full(len(tokens), alike)
+        for discounts, count, context in ((model.discounts[1], self.pairs(triples), middle), (model.discounts[0], *self.triples(triples))):
+            rest = discounts[1] * context["once"] + discounts[2] * context["twice"] + discounts[3] * context["more"]
+            longer = (_taken(count, discounts) + rest * chance) / np.maximum(context["total"], 1)
+            chance = np.where(context["total"] > 0, longer, chance)
+        return figures["tokens"][place].astype(np.int64), np.log10(chance)
+
+
+def _taken(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    return np.maximum(counts - discounts[np.minimum(counts, 3)], 0)
 
 
 def score_texts(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -388,11 +542,11 @@ def score_texts(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text
     repeated ids pass through; other columns are ignored.  Where nothing was
     learnt, scores are 0."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays = _HashArrays(model)
+        scorer = _Scorer(model)
         for batch in batches:
             for chunk in chunks(batch.column(1)):
                 tokens, first = text_tokens(chunk)
-                count, logs = _score_tokens(tokens, model, arrays)
+                count, logs = scorer.score(tokens)
                 size = np.diff(np.append(first, len(tokens)))
                 base = np.log10((count + 0.5) / (model.tokens + 0.5 * (model.words + 1)))
                 total = np.add.reduceat(logs, first)
