@@ -143,5 +143,5 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of `docs` that stay: one id per group of equal texts.  Rows
     with a null id stay, as nothing can name them."""
-    dropped = exact_duplicates(docs, id_col, text_col).where("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    dropped = exact_duplicates(docs, id_col, text_col).where("not kept").select("doc_id")
+    return docs.join(dropped, docs[id_col] == dropped["doc_id"], "left_anti")

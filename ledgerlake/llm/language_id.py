@@ -23,6 +23,9 @@ from ledgerlake.llm.text_bytes import Chunk, chunks, prefix_sums
 ORDERS = (2, 3, 4)
 SLOT_BITS = 14
 
+#: Texts handled at once, each of which takes 64 KB.
+CHUNK_ROWS = 1024
+
 #: What a text without letters is.
 UNDETERMINED = "und"
 
@@ -78,7 +81,7 @@ def has_letter(chunk: Chunk) -> np.ndarray:
 
 def _presence_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for chunk in chunks(batch.column(1)):
+        for chunk in chunks(batch.column(1), rows=CHUNK_ROWS):
             bits = np.packbits(presence(chunk).astype(bool), axis=1)
             yield pa.RecordBatch.from_arrays([batch.column(0)[chunk.first:chunk.first + len(bits)],
                                               pa.array([x.tobytes() for x in bits], pa.binary())], ["lang", "bits"])
@@ -101,7 +104,8 @@ def train_language_model(docs: DataFrame, learn_from: Column | None = None, id_c
     first = Window.partitionBy("lang").orderBy(F.xxhash64("id", F.lit(11)), "id")
     picked = (rows.select("id", "lang").withColumn("place", F.row_number().over(first))
               .where(F.col("place") <= texts_per_language).select(F.col("id").alias("picked"), "lang"))
-    sample = (rows.drop("lang").join(picked, F.col("id") == F.col("picked")).select("lang", "text")
+    # A bounded number of ids for each language: no reason to shuffle all texts.
+    sample = (rows.drop("lang").join(F.broadcast(picked), F.col("id") == F.col("picked")).select("lang", "text")
               .mapInArrow(_presence_bits, "lang string, bits binary").toPandas().sort_values(["lang", "bits"]))
     if sample.empty:
         return None
@@ -139,7 +143,7 @@ def classify(texts: pa.Array, model: LanguageModel | None) -> tuple[np.ndarray,
     evidence for that language.  Without a model, any letter is enough."""
     names, scores, recognised = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), np.zeros(len(texts), bool)
     landmarks = None if model is None else _unpacked(model.landmarks)
-    for chunk in chunks(texts):
+    for chunk in chunks(texts, rows=CHUNK_ROWS):
         known = has_letter(chunk)
         at = slice(chunk.first, chunk.first + len(known))
         recognised[at] = known

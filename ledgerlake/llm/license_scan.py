@@ -61,10 +61,11 @@ _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 
 def to_postfix(expression: str) -> list[str]:
     """Licence expression in postfix order.  Reading stops where the text no
-    longer continues an expression; an open bracket closes there."""
+    longer continues an expression; an open bracket closes there.  Only a name
+    can follow WITH."""
     out, operators, want_name = [], [], True
     for part in _PART.findall(expression.lower()):
-        if part == "(" and want_name:
+        if part == "(" and want_name and operators[-1:] != ["with"]:
             operators.append(part)
         elif part == ")" and not want_name and "(" in operators:
             while (top := operators.pop()) != "(":

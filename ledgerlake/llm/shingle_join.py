@@ -282,5 +282,5 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of `docs` that stay: of each group, those with the smallest id."""
-    dropped = similar_documents(docs, id_col, text_col, words, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    dropped = similar_documents(docs, id_col, text_col, words, percent).where("doc_id <> component_id").select("doc_id")
+    return docs.join(dropped, docs[id_col] == dropped["doc_id"], "left_anti")

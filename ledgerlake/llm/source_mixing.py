@@ -72,10 +72,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), id_col:
                 docs_per_shard: int = 16384, seed: int = 17) -> DataFrame:
     """How many words of each document the mix takes.
 
-    Returns one row per row of `docs`: `doc_id`, `size` (words), `source`,
-    `source_size`, `target` (words its source should give) and `taken` (words
-    the mix takes of the document, repeats counted, at most MAX_REPEATS times
-    its size).  Null and empty texts have size 0 and are never taken.  A null
+    Returns one row per row of `docs`: `doc_id`, `size` (words), `source_size`,
+    `target` (words its source should give), `taken` (words the mix takes of the
+    document, repeats counted, at most MAX_REPEATS times its size) and `source`.  Null and empty texts have size 0 and are never taken.  A null
     source is a source of its own.  Repeated rows are separate documents.
     Other columns are ignored; an empty table gives an empty result.  The same
     seed and rows give the same mix.
@@ -117,7 +116,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), id_col:
     taken = (pieces.groupBy("source", "shard", "start", "doc_id", "size", "source_size", "target")
              .agg(F.sum(F.expr("words * (quota div blocks + coalesce(picked, 0))")).alias("taken")))
     empty = sized.where("size = 0").join(quotas, "source").withColumn("taken", F.lit(0).cast("long"))
-    columns = ["doc_id", "size", F.expr("if(source = 'l', null, substr(source, 2))").alias("source"), "source_size", "target", "taken"]
+    columns = ["doc_id", "size", "source_size", "target", "taken", F.expr("if(source = 'l', null, substr(source, 2))").alias("source")]
     return taken.select(columns).unionByName(empty.select(columns))
 
 
@@ -128,13 +127,15 @@ def repeat_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), id
     draw in proportion, so a source's words stay near its target.  Rows are
     told apart by id, text and source together, so null and repeated ids are
     mixed like any other; rows that agree in all three share out what the mix
-    takes of them."""
-    keyed = docs.withColumn("_row", F.xxhash64(id_col, text_col, source_col))
+    takes of them.  Columns keep their names and values, whatever they are
+    called; an empty table stays empty."""
+    row = F.xxhash64(id_col, text_col, source_col)
+    keyed = docs.select(F.struct("*").alias("document"), row.alias("row"), F.col(text_col).alias("text"), F.col(source_col).alias("source"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(options.get("seed", 17) + 1)), F.lit(1 << 20)) / (1 << 20)
-    taken = (mix_sources(keyed, weights, "_row", text_col, source_col, **options).where("taken > 0")
-             .groupBy(F.col("doc_id").alias("_mixed"))
-             .agg(F.sort_array(F.collect_list(F.floor(F.col("taken") / F.col("size") + draw).cast("int")), asc=False).alias("_each")))
-    place = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
-    return (keyed.join(taken, F.col("_row") == F.col("_mixed"))
-            .withColumn("_times", F.get("_each", place - 1)).where("_times > 0")
-            .withColumn("_copy", F.explode(F.expr("sequence(1, _times)"))).select(*docs.columns))
+    taken = (mix_sources(keyed, weights, "row", "text", "source", **options).where("taken > 0")
+             .groupBy(F.col("doc_id").alias("row"))
+             .agg(F.sort_array(F.collect_list(F.floor(F.col("taken") / F.col("size") + draw).cast("int")), asc=False).alias("each")))
+    place = F.row_number().over(Window.partitionBy("row").orderBy("row"))
+    return (keyed.select("row", "document").join(taken, "row")
+            .withColumn("times", F.get("each", place - 1)).where("times > 0")
+            .withColumn("copy", F.explode(F.expr("sequence(1, times)"))).select("document.*"))

@@ -55,8 +55,9 @@ class Chunk(NamedTuple):
         return np.searchsorted(self.bounds, positions, side="right") - 1
 
 
-def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """Cut a text column into chunks; null texts count as empty."""
+def chunks(texts: pa.Array, limit: int = CHUNK_BYTES, rows: int = 1 << 20) -> Iterator[Chunk]:
+    """Cut a text column into chunks of at most `rows` texts; null texts count
+    as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     if texts.null_count:
@@ -68,6 +69,7 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1)
+        last = min(last, first + rows)
         yield Chunk(first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last
 
