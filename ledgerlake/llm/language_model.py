@@ -38,6 +38,9 @@ END = np.uint64(0x1F83D9ABFB41BD00)
 LAST_BYTES = 5
 _LAST_SHIFT = np.uint64(64 - 8 * LAST_BYTES)
 
+#: Text bytes scored at once: many tokens of a part are looked up together.
+SCORED_BYTES = 4 << 20
+
 #: Text bytes for each part of the model, which one task builds.
 PART_BYTES = 32 << 20
 
@@ -123,10 +126,10 @@ class _Triples(NamedTuple):
         """56 bits that keep the triples of a context together."""
         return (self.context() & np.uint64(0xFFFFFFFF)) << np.uint64(24) | self.last & np.uint64(0xFFFFFF)
 
-    def parts(self, spread: np.ndarray, parts: int) -> np.ndarray:
+    def parts(self, places: tuple[np.ndarray, np.ndarray], parts: int) -> np.ndarray:
         """Around an ordinary word, all triples share a part; around a frequent
         one, those of a context do, unless both its words are frequent."""
-        first, middle = self.places(spread)
+        first, middle = places
         context = self.context()
         return part_of(np.where(middle < 0, self.middle, np.where(first < 0, context, _joined(context, self.last))), parts)
 
@@ -151,7 +154,7 @@ def _deal_triples(spread: np.ndarray, parts: int):
             starts, counts = runs(whole[order])
             triples = triples.take(order[starts])
             del tokens, whole, order
-            for part, own in dealt(triples.parts(spread, parts)):
+            for part, own in dealt(triples.parts(triples.places(spread), parts)):
                 own = own[np.lexsort((triples.first[own], triples.middle[own]))]
                 some = triples.take(own)
                 heads, lengths = runs(some.middle)
@@ -396,6 +399,7 @@ class _HashArrays:
                 with files.open_input_stream(info.path) as source, tempfile.TemporaryFile() as copy:
                     shutil.copyfileobj(source, copy)
                     self.open[name] = np.memmap(copy, dtype, "r")
+            self.open[name] = np.asarray(self.open[name])
         return self.open[name]
 
 
@@ -407,27 +411,26 @@ class _Table:
         self.high = arrays.array(f"{name}-high", "u1") if width == 5 else None
         self.often, self.shift = arrays.array(f"{name}-often", "<u8").reshape(2, -1), np.uint64(8 * width)
 
-    def _lower(self, at: np.ndarray) -> np.ndarray:
+    def lower(self, at: np.ndarray) -> np.ndarray:
         low = self.low[at].astype(np.uint64)
         return low if self.high is None else low | self.high[at].astype(np.uint64) << np.uint64(32)
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First place whose key is not smaller, and whether it is equal."""
-        if not len(self.low):
-            return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-        upper = (keys >> self.shift).astype(np.int64)
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First place whose key is not smaller than a wanted one, the end of the
+        keys that share its upper bits, and the lower bits.  Sorted keys are found
+        fastest."""
         lower = keys & ((np.uint64(1) << self.shift) - np.uint64(1))
+        upper = (keys >> self.shift).astype(np.int64)
+        if not len(self.low):
+            return np.zeros_like(upper), np.zeros_like(upper), lower
         at, end = self.index[upper].astype(np.int64), self.index[upper + 1].astype(np.int64)
-        last = end.copy()
-        while len(left := np.flatnonzero(at < end)):
-            middle = (at[left] + end[left]) // 2
-            smaller = self._lower(middle) < lower[left]
-            at[left[smaller]] = middle[smaller] + 1
-            end[left[~smaller]] = middle[~smaller]
-        inside = np.flatnonzero(at < last)
-        equal = np.zeros(len(keys), bool)
-        equal[inside] = self._lower(at[inside]) == lower[inside]
-        return at, equal
+        left, limit = end - at, len(self.low) - 1
+        for _ in range(int(left.max(initial=0)).bit_length()):
+            half = left >> 1
+            smaller = (self.lower(np.minimum(at + half, limit)) < lower) & (left > 0)
+            at += (half + 1) * smaller
+            left = np.where(smaller, left - half - 1, half)
+        return at, end, lower
 
     def counts(self, at: np.ndarray) -> np.ndarray:
         found = self.small[at].astype(np.int64)
@@ -436,7 +439,9 @@ class _Table:
         return found
 
     def count_of(self, keys: np.ndarray) -> np.ndarray:
-        at, equal = self.find(keys)
+        at, end, lower = self.find(keys)
+        inside = np.flatnonzero(at < end)
+        equal = inside[self.lower(at[inside]) == lower[inside]]
         found = np.zeros(len(keys), np.int64)
         found[equal] = self.counts(at[equal])
         return found
@@ -464,27 +469,31 @@ class _Scorer:
         figures[place >= 0] = model.frequent[place[place >= 0]]
         return figures, before
 
-    def pairs(self, triples: _Triples) -> np.ndarray:
+    def pairs(self, triples: _Triples, places: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
         """How many words stand before each pair of middle and last word."""
         model, found = self.model, np.zeros(len(triples.last), np.int64)
-        keys, frequent = _pair_keys(triples.middle, triples.last), _place(model.spread, triples.middle) >= 0
+        keys, frequent = _pair_keys(triples.middle, triples.last), places[1] >= 0
         for name, some, deal_by in (("pairs", ~frequent, triples.middle), ("frequent-pairs", frequent, triples.last << _LAST_SHIFT)):
             some = np.flatnonzero(some)
             for part, own in dealt(part_of(deal_by[some], model.parts)):
-                found[some[own]] = _Table(self.arrays, f"{name}-{part}", 4).count_of(keys[some[own]])
+                own = some[own]
+                own = own[np.argsort(keys[own])]
+                found[own] = _Table(self.arrays, f"{name}-{part}", 4).count_of(keys[own])
         return found
 
-    def triples(self, triples: _Triples) -> tuple[np.ndarray, np.ndarray]:
+    def triples(self, triples: _Triples, places: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Counts of triples and figures of their contexts."""
         model = self.model
         counts, figures = np.zeros(len(triples.last), np.int64), np.zeros(len(triples.last), _CONTEXT)
         keys = triples.keys()
-        for part, own in dealt(triples.parts(model.spread, model.parts)):
+        for part, own in dealt(triples.parts(places, model.parts)):
             table = _Table(self.arrays, f"triples-{part}", 5)
+            own = own[np.argsort(keys[own])]
             counts[own] = table.count_of(keys[own])
-            contexts, place = np.unique(keys[own] >> np.uint64(24), return_inverse=True)
-            figures[own] = self._contexts(table, part, contexts)[place]
-        first, middle = triples.places(model.spread)
+            contexts = keys[own] >> np.uint64(24)
+            starts, lengths = runs(contexts)
+            figures[own] = np.repeat(self._contexts(table, part, contexts[starts]), lengths)
+        first, middle = places
         shared = (first >= 0) & (middle >= 0)
         figures[shared] = model.contexts[first[shared] * len(model.spread) + middle[shared]]
         return counts, figures
@@ -499,18 +508,20 @@ class _Scorer:
             at = np.minimum(np.searchsorted(stored, contexts), len(stored) - 1)
             is_stored = stored[at] == contexts
             found[is_stored] = self.arrays.array(f"context-figures-{part}", _CONTEXT)[at[is_stored]]
-        short = np.flatnonzero(~is_stored)
-        start, _ = table.find(contexts[short] << np.uint64(24))
-        end, equal = table.find(contexts[short] << np.uint64(24) | np.uint64(0xFFFFFF))
-        end += equal
-        for step in range(LONG):
-            left = np.flatnonzero(start + step < end)
+        left = np.flatnonzero(~is_stored)
+        at, end, lower = table.find(contexts[left] << np.uint64(24))
+        sums = np.zeros((len(contexts), len(_FIGURES)), np.uint64)
+        for _ in range(LONG):  # pairs of frequent words, whose figures are not here, may have more
             if not len(left):
                 break
-            count = table.small[start[left] + step]
-            for name, values in zip(_FIGURES, (count, count == 1, count == 2, count > 2)):
-                found[name][short[left]] += values.astype(np.uint64)
-        return found
+            same = np.flatnonzero(at < end)
+            same = same[table.lower(at[same]) >> np.uint64(24) == lower[same] >> np.uint64(24)]
+            left, at, end, lower = left[same], at[same], end[same], lower[same]
+            count = table.small[at]
+            sums[left, 0] += count
+            sums[left, np.minimum(count, 3)] += np.uint64(1)
+            at += 1
+        return np.where(is_stored, found, sums.view(_CONTEXT).ravel())
 
     def score(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Training count and log10 probability of every token after the two
@@ -519,11 +530,12 @@ class _Scorer:
         distinct, place = np.unique(tokens, return_inverse=True)
         figures, before = self.words(np.append(distinct, END))
         triples = _Triples.of(tokens)
+        places = triples.places(model.spread)
         middle = figures[np.concatenate([[len(distinct)], place[:-1]])]
         alike = 1 / (model.words + 1)
         before = before[place]
         chance = (_taken(before, model.discounts[2]) + model.left_over * alike) / model.pairs if model.pairs else np.full(len(tokens), alike)
-        for discounts, count, context in ((model.discounts[1], self.pairs(triples), middle), (model.discounts[0], *self.triples(triples))):
+        for discounts, count, context in ((model.discounts[1], self.pairs(triples, places), middle), (model.discounts[0], *self.triples(triples, places))):
             rest = discounts[1] * context["once"] + discounts[2] * context["twice"] + discounts[3] * context["more"]
             longer = (_taken(count, discounts) + rest * chance) / np.maximum(context["total"], 1)
             chance = np.where(context["total"] > 0, longer, chance)
@@ -544,7 +556,7 @@ def score_texts(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scorer(model)
         for batch in batches:
-            for chunk in chunks(batch.column(1)):
+            for chunk in chunks(batch.column(1), SCORED_BYTES):
                 tokens, first = text_tokens(chunk)
                 count, logs = scorer.score(tokens)
                 size = np.diff(np.append(first, len(tokens)))
