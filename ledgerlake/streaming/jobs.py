@@ -72,25 +72,33 @@ def init_key_count(wh: Warehouse, tx_state: DataFrame, buckets: int = 64,
     """Seed the key set from the stored state.  The key set is bucketed by
     tx_id, so the per-micro-batch anti-join reads it without a shuffle."""
     keys = tx_state.where(F.col("tx_id").isNotNull()).select("tx_id").distinct()
-    wh.save(keys, keys_table, bucket_by=["tx_id"], buckets=buckets)
+    wh.save(keys.withColumn("added_by", F.lit("start")), keys_table, bucket_by=["tx_id"], buckets=buckets)
     wh.replace_table(count_table, wh.table(keys_table).agg(
-        F.count(F.lit(1)).cast("bigint").alias("transactions_cnt")))
+        F.count(F.lit(1)).cast("bigint").alias("transactions_cnt"), F.lit("start").alias("counted_to")))
 
 
 def count_keys_stream(wh: Warehouse, changes: DataFrame, checkpoint: str, once: bool = True,
                       keys_table: str = "transaction_keys", count_table: str = "transaction_key_count"):
     """Keep the number of distinct transaction keys (stored or seen in any
-    change line with a key) current.  The key set is a bucketed table grown by
-    an anti-join per micro-batch, so no key set is held in memory; the count
-    table is rewritten after each micro-batch."""
+    change line with a key) current.
+
+    Each micro-batch adds the number of its new keys to the stored count, so no
+    key is counted again later.  Keys and count name the micro-batch that wrote
+    them: one that runs again, as happens after a stop between the two writes,
+    doesn't take its own keys for known ones, and is not added twice."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new = (batch.where(F.col("tx_id").isNotNull()).select("tx_id").distinct()
-               .join(wh.table(keys_table), "tx_id", "left_anti"))
+        run = f"{checkpoint}#{batch_id}"
+        wh.recover(count_table)
+        total, counted_to = wh.table(count_table).first()
+        if counted_to == run:
+            return
+        known = wh.table(keys_table).where(F.col("added_by") != run)
+        new = batch.where(F.col("tx_id").isNotNull()).select("tx_id").distinct().join(known, "tx_id", "left_anti")
         # staged first: the key table is read and appended in one step
-        staged = wh.save(new, f"{keys_table}__new")
+        staged = wh.save(new.withColumn("added_by", F.lit(run)), f"{keys_table}__new")
         wh.append(staged, keys_table)
-        wh.replace_table(count_table, wh.table(keys_table).agg(
-            F.count(F.lit(1)).cast("bigint").alias("transactions_cnt")))
+        wh.replace_table(count_table, staged.agg(
+            (F.count(F.lit(1)) + total).cast("bigint").alias("transactions_cnt"), F.lit(run).alias("counted_to")))
 
     return _start(_writer(changes, checkpoint, once).foreachBatch(apply).start(), once)
 

@@ -100,6 +100,37 @@ def test_mart_stream_resumes_after_a_stop_before_the_rebuild(spark, monkeypatch,
     assert [(str(r["dt"]), r["tx_cnt"]) for r in wh.table("revenue_mart").collect()] == [("2025-03-05", 1)]
 
 
+def test_key_count_is_right_after_a_stop_between_its_writes(spark, monkeypatch):
+    wh, root = _warehouse(spark), run_folder(spark, "key_count_test")
+    streams.init_key_count(wh, wh.table("transactions"), buckets=2)
+
+    def run(*keys):
+        _changes(spark, [(k, "2025-03-05T08:00:00Z", n) for n, k in enumerate(keys)]).write.mode("append").parquet(f"{root}/t")
+        streams.count_keys_stream(wh, spark.readStream.schema(TXN_CHANGES_SCHEMA).parquet(f"{root}/t"), f"{root}/checkpoint")
+        return wh.table("transaction_key_count").first()["transactions_cnt"]
+
+    assert run("a", "b", "b", None) == 2
+    replace = Warehouse.replace_table
+
+    def stop(self, table, rows, **layout):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(Warehouse, "replace_table", stop)
+        with pytest.raises(Exception, match="stopped"):
+            run("c", "b")
+
+    def stop_after(self, table, rows, **layout):
+        replace(self, table, rows, **layout)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(Warehouse, "replace_table", stop_after)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    assert run("d") == 4
+
+
 def test_csv_export_keeps_values(spark):
     rows = [(" m ", 1), ("", 2), (None, 3), ('say "x", y', 4), ("two\nlines", 5), ("back\\slash", 6)]
     df, path = spark.createDataFrame(rows, "name string, n int"), run_folder(spark, "csv_test")
