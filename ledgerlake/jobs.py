@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import changes as ch
-from ledgerlake.operators import checks, feeds, history, reports, revenue, validate
+from ledgerlake.operators import changelog, checks, feeds, history, payers, reports, revenue, validate
 from ledgerlake.plans import ingest, refresh, tracks
 from ledgerlake.plans.replay import replay_batches as _replay
 from ledgerlake.plans.warehouse import Warehouse
@@ -563,9 +563,48 @@ def segment_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue by country and merchant category, as they were when each
     payment happened."""
     _start(spark)
+    return history.segment_revenue(revenue.live(_newest_transactions(spark, folder)), merchant_history(spark, folder))
+
+
+def _newest_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    tx, c = _tables(spark, folder, "txn_state", "txn_changes")
+    return ch.newest_rows(tx, validate.valid_transaction_changes(c, once=False), "tx_id")
+
+
+def transaction_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """What each delivery changed in the live transactions, stored by batch so
+    that readers take up new batches only."""
+    _start(spark)
+    tx, c = _tables(spark, folder, "txn_state", "txn_changes")
+    records = changelog.transaction_changelog(tx, validate.valid_transaction_changes(c, once=False))
+    wh = _warehouse(spark, "transaction_changelog")
+    return wh.save(records, "changelog", partition_by=["batch_no"]).select(*records.columns)
+
+
+def revenue_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How each delivery revised the revenue and count of every day."""
+    _start(spark)
     tx, c = _tables(spark, folder, "txn_state", "txn_changes")
-    now = ch.newest_rows(tx, validate.valid_transaction_changes(c, once=False), "tx_id")
-    return history.segment_revenue(revenue.live(now), merchant_history(spark, folder))
+    records = changelog.transaction_changelog(tx, validate.valid_transaction_changes(c, once=False))
+    return changelog.revenue_revisions(revenue.live(tx), records)
+
+
+def new_and_returning_payers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers of each merchant and day, and how many are new there."""
+    _start(spark)
+    return payers.new_and_returning_payers(_newest_transactions(spark, folder))
+
+
+def repeated_charges(spark: SparkSession, folder: str, window: _dt.timedelta = _dt.timedelta(hours=24)) -> DataFrame:
+    """Payments that probably charged a customer twice."""
+    _start(spark)
+    return payers.repeated_charges(_newest_transactions(spark, folder), window)
+
+
+def incomplete_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered files that are missing or lack lines."""
+    _start(spark)
+    return reports.incomplete_deliveries(*_tables(spark, folder, "txn_changes", "merchant_changes"))
 
 
 def merchant_sync_feed(spark: SparkSession, folder: str, copy: DataFrame | None = None) -> DataFrame:

@@ -39,7 +39,9 @@ ODD = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
                                   "refresh_revenue_mart", "unknown_merchants", "soft_upsert_run",
                                   "refresh_affected_days", "merge_transactions",
                                   "merchant_daily_activity", "merchant_history", "segment_revenue",
-                                  "merchant_sync_feed", "withdraw_batch"])
+                                  "merchant_sync_feed", "withdraw_batch", "transaction_changelog",
+                                  "revenue_revisions", "new_and_returning_payers", "repeated_charges",
+                                  "incomplete_deliveries"])
 def test_job_matches_sql_on_odd_rows(spark, name):
     df = getattr(jobs, name)(spark, ODD)
     assert_same(df, ODD, reference_sql(name), RUN_TIME_COLUMNS.get(name, ()))
