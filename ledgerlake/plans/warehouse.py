@@ -20,6 +20,7 @@ import re
 import uuid
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +69,13 @@ class Warehouse:
             w = w.partitionBy(*partition_by)
         if bucket_by:
             w = w.bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
-        w.saveAsTable(self.name(table))
+        try:
+            w.saveAsTable(self.name(table))
+        except PySparkException as error:
+            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+                raise
+            # A run that was cut short left files without a table; the new ones go beside them.
+            w.option("path", f"{self.location}/{table}-{uuid.uuid4().hex[:12]}").saveAsTable(self.name(table))
         self.spark.catalog.refreshTable(self.name(table))
         return self.table(table)
 

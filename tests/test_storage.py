@@ -85,6 +85,13 @@ def test_interrupted_rewrite_is_finished_by_the_next_run(spark, monkeypatch):
     assert wh.recover("transactions") is False
 
 
+def test_files_of_a_table_that_was_never_registered_do_not_stop_a_run(spark):
+    wh = Warehouse(spark, run_folder(spark, "storage_test"))
+    spark.range(3).write.parquet(f"{wh.location}/half_written")
+    for n in (5, 6):
+        assert wh.save(spark.range(n), "half_written").count() == n
+
+
 def test_second_ingest_of_same_feed_changes_nothing(spark):
     wh = Warehouse(spark, run_folder(spark, "storage_test"))
     ingest.create_transactions(wh, _state(spark))
