@@ -10,6 +10,7 @@ into a fresh warehouse under the session's shared folder
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Collection
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import changes as ch
 from ledgerlake.operators import changelog, checks, feeds, history, payers, reports, revenue, validate
-from ledgerlake.plans import ingest, refresh, tracks
+from ledgerlake.plans import erase, ingest, refresh, tracks
 from ledgerlake.plans.replay import replay_batches as _replay
 from ledgerlake.plans.warehouse import Warehouse
 from ledgerlake.plans.withdraw import withdraw_batch as _withdraw
@@ -544,6 +545,18 @@ def withdraw_batch(spark: SparkSession, folder: str, batch_no: int | None = None
     return _withdraw(wh, batch_no, run_ts)
 
 
+def erase_users(spark: SparkSession, folder: str, users: Collection[str] = ("u_0007919",)) -> DataFrame:
+    """Erase users from the stored transactions and all delivered lines; revenue
+    stays.  Returns the changed rows by table and by day or delivered file."""
+    _start(spark)
+    tx, c, lines = _tables(spark, folder, "txn_state", "txn_changes", "txn_raw_lines")
+    wh = _warehouse(spark, "erase_users")
+    ingest.create_transactions(wh, tx, "txn_state")
+    erase.keep_delivery(wh, c, "txn_changes")
+    erase.keep_delivery(wh, lines, "txn_raw_lines")
+    return erase.erase_users(wh, users, "txn_state")
+
+
 # ------------------------------------------------------------ history
 
 

@@ -27,6 +27,14 @@ from pyspark.sql import functions as F
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
+# How folders and partition lists name the partition of rows without a value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _partition(column: str, value: str) -> str:
+    return f"PARTITION ({column} = {'null' if value == _NO_VALUE else repr(value)})"
+
+
 def _check_name(name: str) -> str:
     if not _NAME.match(name):
         raise ValueError(f"bad identifier {name!r}")
@@ -114,13 +122,13 @@ class Warehouse:
         ones.  Doing so twice changes nothing."""
         name, stored = self.name(table), set(self.partition_values(table, column))
         for value in written:
-            part, place = f"PARTITION ({column} = '{value}')", f"'{folder}/{column}={value}'"
+            part, place = _partition(column, value), f"'{folder}/{column}={value}'"
             self.spark.sql(f"ALTER TABLE {name} {part} SET LOCATION {place}" if value in stored
                            else f"ALTER TABLE {name} ADD {part} LOCATION {place}")
         for value in stored.intersection(emptied):
             # Dropping a partition deletes what it points at, so it points at nothing first.
-            self.spark.sql(f"ALTER TABLE {name} PARTITION ({column} = '{value}') SET LOCATION '{folder}/{column}={value}'")
-            self.spark.sql(f"ALTER TABLE {name} DROP PARTITION ({column} = '{value}')")
+            self.spark.sql(f"ALTER TABLE {name} {_partition(column, value)} SET LOCATION '{folder}/{column}={value}'")
+            self.spark.sql(f"ALTER TABLE {name} DROP {_partition(column, value)}")
         self.spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ('pending_parts')")
         self.spark.catalog.refreshTable(name)
 

@@ -105,6 +105,32 @@ def parse_lines(lines: DataFrame, fields=TXN_WIRE_FIELDS, keep=()) -> DataFrame:
                      F.when(bad, F.col("line")).alias(CORRUPT))
 
 
+# A JSON string with its quotes, and a field with a text, number or word as its value.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NAME_PART = rf'{_STRING}\s*+:\s*+'
+_FIELD = rf'{_NAME_PART}(?:{_STRING}|[^\s"{{}}\[\],:]++)'
+
+
+def replace_value(line: str, field: str, values: list[str], new: str) -> Column:
+    """A line that holds one JSON object, with `new` as the value of `field` where it
+    is one of `values`; every other character stays.  Fields of nested objects
+    are other fields.
+
+    The line is cut into fields, texts and what lies between them, so that brackets
+    within texts don't count when the depth is followed."""
+    pieces = F.regexp_extract_all(line, F.lit(rf'(?s){_FIELD}|{_STRING}|[^"]++'), F.lit(0))
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+
+    def add(done: Column, piece: Column) -> Column:
+        is_text = piece.startswith('"')
+        opened = F.length(F.regexp_replace(piece, r"[^{\[]", "")) - F.length(F.regexp_replace(piece, r"[^}\]]", ""))
+        own = F.from_json(F.concat(F.lit("{"), piece, F.lit("}")), StructType([StructField(field, StringType())]))[field]
+        named = F.regexp_replace(piece, rf"(?s)^({_NAME_PART}).*$", f'$1"{new}"')
+        return F.struct((done["depth"] + F.when(is_text, 0).otherwise(opened)).alias("depth"),
+                        F.concat(done["text"], F.when(is_text & (done["depth"] == 1) & own.isin(values), named).otherwise(piece)).alias("text"))
+    return F.aggregate(pieces, start, add, lambda done: done["text"])
+
+
 def line_reason(change_reason: Column) -> Column:
     """First reason a parsed line cannot be used, or None: it is empty, not one
     JSON object, or holds a change that fails a rule."""

@@ -41,7 +41,7 @@ ODD = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
                                   "merchant_daily_activity", "merchant_history", "segment_revenue",
                                   "merchant_sync_feed", "withdraw_batch", "transaction_changelog",
                                   "revenue_revisions", "new_and_returning_payers", "repeated_charges",
-                                  "incomplete_deliveries"])
+                                  "incomplete_deliveries", "erase_users"])
 def test_job_matches_sql_on_odd_rows(spark, name):
     df = getattr(jobs, name)(spark, ODD)
     assert_same(df, ODD, reference_sql(name), RUN_TIME_COLUMNS.get(name, ()))
