@@ -9,6 +9,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Bytes of text whose keys one part takes.
+PART_BYTES = 64 << 20
+
+
+def part_count(docs: DataFrame, text_col: str) -> int:
+    """Parts to deal the keys of all texts to, so that one part's keys fit a task
+    whatever the size of the corpus."""
+    size = docs.agg(F.sum(F.octet_length(text_col).cast("long"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
 
 
 def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -23,6 +35,17 @@ def dealt(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     yield from zip(found.tolist(), np.split(order, starts[1:]))
 
 
+def tally(rows: np.ndarray) -> np.ndarray:
+    """The rows that occur in a sorted array, and how often each does."""
+    starts, lengths = runs(rows)
+    return np.stack([rows[starts], lengths]).astype("<u4")
+
+
+def from_tally(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    found, lengths = np.frombuffer(data, "<u4").astype(np.int64).reshape(2, -1)
+    return found, lengths
+
+
 def cut_bytes(keys: np.ndarray, width: int) -> bytes:
     """The lowest `width` bytes of each key."""
     return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.packed_keys import cut_bytes, dealt, from_bytes, part_of, runs
+from ledgerlake.llm.packed_keys import cut_bytes, dealt, from_bytes, from_tally, part_count, part_of, runs, tally
 from ledgerlake.llm.suffix_order import deep_shallow_order
 from ledgerlake.llm.text_bytes import Chunk, chunks, mix, prefix_sums
 from ledgerlake.session import shared_root
@@ -96,11 +96,12 @@ def _deal_segments(length: int, parts: int):
             if not documents:
                 continue
             document, item, key, content = map(np.concatenate, (documents, items, keys, contents))
-            ids = batch.column(0).to_numpy().astype("<i8").tobytes()
-            rows = [dict(part=block % parts, block=block, ids=ids, texts=batch.column(1).to_numpy().astype("<i8").tobytes())]
+            ids = batch.column(0).to_numpy().astype("<i8")
+            rows = [dict(part=block % parts, block=block, ids=ids.tobytes(), texts=batch.column(1).to_numpy().astype("<i8").tobytes())]
             for part, own in dealt(part_of(key, parts)):
-                rows.append(dict(part=part, block=block, ids=ids, segments=item[own].tobytes(), keys=cut_bytes(key[own], KEY_BYTES),
-                                 counts=np.bincount(document[own], minlength=batch.num_rows).astype("<u4").tobytes(),
+                counts = tally(document[own])
+                rows.append(dict(part=part, block=block, ids=ids[counts[0]].tobytes(), segments=item[own].tobytes(),
+                                 keys=cut_bytes(key[own], KEY_BYTES), counts=counts.tobytes(),
                                  contents=cut_bytes(content[own], CONTENT_BYTES)))
             yield pa.RecordBatch.from_pylist(rows, _DEAL_SCHEMA)
     return deal
@@ -112,8 +113,8 @@ def _judge_segments(group: pa.Table) -> pa.Table:
     rows = group.to_pylist()
     out, rows = [r for r in rows if r["texts"]], [r for r in rows if not r["texts"]]
     if rows:
-        counts = [np.frombuffer(r["counts"], "<u4") for r in rows]
-        ids = np.concatenate([np.repeat(np.frombuffer(r["ids"], "<i8"), c) for r, c in zip(rows, counts)])
+        counts = [from_tally(r["counts"]) for r in rows]
+        ids = np.concatenate([np.repeat(np.frombuffer(r["ids"], "<i8"), often) for r, (_, often) in zip(rows, counts)])
         item = np.concatenate([np.frombuffer(r["segments"], _SEGMENT) for r in rows])
         key = np.concatenate([from_bytes(r["keys"], KEY_BYTES) for r in rows])
         same = mix(key * np.uint64(0x9FB21C651E98DF25) + np.concatenate([from_bytes(r["contents"], CONTENT_BYTES) for r in rows]))
@@ -125,12 +126,12 @@ def _judge_segments(group: pa.Table) -> pa.Table:
         kinds = np.sort(key[order[starts]])
         at, number = runs(kinds)
         shared = np.isin(key, kinds[at[number > 1]])
-        edges = np.cumsum([0, *(int(c.sum()) for c in counts)])
+        edges = np.cumsum([0, *(int(often.sum()) for _, often in counts)])
         for row, count, a, b in zip(rows, counts, edges, edges[1:]):
             keep = (repeat | shared)[a:b]
-            document = np.repeat(np.arange(len(count)), count)[keep]
-            out.append(row | dict(ids=None, counts=np.bincount(document, minlength=len(count)).astype("<u4").tobytes(), segments=item[a:b][keep].tobytes(),
-                                  keys=cut_bytes(key[a:b][keep], KEY_BYTES), contents=repeat[a:b][keep].astype(np.uint8).tobytes()))
+            if keep.any():
+                out.append(row | dict(ids=None, counts=tally(np.repeat(*count)[keep]).tobytes(), segments=item[a:b][keep].tobytes(),
+                                      keys=cut_bytes(key[a:b][keep], KEY_BYTES), contents=repeat[a:b][keep].astype(np.uint8).tobytes()))
     return pa.Table.from_pylist(out, _DEAL_SCHEMA)
 
 
@@ -151,12 +152,11 @@ def _gather_documents(length: int):
         about = next(r for r in rows if r["texts"])
         ids, texts = np.frombuffer(about["ids"], "<i8"), np.frombuffer(about["texts"], "<i8")
         rows = [r for r in rows if r["segments"]]
-        counts = np.array([np.frombuffer(r["counts"], "<u4") for r in rows], np.int64).reshape(-1, len(ids))
-        document = np.concatenate([np.empty(0, np.int64), *(np.repeat(np.arange(len(ids)), c) for c in counts)])
+        document = np.concatenate([np.empty(0, np.int64), *(np.repeat(*from_tally(r["counts"])) for r in rows)])
         item = np.concatenate([np.empty(0, _SEGMENT), *(np.frombuffer(r["segments"], _SEGMENT) for r in rows)])
         repeat = np.concatenate([np.empty(0, np.uint8), *(np.frombuffer(r["contents"], np.uint8) for r in rows)]) == 1
         key = np.concatenate([np.empty(0, np.uint64), *(from_bytes(r["keys"], KEY_BYTES) | np.uint64(r["part"] << 8 * KEY_BYTES) for r in rows)])
-        order, edges, out = np.argsort(document, kind="stable"), np.cumsum(np.append(0, counts.sum(0))), []
+        order, edges, out = np.argsort(document, kind="stable"), np.cumsum(np.append(0, np.bincount(document, minlength=len(ids)))), []
         for k in np.flatnonzero(np.diff(edges)).tolist():
             own = order[edges[k]:edges[k + 1]]
             gone, left = item[own[repeat[own]]], own[~repeat[own]]
@@ -275,7 +275,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     give the same rows in the same order when read again, as a stored table does.
     """
     shared_root(docs.sparkSession)
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = part_count(docs, text_col)
     docs = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
             .where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text"))
     found = (docs.mapInArrow(_deal_segments(length, parts), _DEAL)

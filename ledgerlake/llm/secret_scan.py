@@ -34,17 +34,32 @@ RANDOM_FROM = 1.0
 def _spans(text: Column, kind: str) -> Column:
     r"""Leftmost non-overlapping matches of a kind, with code-point positions.
     Each step takes the text from the last match's end (\G) through the next
-    match, so the running sum of lengths gives the positions."""
+    match, so the running sum of lengths gives the positions.  It runs over
+    groups of matches, as many as there are matches in each: adding to one long
+    array would copy all earlier matches every time."""
     step, rank = F.lit(rf"(?s)\G.*?({PATTERNS[kind]})"), KINDS.index(kind)
     taken = F.arrays_zip(F.regexp_extract_all(text, step, F.lit(0)).alias("taken"), F.regexp_extract_all(text, step, F.lit(1)).alias("match"))
-    nothing = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,rank:int,end:int,token:string>>)").alias("spans"))
+    span_type = "array<struct<start:int,rank:int,end:int,token:string>>"
+    nothing = F.expr(f"cast(array() as {span_type})")
 
     def add(state: Column, found: Column) -> Column:
         end = state["at"] + F.length(found["taken"])
         span = F.struct((end - F.length(found["match"])).alias("start"), F.lit(rank).alias("rank"), end.alias("end"), found["match"].alias("token"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-    spans = F.aggregate(taken, nothing, add, lambda state: state["spans"])
-    return F.when(text.rlike(PATTERNS[kind]), spans).otherwise(nothing["spans"])
+
+    def add_group(state: Column, group: Column) -> Column:
+        own = F.aggregate(group, F.struct(state["at"].alias("at"), nothing.alias("spans")), add)
+        # Wrapped in an array, so that it is worked out once for both uses.
+        return F.aggregate(F.array(own), state, lambda all_, new: F.struct(
+            new["at"].alias("at"), F.concat(all_["groups"], F.array(new["spans"])).alias("groups")))
+
+    def in_groups(found: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(found))).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.size(found) - 1, size), lambda at: F.slice(found, at + 1, size))
+    groups = F.aggregate(F.array(taken), F.expr("cast(array() as array<array<struct<taken:string,match:string>>>)"), lambda _, found: in_groups(found))
+    start = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<{span_type}>)").alias("groups"))
+    spans = F.aggregate(groups, start, add_group, lambda state: F.flatten(state["groups"]))
+    return F.when(text.rlike(PATTERNS[kind]), spans).otherwise(nothing)
 
 
 def find_fixed(text: Column) -> Column:

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected_components
-from ledgerlake.llm.packed_keys import cut_bytes, dealt, from_bytes, part_of, runs
+from ledgerlake.llm.packed_keys import cut_bytes, dealt, from_bytes, from_tally, part_count, part_of, runs, tally
 from ledgerlake.llm.text_bytes import chunks, mix, word_hashes
 from ledgerlake.session import shared_root
 
@@ -84,10 +84,10 @@ def _deal_tokens(words: int, parts: int):
             del sets
             ids = batch.column(0).to_numpy().astype("<i8")
             rows = [dict(part=block % parts, block=block, ids=ids.tobytes(), sizes=sizes.tobytes(), sets=keys.tobytes())]
-            first_keys = keys[:, 0].tobytes() if len(keys) else b""
             for part, own in dealt(part_of(tokens, parts)):
-                rows.append(dict(part=part, block=block, sets=first_keys, tokens=cut_bytes(tokens[own], TOKEN_BYTES),
-                                 counts=np.bincount(row[own], minlength=len(sizes)).astype("<u4").tobytes()))
+                counts = tally(row[own])
+                rows.append(dict(part=part, block=block, sets=keys[counts[0], 0].tobytes(), tokens=cut_bytes(tokens[own], TOKEN_BYTES),
+                                 counts=counts.tobytes()))
             yield pa.RecordBatch.from_pylist(rows, _DEAL_SCHEMA)
     return deal
 
@@ -101,7 +101,7 @@ def _keep_shared(group: pa.Table) -> pa.Table:
     if dealt_rows:
         tokens = [from_bytes(r["tokens"], TOKEN_BYTES) for r in dealt_rows]
         edges = np.cumsum([0, *map(len, tokens)])
-        sets = np.concatenate([np.repeat(np.frombuffer(r["sets"], "<u8"), np.frombuffer(r["counts"], "<u4")) for r in dealt_rows])
+        sets = np.concatenate([np.repeat(np.frombuffer(r["sets"], "<u8"), from_tally(r["counts"])[1]) for r in dealt_rows])
         every = np.concatenate(tokens)
         order = np.lexsort((sets, every))
         starts, lengths = runs(every[order])
@@ -112,10 +112,9 @@ def _keep_shared(group: pa.Table) -> pa.Table:
         rank[order] = np.repeat(np.minimum(np.log2(different) * 8, 255).astype(np.uint8), lengths)
         for row, own, a, b in zip(dealt_rows, tokens, edges, edges[1:]):
             shared = rank[a:b] > 0
-            counts = np.frombuffer(row["counts"], "<u4")
-            documents = np.repeat(np.arange(len(counts)), counts)[shared]
-            out.append(row | dict(sets=None, tokens=cut_bytes(own[shared], TOKEN_BYTES), ranks=rank[a:b][shared].tobytes(),
-                                  counts=np.bincount(documents, minlength=len(counts)).astype("<u4").tobytes()))
+            if shared.any():
+                out.append(row | dict(sets=None, tokens=cut_bytes(own[shared], TOKEN_BYTES), ranks=rank[a:b][shared].tobytes(),
+                                      counts=tally(np.repeat(*from_tally(row["counts"]))[shared]).tobytes()))
     return pa.Table.from_pylist(out, _DEAL_SCHEMA)
 
 
@@ -127,11 +126,10 @@ def _gather_documents(percent: int):
         about = next(r for r in rows if r["ids"] is not None)
         ids, sizes = np.frombuffer(about["ids"], "<i8"), np.frombuffer(about["sizes"], "<u4").astype(np.int64)
         rows = [r for r in rows if r["tokens"]]
-        counts = np.array([np.frombuffer(r["counts"], "<u4") for r in rows], np.int64).reshape(-1, len(ids))
-        document = np.concatenate([np.empty(0, np.int64), *(np.repeat(np.arange(len(ids)), c) for c in counts)])
+        document = np.concatenate([np.empty(0, np.int64), *(np.repeat(*from_tally(r["counts"])) for r in rows)])
         tokens = np.concatenate([np.empty(0, np.uint64), *(from_bytes(r["tokens"], TOKEN_BYTES) | np.uint64(r["part"] << 8 * TOKEN_BYTES) for r in rows)])
         ranks = np.concatenate([np.empty(0, np.uint8), *(np.frombuffer(r["ranks"], np.uint8) for r in rows)])
-        order, edges = np.argsort(document, kind="stable"), np.cumsum(np.append(0, counts.sum(0)))
+        order, edges = np.argsort(document, kind="stable"), np.cumsum(np.append(0, np.bincount(document, minlength=len(ids))))
         tokens, ranks, out = tokens[order], ranks[order], []
         for k, (a, b) in enumerate(zip(edges.tolist(), edges[1:].tolist())):
             enough = sizes[k] > 0 and 100 * (b - a) >= percent * sizes[k]
@@ -220,7 +218,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     as a stored table does, so that lost tasks can be repeated.
     """
     shared_root(docs.sparkSession)
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = part_count(docs, text_col)
     sets = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string")).where("id is not null")
             .mapInArrow(_deal_tokens(words, parts), _DEAL)
             .groupBy("part").applyInArrow(_keep_shared, _DEAL)
