@@ -1,3 +1,4 @@
+-- Rows that lose a user's id, by table and by day or delivered file.
 WITH lines AS (
     SELECT src_file, line, ltrim(trim(line, E' \t\r\n'), chr(65279)) AS object FROM txn_raw_lines
 ), held AS (
