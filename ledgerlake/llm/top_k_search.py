@@ -10,9 +10,10 @@ is verified by whole products, so the result is exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
@@ -122,6 +123,14 @@ def _search(k: int, width: int):
     return search
 
 
+def _count_edges(edges: list[float], side: str) -> Callable[[Column], Column]:
+    """How many edges of query blocks lie below a value, or (side right) at it, too."""
+    @F.pandas_udf("long")
+    def count(values: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(edges, values, side=side))
+    return count
+
+
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -138,7 +147,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20, rows_per_block
     with 0.
 
     Query blocks meet buckets one pair at a time; no task holds more than
-    one block of each.
+    one block of each.  Queries are put in blocks by the least length that can
+    reach their k-th best score, so a bucket is sent only to blocks for which
+    its vectors are long enough.
     """
     shared_root(queries.sparkSession)
 
@@ -149,17 +160,28 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20, rows_per_block
     queries, candidates = once(queries).checkpoint(), once(candidates).checkpoint()
     (asked, width), (rows, other_width) = (t.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first() for t in (queries, candidates))
     query_blocks, width = 2 * asked // rows_per_block + 1, max(width, other_width)
-    length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    squares = lambda vector: F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    length = squares("vector")
     # The first bucket holds the longest vectors.
     buckets = (candidates.select(length.alias("length"), "vec_id", "vector")
                .repartitionByRange(rows // rows_per_block + 1, F.desc("length"), "vec_id").sortWithinPartitions(F.desc("length"), "vec_id")
                .select("vec_id", "vector").mapInArrow(_to_blocks(rows_per_block), "bucket long, vec_id long, vector array<long>")
-               .groupBy("bucket").agg(F.collect_list(F.struct("vec_id", "vector")).alias("vectors")).checkpoint())
+               .groupBy("bucket").agg(F.collect_list(F.struct("vec_id", "vector")).alias("vectors"), F.max(F.sqrt(length)).alias("longest")).checkpoint())
 
     def search(asking: DataFrame, among: DataFrame) -> DataFrame:
-        blocks = (asking.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).alias("query_block"))
+        # The margin covers rounding; without a positive floor any vector may do.
+        needed = F.when(F.col("floor") > 0, F.col("floor") / F.sqrt(length) * (1 - 1e-9)).otherwise(-1.0)
+        asking = asking.withColumn("needed", needed)
+        shares = [i / query_blocks for i in range(1, query_blocks)]
+        edges = asking.agg(F.percentile_approx("needed", shares, max(10_000, 20 * query_blocks))).first()[0] if shares else []
+        below, up_to = _count_edges(edges or [], "left"), _count_edges(edges or [], "right")
+        # Queries that lie on several equal edges are spread over the blocks between them.
+        first, last = below(F.col("needed")), up_to(F.col("needed"))
+        blocks = (asking.select("vec_id", "vector", "floor", first.alias("first"), last.alias("last"))
+                  .groupBy((F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("last") - F.col("first") + 1)).alias("query_block"))
                   .agg(F.collect_list(F.struct("vec_id", "vector", "floor")).alias("queries")))
-        return (among.withColumn("query_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1).cast("long"))))
+        return (among.withColumn("last", up_to(F.col("longest")))
+                .withColumn("query_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("last"))))
                 .repartition(max(1, min(query_blocks * (rows // rows_per_block + 1), 10_000)), "query_block", "bucket")
                 .join(blocks, "query_block").select("queries", "vectors").mapInArrow(_search(k, width), _HIT))
 
