@@ -64,10 +64,12 @@ def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return queries @ vectors.T
 
 
-def search_bucket(query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
-                  k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def search_bucket(query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, floor_ids: np.ndarray, ids: np.ndarray,
+                  vectors: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The k best of one bucket for each query, ties to smaller ids, without
-    those that cannot reach the query's floor.  `vectors` fall in length."""
+    those that cannot reach the query's floor, its k-th best score so far.  An equal
+    score counts only with a smaller id than the floor's, so copies of one vector
+    don't come back from every bucket.  `vectors` fall in length."""
     lengths = np.sqrt((vectors.astype(np.float64) ** 2).sum(1))
     own = np.sqrt((queries.astype(np.float64) ** 2).sum(1))
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -79,7 +81,7 @@ def search_bucket(query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray
         axis, most = np.arccos(np.clip(queries[q, focus] / own[q], -1, 1)), np.arccos(min(cosine[q], 1.0)) + 1e-6
         share = vectors[:, focus] / np.maximum(lengths, 1e-12)
         near = np.flatnonzero((share >= np.cos(min(np.pi, axis + most)) - 1e-9) & (share <= np.cos(max(0.0, axis - most)) + 1e-9))
-        yield _best(query_ids[q:q + 1], queries[q:q + 1], floors[q:q + 1], ids[near], vectors[near], k)
+        yield _best(query_ids[q:q + 1], queries[q:q + 1], floors[q:q + 1], floor_ids[q:q + 1], ids[near], vectors[near], k)
     # Queries with like floors share a product over the vectors long enough for any of them.
     rest = np.flatnonzero(cosine < COORDINATE_FROM)
     least = np.where(floors > 0, floors / np.maximum(own, 1e-12), 0)[rest]
@@ -87,14 +89,15 @@ def search_bucket(query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray
     for at in range(0, len(rest), 256):
         some = rest[at:at + 256]
         reach = int(np.searchsorted(-lengths, -(least[at] - 1e-6), side="right")) if least[at] > 0 else len(ids)
-        yield _best(query_ids[some], queries[some], floors[some], ids[:reach], vectors[:reach], k)
+        yield _best(query_ids[some], queries[some], floors[some], floor_ids[some], ids[:reach], vectors[:reach], k)
 
 
-def _best(query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
-          k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _best(query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, floor_ids: np.ndarray, ids: np.ndarray,
+          vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     order = np.argsort(ids, kind="stable")
     ids, scores = ids[order], _products(queries, vectors[order])
-    live = (scores >= floors[:, None]) & (ids[None] != query_ids[:, None])
+    better = (scores > floors[:, None]) | (scores == floors[:, None]) & (ids[None] < floor_ids[:, None])
+    live = better & (ids[None] != query_ids[:, None])
     row, column = [], []
     for q in range(len(queries)):
         found = np.flatnonzero(live[q])
@@ -118,7 +121,8 @@ def _search(k: int, width: int):
                 ids, vectors = _matrix(given, width)
                 order = np.lexsort((ids, -(vectors.astype(np.float64) ** 2).sum(1)))
                 floors = np.array([LOWEST if q["floor"] is None else q["floor"] for q in asked])
-                for found in search_bucket(query_ids, queries, floors, ids[order], vectors[order], k):
+                floor_ids = np.array([0 if q["floor_id"] is None else q["floor_id"] for q in asked])
+                for found in search_bucket(query_ids, queries, floors, floor_ids, ids[order], vectors[order], k):
                     yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["query_id", "vec_id", "score"])
     return search
 
@@ -177,15 +181,16 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20, rows_per_block
         below, up_to = _count_edges(edges or [], "left"), _count_edges(edges or [], "right")
         # Queries that lie on several equal edges are spread over the blocks between them.
         first, last = below(F.col("needed")), up_to(F.col("needed"))
-        blocks = (asking.select("vec_id", "vector", "floor", first.alias("first"), last.alias("last"))
+        blocks = (asking.select("vec_id", "vector", "floor", "floor_id", first.alias("first"), last.alias("last"))
                   .groupBy((F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("last") - F.col("first") + 1)).alias("query_block"))
-                  .agg(F.collect_list(F.struct("vec_id", "vector", "floor")).alias("queries")))
+                  .agg(F.collect_list(F.struct("vec_id", "vector", "floor", "floor_id")).alias("queries")))
         return (among.withColumn("last", up_to(F.col("longest")))
                 .withColumn("query_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("last"))))
                 .repartition(max(1, min(query_blocks * (rows // rows_per_block + 1), 10_000)), "query_block", "bucket")
                 .join(blocks, "query_block").select("queries", "vectors").mapInArrow(_search(k, width), _HIT))
 
-    best = search(queries.withColumn("floor", F.lit(None).cast("long")), buckets.where("bucket = 0")).checkpoint()
-    floors = _ranked(best, k).where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
+    best = search(queries.withColumns({c: F.lit(None).cast("long") for c in ("floor", "floor_id")}), buckets.where("bucket = 0")).checkpoint()
+    floors = _ranked(best, k).where(F.col("rank") == k).select(
+        F.col("query_id").alias("vec_id"), F.col("score").alias("floor"), F.col("vec_id").alias("floor_id"))
     more = search(queries.join(floors, "vec_id", "left"), buckets.where("bucket > 0"))
     return _ranked(best.unionByName(more), k).select("query_id", "rank", "vec_id", "score")
