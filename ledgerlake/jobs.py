@@ -486,6 +486,17 @@ def refresh_affected_days(spark: SparkSession, folder: str) -> DataFrame:
     return _refresh_affected(spark, folder, "refresh_affected_days")[2]
 
 
+def update_mart_by_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the mart from the stored state, then ingest both feeds and add to it
+    just what they changed."""
+    run_ts = _start(spark)
+    tx, m, c, mc = _tables(spark, folder, "txn_state", "merchant_state", "txn_changes", "merchant_changes")
+    wh = _loaded(spark, folder, "update_mart_by_difference", transactions=False, mart=False)
+    ingest.create_transactions(wh, tx, index_buckets=bucket_count(tx))
+    refresh.create_mart(wh, revenue.revenue_by_day(revenue.live(tx), revenue.live(m), run_ts))
+    return refresh.update_by_difference(wh, c, mc, run_ts)
+
+
 def mart_rebuild_equivalence(spark: SparkSession, folder: str) -> DataFrame:
     """Check the affected-days refresh against a full rebuild: after the
     refresh, every group whose mart figures differ from a rebuild over the

@@ -79,17 +79,17 @@ def newest_rows(state: DataFrame, valid_changes: DataFrame, key: str) -> DataFra
 
 
 def rank_versions(state: DataFrame, latest: DataFrame, key: str, order: Sequence[str] = NEWEST_ORDER,
-                  former: str | None = None) -> DataFrame:
+                  former: Column | None = None) -> DataFrame:
     """Versions of every key in `latest` (changes, few for each key): these and
     the stored rows, with `_place` 1 for the one that is kept and `_stored`
-    telling stored rows.  `former` names a column whose stored value comes along
-    as `_former` in every version.
+    telling stored rows.  The value of `former` in the stored row comes along as
+    `_former` in every version.
 
     Only the stored rows of touched keys take part (a semi-join), so untouched
     state is never shuffled with the changes."""
     versions = merge_versions(state.join(latest.select(key), key, "left_semi"), latest)
-    if former:
-        stored = F.when(F.col("_stored") == 1, F.col(former))
+    if former is not None:
+        stored = F.when(F.col("_stored") == 1, former)
         versions = versions.withColumn("_former", F.max(stored).over(Window.partitionBy(key)))
     newest_first = Window.partitionBy(key).orderBy(*[F.expr(c).desc_nulls_last() for c in order])
     return versions.withColumn("_place", F.row_number().over(newest_first))

@@ -2,12 +2,14 @@
 
 The transaction state is partitioned by UTC event day.  A delivery rewrites
 only the days that hold a changed key, before or after the change, and drops
-days left empty; every other day keeps its files.  Finding the old days of
-the changed keys scans just the key and day columns of the state.
+days left empty; every other day keeps its files.  Where the state has a key
+index, a narrow table of the days each key was ever stored on, only those days
+of the state are searched for stored versions; else all of it is.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -47,6 +49,10 @@ DAY = "event_date"
 # Ending of the name of the table that holds replaced versions.
 REPLACED = "__replaced"
 
+# Endings of the names of the key index and of the rows that the last ingestion put in.
+KEY_DAYS = "__key_days"
+WINNERS = "__winners"
+
 # What names a delivered line.
 POSITION = ["batch_no", "src_file", "line_no"]
 
@@ -64,9 +70,29 @@ def _with_delivery(rows: DataFrame, columns: list[str]) -> DataFrame:
                          for c in columns])
 
 
-def create_transactions(wh: Warehouse, rows: DataFrame, table: str = "transactions") -> DataFrame:
-    """Create the transaction state table, partitioned by UTC event day."""
-    return wh.save(with_event_day(_with_delivery(rows, STORED_TXN_COLUMNS)), table, partition_by=[DAY])
+def create_transactions(wh: Warehouse, rows: DataFrame, table: str = "transactions", index_buckets: int = 0) -> DataFrame:
+    """Create the transaction state table, partitioned by UTC event day.  With
+    `index_buckets`, it gets a key index with that many buckets, which pays off
+    when the state holds many more days than a delivery touches."""
+    state = wh.save(with_event_day(_with_delivery(rows, STORED_TXN_COLUMNS)), table, partition_by=[DAY])
+    if index_buckets:
+        wh.save(state.select("tx_id", DAY), f"{table}{KEY_DAYS}", bucket_by=["tx_id"], buckets=index_buckets)
+    return state
+
+
+def index_keys(wh: Warehouse, rows: DataFrame, table: str) -> None:
+    """Add rows about to be stored to the key index, if there is one.  Days that a
+    key has left stay in it: they cost a search, never a result."""
+    if wh.exists(f"{table}{KEY_DAYS}"):
+        wh.append(rows.select("tx_id", DAY), f"{table}{KEY_DAYS}")
+
+
+def _search(wh: Warehouse, keys: DataFrame, table: str) -> DataFrame:
+    """The part of the state that can hold rows of `keys`."""
+    if not wh.exists(f"{table}{KEY_DAYS}"):
+        return wh.table(table)
+    days = wh.table(f"{table}{KEY_DAYS}").join(keys.select("tx_id"), "tx_id", "left_semi")
+    return wh.table(table).where(F.col(DAY).isin(days_of(days, DAY)))
 
 
 def create_merchants(wh: Warehouse, rows: DataFrame, table: str = "merchants") -> DataFrame:
@@ -95,7 +121,9 @@ def set_aside(wh: Warehouse, rejected: DataFrame, table: str) -> None:
 def apply_transaction_rows(wh: Warehouse, valid: DataFrame, run_ts, table: str = "transactions",
                            order=NEWEST_ORDER, keep_replaced: bool = False) -> list:
     """Apply valid typed transaction changes to the stored state; returns
-    the rewritten days: those where a changed row lay or lies now.
+    the rewritten days: those where a changed row lay or lies now.  The rows put
+    in stay in a table of their own, each with the figures of the row it replaced,
+    until the next call.
 
     With `keep_replaced`, versions that lose are stored, too, one for each key
     and batch, so that a batch can be withdrawn later."""
@@ -104,18 +132,21 @@ def apply_transaction_rows(wh: Warehouse, valid: DataFrame, run_ts, table: str =
     # The reduced feed is stored once: it feeds both the key set that picks
     # the touched stored rows and the candidates themselves.
     latest = wh.save(latest_changes(valid, "tx_id", order, ["batch_no"] if keep_replaced else []), f"{table}__latest")
-    ranked = (rank_versions(state, latest, "tx_id", order, former=DAY)
+    ranked = (rank_versions(_search(wh, latest, table), latest, "tx_id", order,
+                            former=F.struct(DAY, "merchant_id", "amount", "status", "op"))
               .withColumn("ingest_ts", F.when(F.col("_stored") == 1, F.col("ingest_ts")).otherwise(instant(run_ts))))
     if keep_replaced:
         ranked = wh.save(ranked, f"{table}__ranked")
         _store_replaced(wh, ranked.where("_place > 1").select(*STORED_TXN_COLUMNS), table)
     # Cut the lineage: the winners feed both the day list and the rewrite.
-    won = ranked.where("_place = 1 AND _stored = 0").select(*STORED_TXN_COLUMNS, F.col("_former").alias("_old_day"))
-    won = wh.save(with_event_day(won), f"{table}__winners")
-    days = days_of(won.select(DAY).union(won.select("_old_day")), DAY)
+    won = ranked.where("_place = 1 AND _stored = 0").select(*STORED_TXN_COLUMNS, "_former")
+    won, run = wh.save(with_event_day(won), f"{table}{WINNERS}"), uuid.uuid4().hex
+    wh.set_notes(f"{table}{WINNERS}", change_set=run)
+    days = days_of(won.select(DAY).union(won.select(f"_former.{DAY}")), DAY)
     if days:
         kept = state.where(F.col(DAY).isin(days)).join(won.select("tx_id"), "tx_id", "left_anti")
-        wh.replace_partitions(table, kept.unionByName(won.drop("_old_day")), DAY, days)
+        index_keys(wh, won.where(~F.col(DAY).eqNullSafe(F.col(f"_former.{DAY}"))), table)
+        wh.replace_partitions(table, kept.unionByName(won.drop("_former")), DAY, days, change_set=run)
     return days
 
 
@@ -206,5 +237,6 @@ def merge_into_days(wh: Warehouse, source: DataFrame, table: str = "transactions
         return []
     target = state.where(F.col(DAY).isin(days))
     merged = merge_rows(target, src.drop(DAY), ["tx_id"], STORED_TXN_COLUMNS, op_col="op")
+    index_keys(wh, src, table)
     wh.replace_partitions(table, with_event_day(merged), DAY, days)
     return days

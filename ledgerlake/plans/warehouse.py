@@ -88,6 +88,10 @@ class Warehouse:
         return self.table(table)
 
     def append(self, df: DataFrame, table: str) -> None:
+        """Add rows to a table; a bucketed one gets one file for each bucket."""
+        described = {r[0]: r[1] for r in self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)}").collect()}
+        if "Num Buckets" in described:
+            df = df.repartition(int(described["Num Buckets"]), *re.findall(r"`([^`]+)`", described["Bucket Columns"]))
         df.write.format("parquet").mode("append").insertInto(self.name(table))
         self.spark.catalog.refreshTable(self.name(table))
 
@@ -106,12 +110,22 @@ class Warehouse:
     def _properties(self, table: str) -> dict[str, str]:
         return {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()}
 
+    def note(self, table: str, key: str) -> str | None:
+        """What was noted on a table under `key`; None if nothing was, or there
+        is no such table."""
+        return self._properties(table).get(key) if self.exists(table) else None
+
+    def set_notes(self, table: str, **notes: str) -> None:
+        """Note values on a table, all in one step."""
+        pairs = ", ".join(f"'{_check_name(key)}'='{value}'" for key, value in notes.items())
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ({pairs})")
+
     def recover(self, table: str) -> bool:
         """Finish a rewrite that an earlier run left half done.  Returns True
         when there was one."""
         if self._finish_table(table):
             return True
-        pending = self._properties(table).get("pending_parts") if self.exists(table) else None
+        pending = self.note(table, "pending_parts")
         if pending is None:
             return False
         self._publish(table, **json.loads(pending))
@@ -133,14 +147,15 @@ class Warehouse:
         self.spark.catalog.refreshTable(name)
 
     def replace_partitions(self, table: str, new_rows: DataFrame, column: str,
-                           days: Iterable) -> list[str]:
+                           days: Iterable, **notes: str) -> list[str]:
         """Make the listed partitions of `table` hold exactly `new_rows`.
 
         Partitions with rows in new_rows are replaced (whether listed or not);
         listed partitions without rows are dropped; all other partitions keep
         their files.  The rows are written once, into a folder of their own
         beside the table; then the catalog is told where each partition lies
-        now.  That step is noted on the table first, so `recover` can finish it.
+        now.  That step is noted on the table first, so `recover` can finish it;
+        `notes` are set together with it, so they hold exactly if the rows do.
         Returns the partitions replaced or dropped."""
         self.recover(table)
         folder = f"{self.location}/{table}__parts/{uuid.uuid4().hex[:12]}"
@@ -151,7 +166,7 @@ class Warehouse:
         written = sorted({found[1] for f in files if (found := re.search(rf"/{column}=([^/]+)/", f))})
         emptied = sorted({str(d) for d in days}.difference(written))
         pending = {"folder": folder, "column": column, "written": written, "emptied": emptied}
-        self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ('pending_parts'='{json.dumps(pending)}')")
+        self.set_notes(table, pending_parts=json.dumps(pending), **notes)
         self._publish(table, **pending)
         return sorted([*written, *emptied])
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.changes import NEWEST_ORDER, newest_per_key
 from ledgerlake.functions.parsing import op_rank
-from ledgerlake.plans.ingest import DAY, REPLACED, with_event_day
+from ledgerlake.plans.ingest import DAY, REPLACED, index_keys, with_event_day
 from ledgerlake.plans.refresh import refresh_days
 from ledgerlake.plans.warehouse import Warehouse, days_of
 from ledgerlake.schemas import STORED_TXN_COLUMNS, TXN_STATE_COLUMNS
@@ -41,6 +41,7 @@ def withdraw_batch(wh: Warehouse, batch_no: int, run_ts, table: str = "transacti
     if days:
         kept = state.where(F.col(DAY).isin(days)).join(pairs.select("tx_id"), "tx_id", "left_anti")
         restored = with_event_day(pairs.where("after IS NOT NULL").select("after.*"))
+        index_keys(wh, restored, table)
         wh.replace_partitions(table, kept.unionByName(restored), DAY, days)
         refresh_days(wh, days, run_ts, mart, table, merchants)
     # What the batch brought must not come back when another one is withdrawn.
