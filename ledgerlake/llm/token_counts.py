@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.session import run_folder
+
 #: Runs of space, tab, line feed, vertical tab, form feed and carriage return.
 BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -128,5 +130,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, by_word: bool
     counted = new.mapInArrow(_encode(tokenizer_file, version, by_word), _CACHE)
     counted.write.mode("append").partitionBy("tokenizer").parquet(cache)
 
-    return rows.drop("content").join(stored(), "digest").select(
+    # Read back from files, so that the join can split a digest that very many rows share.
+    counts = f"{run_folder(spark, 'stored_counts')}/counts"
+    stored().write.parquet(counts)
+    return rows.drop("content").join(spark.read.parquet(counts), "digest").select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
