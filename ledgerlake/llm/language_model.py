@@ -70,6 +70,7 @@ class NgramModel(NamedTuple):
     tokens: int
     words: int
     pairs: int
+    distinct: int          # tokens that differ; `words` tells them apart by fewer bits
     discounts: np.ndarray  # of triples, pairs and words, for counts of 0, 1, 2 and more
     left_over: float       # mass of the word distribution that goes to all words alike
     frequent: np.ndarray   # figures of the frequent words
@@ -218,7 +219,7 @@ class _Sums:
     def __init__(self, frequent: int):
         self.words = 4 * frequent * frequent
         self.totals = self.words + 5 * frequent
-        self.size = self.totals + 15
+        self.size = self.totals + 16
 
 
 def _store_triples(folder: str, spread: np.ndarray, parts: int):
@@ -227,12 +228,19 @@ def _store_triples(folder: str, spread: np.ndarray, parts: int):
         and middle words; pass on what other parts have a share in."""
         part, names = group["part"][0].as_py(), _Sums(len(spread))
         found = [[np.empty(0, np.uint64)] for _ in range(4)]
+        # Short keys can take two triples for one, so words are counted before triples are merged.
+        seen, tokens = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         for row in group.to_batches(max_chunksize=1):
             first, second, third, numbers = (row.column(c)[0].as_py() for c in _DEAL_NAMES[2:])
             heads, numbers = from_bytes(first, 7) << np.uint64(8), np.frombuffer(numbers, "<u4")
             for into, values in zip(found, (np.frombuffer(second, "<u4").astype(np.uint64), np.repeat(heads, numbers[:len(heads)]),
                                             from_bytes(third, LAST_BYTES), numbers[len(heads):])):
                 into.append(values)
+            seen.append(heads)
+            tokens.append(np.add.reduceat(numbers[len(heads):].astype(np.int64), np.cumsum(numbers[:len(heads)], dtype=np.int64) - numbers[:len(heads)]))
+        seen, tokens = np.concatenate(seen), np.concatenate(tokens)
+        at, tokens = _pairs(seen, tokens)
+        seen = seen[at]
         *triples, counts = map(np.concatenate, found)
         del found
         triples = _Triples(*triples)
@@ -251,7 +259,10 @@ def _store_triples(folder: str, spread: np.ndarray, parts: int):
         _store(folder, f"context-figures-{part}", figures[long])
         sums = [((first[starts[shared]] * len(spread) + middle[starts[shared]])[:, None] * 4 + np.arange(4), figures[shared].view("<u8").reshape(-1, 4))]
         frequent = middle >= 0
-        sums.append((names.words + 5 * middle[frequent], counts[frequent]))
+        place = _place(spread, seen)
+        sums.append((names.words + 5 * place[place >= 0], tokens[place >= 0]))
+        seen, tokens = seen[place < 0], tokens[place < 0]
+        sums.append(([names.totals + 15], [len(seen)]))
         sums.append((names.totals + np.arange(4), _first_four(counts)))
         sums.append(([names.totals + 12], [counts.sum()]))
 
@@ -270,10 +281,10 @@ def _store_triples(folder: str, spread: np.ndarray, parts: int):
 
         order = np.argsort(triples.middle[at])
         starts, _ = runs(triples.middle[at][order])
-        words = _figures(before[order], starts, _WORD)
-        own = np.flatnonzero(~frequent)
-        words["tokens"] = _pairs(triples.middle[own], counts[own])[1]
-        _store(folder, f"words-{part}", triples.middle[at[order[starts]]])
+        words = np.zeros(len(seen), _WORD)
+        words[np.searchsorted(seen, triples.middle[at[order[starts]]])] = _figures(before[order], starts, _WORD)
+        words["tokens"] = tokens
+        _store(folder, f"words-{part}", seen)
         _store(folder, f"word-figures-{part}", words)
 
         last, after = _pairs(triples.last[at], np.ones(len(at), np.int64))
@@ -370,13 +381,13 @@ def train_ngram_model(texts: DataFrame, text_col: str = "text", id_col: str = "d
     sums = np.zeros(names.size, np.int64)
     for name, value in rows:
         sums[name] = value
-    seen, (tokens, words, pairs) = sums[names.totals:names.totals + 12].reshape(3, 4), sums[names.totals + 12:].tolist()
+    seen, (tokens, words, pairs, distinct) = sums[names.totals:names.totals + 12].reshape(3, 4), sums[names.totals + 12:].tolist()
     discounts = np.stack([_discounts(x) for x in seen])
     once, twice = seen[2][:2]
     frequent = np.zeros(len(spread), _WORD)
     for name, values in zip(_WORD.names, sums[names.words:names.totals].reshape(-1, 5).T):
         frequent[name] = values
-    return NgramModel(folder, parts, spread, tokens, words, pairs, discounts,
+    return NgramModel(folder, parts, spread, tokens, words, pairs, distinct + int((frequent["tokens"] > 0).sum()), discounts,
                       float(discounts[2] @ [0, once, twice, words - once - twice]), frequent,
                       sums[:names.words].astype("<u8").view(_CONTEXT))
 
@@ -560,7 +571,7 @@ def score_texts(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text
                 tokens, first = text_tokens(chunk)
                 count, logs = scorer.score(tokens)
                 size = np.diff(np.append(first, len(tokens)))
-                base = np.log10((count + 0.5) / (model.tokens + 0.5 * (model.words + 1)))
+                base = np.log10((count + 0.5) / (model.tokens + 0.5 * (model.distinct + 1)))
                 total = np.add.reduceat(logs, first)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[chunk.first:chunk.first + len(first)], pa.array(size), pa.array(np.add.reduceat((count > 0).astype(np.int64), first)),

@@ -57,3 +57,15 @@ def test_scores_equal_plain_counts(spark, monkeypatch, frequent):
     for r in lm.score_texts(docs, lm.train_ngram_model(learnt)).collect():
         expected = sum(math.log10(plain.chance(t)) for t in _triples(texts[r.doc_id]))
         assert r.score == pytest.approx(expected, rel=1e-9), r.doc_id
+
+
+def test_every_word_is_counted_whatever_its_short_keys(spark):
+    """Among so many one-word texts some triples share a short key."""
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        docs = spark.range(400_000).selectExpr("id AS doc_id", "concat('w', id) AS text")
+        scores = lm.score_texts(docs, lm.train_ngram_model(docs)).selectExpr("n_known", "round(base_score, 9) AS base").distinct().collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    below = 800_000 + 0.5 * 400_002
+    assert scores == [(2, round(math.log10(1.5 / below) + math.log10(400_000.5 / below), 9))]
