@@ -95,6 +95,20 @@ def rank_versions(state: DataFrame, latest: DataFrame, key: str, order: Sequence
     return versions.withColumn("_place", F.row_number().over(newest_first))
 
 
+def version_spans(state: DataFrame, valid_changes: DataFrame, key: str) -> DataFrame:
+    """Every version that the state holds while deliveries are applied newest-wins
+    in the order of their batches: from batch `_since` (null: from the start) until
+    before batch `_until` (null: to the end)."""
+    newest_first = Window.partitionBy(key).orderBy(*[F.expr(c).desc_nulls_last() for c in NEWEST_ORDER])
+    # A change that is older than a stored row never gets in.
+    above = F.sum("_stored").over(newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)) == 0
+    until = F.min(F.when(F.col("_beats"), F.col("batch_no"))).over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    since = F.when(F.col("_stored") == 0, F.col("batch_no"))
+    return (merge_versions(state, valid_changes).withColumn("_beats", above).withColumns({"_since": since, "_until": until})
+            .where("(_stored = 1 OR _beats) AND (_since IS NULL OR _until IS NULL OR _since < _until)")
+            .drop("_stored", "_beats", "_op_rank"))
+
+
 def resolve_versions(state: DataFrame, valid_changes: DataFrame, key: str,
                      order: Sequence[str] = NEWEST_ORDER) -> DataFrame:
     """For every key touched by a change: its kept version among the stored
