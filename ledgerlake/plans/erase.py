@@ -2,8 +2,8 @@
 
 The state and the kept deliveries lose the user's id, so that no replay brings it
 back; every other value stays, and with it all revenue.  Deliveries are kept
-partitioned by the file they came in.  Only days and files that held one of the
-users are written again, and a run that was cut short is finished by running it
+in groups of files, whose number follows the size of the feed and not the number of
+files.  Only days and groups that held one of the users are written again, and a run that was cut short is finished by running it
 again.
 """
 
@@ -21,16 +21,17 @@ from ledgerlake.sources.jsonl import CORRUPT, parse_lines, replace_value
 #: What stands in place of an erased user's id.
 ERASED = "erased"
 
-#: Partition column of kept deliveries: a digest of the file's name, which may hold any character.
-FILE = "file_key"
+#: Partition column of kept deliveries: the group that the file belongs to.
+FILE = "file_group"
 
 #: Name of the table that lists the data files which still hold erased users.
 OLD_FILES = "files_to_delete"
 
 
-def keep_delivery(wh: Warehouse, rows: DataFrame, table: str) -> DataFrame:
-    """Store delivered lines, parsed or not, so that single files can be rewritten."""
-    return wh.save(rows.withColumn(FILE, F.md5(F.coalesce("src_file", F.lit("")))), table, partition_by=[FILE])
+def keep_delivery(wh: Warehouse, rows: DataFrame, table: str, groups: int = 16) -> DataFrame:
+    """Store delivered lines, parsed or not, so that a few files can be rewritten
+    without the others."""
+    return wh.save(rows.withColumn(FILE, F.pmod(F.xxhash64("src_file"), F.lit(groups)).cast("int")), table, partition_by=[FILE])
 
 
 def _without_ids(users: list[str]) -> Callable[[DataFrame], DataFrame]:
@@ -63,7 +64,7 @@ def _erase(wh: Warehouse, table: str, part: str, place: Column, change: Callable
     stored = wh.table(table)
     held = change(stored.withColumn("_file", F.col("_metadata.file_path"))).where("_held")
     found = wh.save(held.groupBy(F.col(part).alias("part"), place.alias("place"), "_file").count(), f"{table}__erased")
-    # One value for each day or delivered file.
+    # One value for each day or group of files.
     parts = [r[0] for r in found.select("part").distinct().collect()]
     if parts:
         old = found.select(F.lit(table).alias("table"), F.col("_file").alias("path")).distinct()

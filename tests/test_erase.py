@@ -84,3 +84,10 @@ def test_replaying_erased_deliveries_gives_the_same_state(spark, small_tables):
     after = replayed(wh.table("transactions"), wh.table("txn_changes").drop(erase.FILE), wh.table("txn_raw_lines").drop(erase.FILE), "replay_after")
     assert _rows(before.drop("user_id")) == _rows(after.drop("user_id"))
     assert after.where(after.user_id == user).count() == 0 < before.where(before.user_id == user).count()
+
+
+def test_many_delivered_files_share_few_folders(spark):
+    wh = Warehouse(spark, run_folder(spark, "erase_groups"))
+    rows = spark.range(300).selectExpr("concat('file', id) AS src_file", "1 AS line_no", "'{}' AS line")
+    erase.keep_delivery(wh, rows, "txn_raw_lines", 4)
+    assert len(wh.partition_values("txn_raw_lines", erase.FILE)) == 4
