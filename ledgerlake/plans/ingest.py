@@ -23,6 +23,7 @@ from ledgerlake.operators.changes import (
     latest_changes,
     merge_rows,
     rank_versions,
+    winning_changes,
 )
 from ledgerlake.operators.validate import (
     merchant_reason,
@@ -129,17 +130,18 @@ def apply_transaction_rows(wh: Warehouse, valid: DataFrame, run_ts, table: str =
     and batch, so that a batch can be withdrawn later."""
     wh.recover(table)
     state = wh.table(table)
-    # The reduced feed is stored once: it feeds both the key set that picks
-    # the touched stored rows and the candidates themselves.
-    latest = wh.save(latest_changes(valid, "tx_id", order, ["batch_no"] if keep_replaced else []), f"{table}__latest")
-    ranked = (rank_versions(_search(wh, latest, table), latest, "tx_id", order,
-                            former=F.struct(DAY, "merchant_id", "amount", "status", "op"))
-              .withColumn("ingest_ts", F.when(F.col("_stored") == 1, F.col("ingest_ts")).otherwise(instant(run_ts))))
+    latest = latest_changes(valid, "tx_id", order, ["batch_no"] if keep_replaced else [])
+    search, former = _search(wh, valid, table), F.struct(DAY, "merchant_id", "amount", "status", "op")
     if keep_replaced:
+        ranked = (rank_versions(search, latest, "tx_id", order, former=former, touched=valid)
+                  .withColumn("ingest_ts", F.when(F.col("_stored") == 1, F.col("ingest_ts")).otherwise(instant(run_ts))))
         ranked = wh.save(ranked, f"{table}__ranked")
         _store_replaced(wh, ranked.where("_place > 1").select(*STORED_TXN_COLUMNS), table)
+        won = ranked.where("_place = 1 AND _stored = 0")
+    else:
+        won = winning_changes(search, latest, valid, "tx_id", order, former).withColumn("ingest_ts", instant(run_ts))
     # Cut the lineage: the winners feed both the day list and the rewrite.
-    won = ranked.where("_place = 1 AND _stored = 0").select(*STORED_TXN_COLUMNS, "_former")
+    won = won.select(*STORED_TXN_COLUMNS, "_former")
     won, run = wh.save(with_event_day(won), f"{table}{WINNERS}"), uuid.uuid4().hex
     wh.set_notes(f"{table}{WINNERS}", change_set=run)
     days = days_of(won.select(DAY).union(won.select(f"_former.{DAY}")), DAY)

@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
+# Tables are written more often than read, so small files are worth some time.
+COMPRESSION = "zstd"
+
 # How folders and partition lists name the partition of rows without a value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -72,7 +75,7 @@ class Warehouse:
             df = df.hint("rebalance", *partition_by)
         if bucket_by:  # one file for each bucket
             df = df.repartition(buckets, *bucket_by)
-        w = df.write.format("parquet").mode(mode)
+        w = df.write.format("parquet").mode(mode).option("compression", COMPRESSION)
         if partition_by:
             w = w.partitionBy(*partition_by)
         if bucket_by:
@@ -161,7 +164,7 @@ class Warehouse:
         folder = f"{self.location}/{table}__parts/{uuid.uuid4().hex[:12]}"
         columns = self.table(table).schema
         (new_rows.select(*columns.names).hint("rebalance", column)
-         .write.partitionBy(column).parquet(folder))
+         .write.partitionBy(column).option("compression", COMPRESSION).parquet(folder))
         files = self.spark.read.schema(columns).parquet(folder).inputFiles()
         written = sorted({found[1] for f in files if (found := re.search(rf"/{column}=([^/]+)/", f))})
         emptied = sorted({str(d) for d in days}.difference(written))
