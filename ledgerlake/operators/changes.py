@@ -79,11 +79,12 @@ def newest_rows(state: DataFrame, valid_changes: DataFrame, key: str) -> DataFra
 
 
 def rank_versions(state: DataFrame, latest: DataFrame, key: str, order: Sequence[str] = NEWEST_ORDER,
-                  former: Column | None = None, touched: DataFrame | None = None) -> DataFrame:
+                  former: Column | None = None, touched: DataFrame | None = None, held: str | None = None) -> DataFrame:
     """Versions of every key in `latest` (changes, few for each key): these and
     the stored rows, with `_place` 1 for the one that is kept and `_stored`
     telling stored rows.  The value of `former` in the stored row comes along as
-    `_former` in every version.
+    `_former` in every version, and all values of the column `held` in stored rows
+    of the key as `_held`.
 
     Only the stored rows of touched keys take part (a semi-join), so untouched
     state is never shuffled with the changes.  `touched` may name rows with the same
@@ -92,23 +93,27 @@ def rank_versions(state: DataFrame, latest: DataFrame, key: str, order: Sequence
     newest_first = Window.partitionBy(key).orderBy(*[F.expr(c).desc_nulls_last() for c in order])
     versions = (merge_versions(state.join(keys, key, "left_semi"), latest)
                 .withColumn("_place", F.row_number().over(newest_first)))
-    if former is None:
-        return versions
-    return versions.withColumn("_former", F.max(F.when(F.col("_stored") == 1, former)).over(Window.partitionBy(key)))
+    of_stored = {"_former": lambda: F.max(F.when(F.col("_stored") == 1, former)),
+                 "_held": lambda: F.collect_set(F.when(F.col("_stored") == 1, F.col(held)))}
+    wanted = [name for name, given in (("_former", former), ("_held", held)) if given is not None]
+    return versions.withColumns({name: of_stored[name]().over(Window.partitionBy(key)) for name in wanted})
 
 
 def winning_changes(state: DataFrame, latest: DataFrame, touched: DataFrame, key: str, order: Sequence[str],
-                    former: Column) -> DataFrame:
+                    former: Column, held: str) -> DataFrame:
     """Of `latest`, one change for each key, those that beat the stored row, with its
-    value of `former` as `_former` (null for a new key).  `touched` is what `latest`
-    was taken from.
+    value of `former` as `_former` (null for a new key) and all values of the column
+    `held` in stored rows of the key as `_held`.  `touched` is what `latest` was taken
+    from.
 
     The changes stay where their reduction by key put them; only the stored rows of
     touched keys are dealt by key, too."""
     place = F.struct(*[F.expr(c).alias(f"_{i}") for i, c in enumerate(order)])
-    stored = newest_per_key(_as_stored(state.join(touched.select(key), key, "left_semi")), [key], order)
+    stored = (_as_stored(state.join(touched.select(key), key, "left_semi"))
+              .withColumn("_held", F.collect_set(held).over(Window.partitionBy(key))))
+    stored = newest_per_key(stored, [key], order)
     return (_as_change(latest).withColumn("_own", place)
-            .join(stored.select(key, place.alias("_best"), former.alias("_former")), key, "left")
+            .join(stored.select(key, place.alias("_best"), former.alias("_former"), "_held"), key, "left")
             .where("_best IS NULL OR _own > _best").drop("_own", "_best", "_op_rank", "_stored"))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.parsing import true_or_false
@@ -44,6 +44,7 @@ from ledgerlake.schemas import (
 )
 from ledgerlake.session import instant
 from ledgerlake.sources import jsonl
+from ledgerlake.sources.tables import bucket_count
 
 DAY = "event_date"
 
@@ -102,21 +103,37 @@ def create_merchants(wh: Warehouse, rows: DataFrame, table: str = "merchants") -
 
 
 def set_aside(wh: Warehouse, rejected: DataFrame, table: str) -> None:
-    """Add rejected change lines to a quarantine table partitioned by delivery
-    batch.  A line is known by its file and number, so parts of a batch add up
-    and replays change nothing."""
+    """Add rejected change lines to a quarantine table.  A line is known by its
+    file and number, so parts of a batch add up and replays change nothing.
+
+    The lines of all batches lie together: they are few, and a folder for each
+    batch would cost more time than its lines."""
     rejected = rejected.dropDuplicates(POSITION)
     if not wh.exists(table):
-        wh.save(rejected, table, partition_by=["batch_no"])
+        wh.save(rejected, table)
         return
-    wh.recover(table)
-    new = wh.save(rejected, f"{table}__new")
     stored = wh.table(table)
-    new = new.join(stored.select(*POSITION), POSITION, "left_anti")
-    batches = days_of(new, "batch_no")
-    if batches:
-        old = stored.where(F.col("batch_no").isin(batches))
-        wh.replace_partitions(table, old.unionByName(new), "batch_no", batches)
+    # Stored first, as a table can't be read and added to in one step.
+    new = wh.save(rejected.join(stored.select(*POSITION), POSITION, "left_anti"), f"{table}__new")
+    wh.append(new.select(*stored.columns), table)
+
+
+def rewrite_days(wh: Warehouse, table: str, days: list, new: DataFrame, gone: DataFrame, **notes: str) -> None:
+    """Rewrite the listed days of the state: without the rows that `gone` names by
+    `tx_id` and day, and with the rows of `new`.
+
+    Stored rows, new ones and names meet in the shuffle that lays rows out by day,
+    so none is shuffled by key before.  Large days are dealt to several tasks."""
+    stored = wh.table(table).where(F.col(DAY).isin(days))
+    shares = -(-bucket_count(stored, bucket_bytes=8 << 20, least=1) // len(days))
+    rows = (stored.withColumn("_kind", F.lit("stored"))
+            .unionByName(new.select(*stored.columns, F.lit("new").alias("_kind")))
+            .unionByName(gone.where(F.col(DAY).isin(days)).select("tx_id", DAY, F.lit("gone").alias("_kind")), allowMissingColumns=True)
+            .withColumn("_share", F.pmod(F.hash("tx_id"), F.lit(shares))))
+    is_gone = F.max(F.col("_kind") == "gone").over(Window.partitionBy(DAY, "_share", "tx_id"))
+    rows = (rows.repartition(DAY, "_share").withColumn("_gone", is_gone)
+            .where("_kind = 'new' OR (_kind = 'stored' AND NOT _gone)"))
+    wh.replace_partitions(table, rows, DAY, days, laid_out=True, **notes)
 
 
 def apply_transaction_rows(wh: Warehouse, valid: DataFrame, run_ts, table: str = "transactions",
@@ -129,26 +146,24 @@ def apply_transaction_rows(wh: Warehouse, valid: DataFrame, run_ts, table: str =
     With `keep_replaced`, versions that lose are stored, too, one for each key
     and batch, so that a batch can be withdrawn later."""
     wh.recover(table)
-    state = wh.table(table)
     latest = latest_changes(valid, "tx_id", order, ["batch_no"] if keep_replaced else [])
     search, former = _search(wh, valid, table), F.struct(DAY, "merchant_id", "amount", "status", "op")
     if keep_replaced:
-        ranked = (rank_versions(search, latest, "tx_id", order, former=former, touched=valid)
+        ranked = (rank_versions(search, latest, "tx_id", order, former=former, touched=valid, held=DAY)
                   .withColumn("ingest_ts", F.when(F.col("_stored") == 1, F.col("ingest_ts")).otherwise(instant(run_ts))))
         ranked = wh.save(ranked, f"{table}__ranked")
         _store_replaced(wh, ranked.where("_place > 1").select(*STORED_TXN_COLUMNS), table)
         won = ranked.where("_place = 1 AND _stored = 0")
     else:
-        won = winning_changes(search, latest, valid, "tx_id", order, former).withColumn("ingest_ts", instant(run_ts))
+        won = winning_changes(search, latest, valid, "tx_id", order, former, DAY).withColumn("ingest_ts", instant(run_ts))
     # Cut the lineage: the winners feed both the day list and the rewrite.
-    won = won.select(*STORED_TXN_COLUMNS, "_former")
+    won = won.select(*STORED_TXN_COLUMNS, "_former", "_held")
     won, run = wh.save(with_event_day(won), f"{table}{WINNERS}"), uuid.uuid4().hex
     wh.set_notes(f"{table}{WINNERS}", change_set=run)
     days = days_of(won.select(DAY).union(won.select(f"_former.{DAY}")), DAY)
     if days:
-        kept = state.where(F.col(DAY).isin(days)).join(won.select("tx_id"), "tx_id", "left_anti")
         index_keys(wh, won.where(~F.col(DAY).eqNullSafe(F.col(f"_former.{DAY}"))), table)
-        wh.replace_partitions(table, kept.unionByName(won.drop("_former")), DAY, days, change_set=run)
+        rewrite_days(wh, table, days, won, won.select("tx_id", F.explode("_held").alias(DAY)), change_set=run)
     return days
 
 

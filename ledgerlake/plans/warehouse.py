@@ -150,7 +150,7 @@ class Warehouse:
         self.spark.catalog.refreshTable(name)
 
     def replace_partitions(self, table: str, new_rows: DataFrame, column: str,
-                           days: Iterable, **notes: str) -> list[str]:
+                           days: Iterable, laid_out: bool = False, **notes: str) -> list[str]:
         """Make the listed partitions of `table` hold exactly `new_rows`.
 
         Partitions with rows in new_rows are replaced (whether listed or not);
@@ -159,11 +159,13 @@ class Warehouse:
         beside the table; then the catalog is told where each partition lies
         now.  That step is noted on the table first, so `recover` can finish it;
         `notes` are set together with it, so they hold exactly if the rows do.
+        `laid_out` tells that few tasks hold rows of one partition already.
         Returns the partitions replaced or dropped."""
         self.recover(table)
         folder = f"{self.location}/{table}__parts/{uuid.uuid4().hex[:12]}"
         columns = self.table(table).schema
-        (new_rows.select(*columns.names).hint("rebalance", column)
+        new_rows = new_rows.select(*columns.names)
+        ((new_rows if laid_out else new_rows.hint("rebalance", column))
          .write.partitionBy(column).option("compression", COMPRESSION).parquet(folder))
         files = self.spark.read.schema(columns).parquet(folder).inputFiles()
         written = sorted({found[1] for f in files if (found := re.search(rf"/{column}=([^/]+)/", f))})
