@@ -196,8 +196,14 @@ def merge_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str],
     return repeated.join(target.select(*keys).distinct(), list(keys), "left_semi")
 
 
+def check_cardinality(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
+    """Raise MergeCardinalityError when a stored row would match several source rows."""
+    if merge_conflicts(target, source, keys).limit(1).count():
+        raise MergeCardinalityError(f"several source rows match one stored row on {list(keys)}")
+
+
 def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], columns: Sequence[str],
-               op_col: str | None = None, check_cardinality: bool = True) -> DataFrame:
+               op_col: str | None = None) -> DataFrame:
     """Three-clause merge against the target as it was before the statement.
 
     With `op_col`: a matched key with op D loses its row(s); a matched key with
@@ -207,11 +213,7 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], column
     unmatched source row inserted.  Raises MergeCardinalityError when a stored
     row would match several source rows.
     """
-    if check_cardinality:
-        conflicts = merge_conflicts(target, source, keys).limit(1).count()
-        if conflicts:
-            raise MergeCardinalityError(
-                f"several source rows match one stored row on {list(keys)}")
+    check_cardinality(target, source, keys)
     # Null keys match nothing, so their rows go around the join.
     keyless = F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False))
     added = source.where(keyless) if op_col is None else source.where(keyless & F.col(op_col).isin("I", "U"))

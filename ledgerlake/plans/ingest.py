@@ -20,8 +20,8 @@ from ledgerlake.functions.parsing import true_or_false
 from ledgerlake.operators.changes import (
     NEWEST_ORDER,
     apply_newest,
+    check_cardinality,
     latest_changes,
-    merge_rows,
     rank_versions,
     winning_changes,
 )
@@ -242,18 +242,24 @@ def with_late_lines(valid: DataFrame, late: DataFrame) -> DataFrame:
 def merge_into_days(wh: Warehouse, source: DataFrame, table: str = "transactions") -> list:
     """Three-clause merge of one row per key into the day-partitioned state,
     rewriting only the days of touched keys (their stored days and the days
-    of inserted or replacing rows).  Every match lies in those days, so
-    merging just their rows is exact."""
+    of inserted or replacing rows).  What matches is found from keys and days alone;
+    whole rows are shuffled once, by day."""
     wh.recover(table)
     state = wh.table(table)
     src = wh.save(with_event_day(_with_delivery(source, STORED_TXN_COLUMNS)), f"{table}__source")
-    old_days = state.join(src.select("tx_id"), "tx_id", "left_semi").select(DAY)
-    new_days = src.where(F.col("op").isin("I", "U")).select(DAY)
-    days = days_of(old_days.union(new_days), DAY)
+    matched = wh.save(state.where(F.col(DAY).isNotNull()).select("tx_id", DAY).join(src.select("tx_id", "op"), "tx_id"),
+                      f"{table}__matched")
+    new = src.where(F.col("op").isin("I", "U"))
+    days = days_of(matched.select(DAY).union(new.select(DAY)), DAY)
     if not days:
         return []
-    target = state.where(F.col(DAY).isin(days))
-    merged = merge_rows(target, src.drop(DAY), ["tx_id"], STORED_TXN_COLUMNS, op_col="op")
+    check_cardinality(matched, src, ["tx_id"])
+    gone = matched.where(F.col("op").isin("I", "U", "D"))
+    # Every stored copy of a row is replaced.
+    copies = gone.groupBy("tx_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    if not copies.isEmpty():
+        more = new.join(copies, "tx_id").withColumn("_n", F.explode(F.sequence(F.lit(2), "_n")))
+        new = new.unionByName(more.drop("_n"))
     index_keys(wh, src, table)
-    wh.replace_partitions(table, with_event_day(merged), DAY, days)
+    rewrite_days(wh, table, days, new, gone)
     return days

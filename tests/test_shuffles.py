@@ -58,6 +58,20 @@ def test_ingestion_shuffles_stored_rows_once(spark, rewrites):
     assert _shuffled_once(rewrites)
 
 
+def test_merge_shuffles_stored_rows_once(spark, rewrites):
+    wh = _loaded(spark, [_row("a", 1, 1), _row("b", 2, 2), _row("c", 2, 3), _row(None, 2, 4)])
+    source = [_row("a", 2, 5, "U"), _row("b", 3, 6, "D"), _row("x", 3, 7, "D"), _row("y", 3, 8), _row(None, 1, 9)]
+    ingest.merge_into_days(wh, spark.createDataFrame(source, TXN_STATE_SCHEMA))
+    assert _stored(wh) == Counter([("a", 2, 5), ("c", 2, 3), (None, 2, 4), ("y", 3, 8), (None, 1, 9)])
+    assert _shuffled_once(rewrites)
+
+
+def test_merge_replaces_every_copy(spark):
+    wh = _loaded(spark, [_row("a", 1, 1), _row("a", 1, 1), _row("a", 3, 2), _row("b", 2, 2)])
+    ingest.merge_into_days(wh, spark.createDataFrame([_row("a", 2, 5, "U")], TXN_STATE_SCHEMA))
+    assert _stored(wh) == Counter([("a", 2, 5)] * 3 + [("b", 2, 2)])
+
+
 def test_rejected_lines_of_many_batches_share_files(spark):
     wh = Warehouse(spark, run_folder(spark, "rejects"))
     rows = spark.range(40).selectExpr("CAST(id AS INT) batch_no", "'f' src_file", "1 line_no", "'bad_time' reason")
