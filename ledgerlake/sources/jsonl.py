@@ -152,14 +152,14 @@ def parse_late_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def write_jsonl(df: DataFrame, path: str, partition_by=("batch_no", "kind")) -> None:
+def write_jsonl(df: DataFrame, path: str, partition_by=("batch_no", "kind"), compression: str = "none") -> None:
     """Write records as UTF-8 JSON Lines, one folder per partition value;
     null fields are written as JSON null, text stays text.  Rows are
     rebalanced on the folder columns, so each folder gets few files and an
     outsized one is split."""
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    (df.write.mode("overwrite").option("ignoreNullFields", False).option("encoding", "UTF-8")
+    (df.write.mode("overwrite").option("ignoreNullFields", False).option("encoding", "UTF-8").option("compression", compression)
      .partitionBy(*partition_by).json(path))
 
 
@@ -170,11 +170,12 @@ def change_kind(src_file):
 
 def write_change_feed(changes: DataFrame, path: str) -> None:
     """Write each distinct delivered line once as a JSON object of the eight
-    wire fields (all text, amount included), one folder per batch and kind."""
+    wire fields (all text, amount included), one folder per batch and kind.  The
+    files are compressed with gzip, as plain ones take many times the space."""
     lines = changes.dropDuplicates(["src_file", "line_no"])
     out = lines.select(*[F.col(c).cast("string").alias(c) for c in TXN_WIRE_FIELDS],
                        "batch_no", change_kind(F.col("src_file")).alias("kind"))
-    write_jsonl(out, path, partition_by=("batch_no", "kind"))
+    write_jsonl(out, path, partition_by=("batch_no", "kind"), compression="gzip")
 
 
 def read_change_feed(spark: SparkSession, path: str) -> DataFrame:

@@ -79,3 +79,9 @@ def test_rejected_lines_of_many_batches_share_files(spark):
         ingest.set_aside(wh, part, "rejects")
     assert wh.table("rejects").count() == 40
     assert len(wh.table("rejects").inputFiles()) < 20
+
+
+def test_change_feed_is_compressed(spark, tmp_path):
+    feed = [("a", "2025-03-02T09:00:00Z", "m", "u", "5", "USD", "APPROVED", "U", "x_new.jsonl", 1, 1)]
+    jsonl.write_change_feed(spark.createDataFrame(feed, TXN_CHANGES_SCHEMA), f"{tmp_path}/feed")
+    assert glob.glob(f"{tmp_path}/feed/*/*/*.gz") and jsonl.read_change_feed(spark, f"{tmp_path}/feed").count() == 1
