@@ -211,7 +211,8 @@ def _read_changes(wh: Warehouse, lines: DataFrame, fields: list[str], reason: Ca
     parsed = jsonl.parse_lines(lines, fields, keep=["line"])
     batch = F.regexp_extract("src_file", r"batch([0-9]+)[^/]*$", 1).try_cast("int")
     parsed = parsed.withColumns({"batch_no": F.coalesce(batch, F.lit(0)), "reason": jsonl.line_reason(reason(parsed))})
-    # Stored once, as parsing costs most and both parts need it.
+    # Stored once, as parsing costs most and both parts need it; only rejected lines need their text.
+    parsed = parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).drop(jsonl.CORRUPT)
     parsed = wh.save(parsed, f"{table}__lines")
     set_aside(wh, parsed.where("reason IS NOT NULL").select(*POSITION, "line", "reason"), f"{table}__line_rejects")
     return parsed.where("reason IS NULL")

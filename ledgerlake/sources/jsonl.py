@@ -36,20 +36,17 @@ def file_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 def number_lines(lines: DataFrame) -> DataFrame:
     """Lines with their 1-based number in their file.
 
-    A large file is read in several splits.  Lines are numbered within their
-    split (a group no larger than one split), and each split is offset by the
-    lines of the earlier splits of the same file, counted per split, so no
-    task ever holds a whole file."""
+    A large file is read in several splits, each by one task.  The ids that Spark
+    gives to rows go up by one within a task, so a line's number follows from the
+    first id of its split and the lines of earlier splits of its file: one short row
+    for each split, sent to all tasks, while the lines stay where they were read."""
     raw = lines.withColumn("_pos", F.monotonically_increasing_id())
-    within = raw.withColumn(
-        "_i", F.row_number().over(Window.partitionBy("src_file", "split").orderBy("_pos")))
-    per_split = raw.groupBy("src_file", "split").agg(F.count(F.lit(1)).alias("_n"))
+    per_split = raw.groupBy("src_file", "split").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("src_file").orderBy("split").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = per_split.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return (within.join(offsets.select("src_file", "split", "_off"), ["src_file", "split"])
-            .select("src_file", (F.col("_off") + F.col("_i")).cast("int").alias("line_no"),
-                    "line"))
+    offsets = per_split.select("src_file", "split", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_off"))
+    return (raw.join(F.broadcast(offsets), ["src_file", "split"])
+            .select("src_file", (F.col("_off") + F.col("_pos")).cast("int").alias("line_no"), "line"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -81,6 +81,21 @@ def test_rejected_lines_of_many_batches_share_files(spark):
     assert len(wh.table("rejects").inputFiles()) < 20
 
 
+def test_lines_are_numbered_where_they_are_read(spark, tmp_path):
+    for name, n in (("a", 500), ("b", 3)):
+        (tmp_path / name).write_text("".join(f"{i}\n" for i in range(1, n + 1)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        lines = jsonl.read_lines(spark, str(tmp_path))
+        found = lines.collect()
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+        assert "row_number" not in lines._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(found) == 503 and all(r.line_no == int(r.line) for r in found)
+
+
 def test_change_feed_is_compressed(spark, tmp_path):
     feed = [("a", "2025-03-02T09:00:00Z", "m", "u", "5", "USD", "APPROVED", "U", "x_new.jsonl", 1, 1)]
     jsonl.write_change_feed(spark.createDataFrame(feed, TXN_CHANGES_SCHEMA), f"{tmp_path}/feed")
