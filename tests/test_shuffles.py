@@ -10,7 +10,7 @@ import pytest
 from ledgerlake.plans import ingest
 from ledgerlake.plans.warehouse import Warehouse
 from ledgerlake.schemas import TXN_CHANGES_SCHEMA, TXN_STATE_SCHEMA
-from ledgerlake.session import run_folder
+from ledgerlake.session import SHUFFLED_PARTS, run_folder, use_small_tasks
 from ledgerlake.sources import jsonl
 
 RUN = dt.datetime(2030, 1, 1)
@@ -100,3 +100,9 @@ def test_change_feed_is_compressed(spark, tmp_path):
     feed = [("a", "2025-03-02T09:00:00Z", "m", "u", "5", "USD", "APPROVED", "U", "x_new.jsonl", 1, 1)]
     jsonl.write_change_feed(spark.createDataFrame(feed, TXN_CHANGES_SCHEMA), f"{tmp_path}/feed")
     assert glob.glob(f"{tmp_path}/feed/*/*/*.gz") and jsonl.read_change_feed(spark, f"{tmp_path}/feed").count() == 1
+
+
+def test_shuffled_rows_go_to_many_small_parts(spark):
+    use_small_tasks(spark)
+    assert int(spark.conf.get("spark.sql.files.maxPartitionBytes")) <= 8 << 20
+    assert int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) >= SHUFFLED_PARTS
