@@ -30,7 +30,9 @@ def _col(c: str | Column) -> Column:
 
 
 def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Without outer white space (what `\\s` matches).  Most texts have none, which
+    this finds from two characters; a pattern would search all of them."""
+    return F.trim(c, F.lit(" \t\n\x0b\f\r"))
 
 
 def is_iso_timestamp_text(c: str | Column) -> Column:

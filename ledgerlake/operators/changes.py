@@ -79,20 +79,27 @@ def newest_rows(state: DataFrame, valid_changes: DataFrame, key: str) -> DataFra
 
 
 def rank_versions(state: DataFrame, latest: DataFrame, key: str, order: Sequence[str] = NEWEST_ORDER,
-                  former: Column | None = None, touched: DataFrame | None = None, held: str | None = None) -> DataFrame:
+                  former: Column | None = None, touched: DataFrame | None = None, held: str | None = None,
+                  within: Sequence[str] = ()) -> DataFrame:
     """Versions of every key in `latest` (changes, few for each key): these and
     the stored rows, with `_place` 1 for the one that is kept and `_stored`
     telling stored rows.  The value of `former` in the stored row comes along as
     `_former` in every version, and all values of the column `held` in stored rows
-    of the key as `_held`.
+    of the key as `_held`.  With `within`, `latest` may hold all changes: those that
+    are not the newest of their key and of these columns are left out, after the one
+    shuffle by key.
 
     Only the stored rows of touched keys take part (a semi-join), so untouched
-    state is never shuffled with the changes.  `touched` may name rows with the same
-    keys as `latest` that take less to compute."""
+    state is never shuffled with the changes.  `touched` may name rows with at least the
+    keys of `latest` that take less to compute."""
     keys = (latest if touched is None else touched).select(key)
     newest_first = Window.partitionBy(key).orderBy(*[F.expr(c).desc_nulls_last() for c in order])
-    versions = (merge_versions(state.join(keys, key, "left_semi"), latest)
-                .withColumn("_place", F.row_number().over(newest_first)))
+    versions = merge_versions(state.join(keys, key, "left_semi"), latest)
+    if within:
+        in_part = Window.partitionBy(key, *within, "_stored").orderBy(*[F.expr(c).desc_nulls_last() for c in order])
+        versions = (versions.repartition(key).withColumn("_nth", F.row_number().over(in_part))
+                    .where("_stored = 1 OR _nth = 1").drop("_nth"))
+    versions = versions.withColumn("_place", F.row_number().over(newest_first))
     of_stored = {"_former": lambda: F.max(F.when(F.col("_stored") == 1, former)),
                  "_held": lambda: F.collect_set(F.when(F.col("_stored") == 1, F.col(held)))}
     wanted = [name for name, given in (("_former", former), ("_held", held)) if given is not None]
@@ -103,8 +110,8 @@ def winning_changes(state: DataFrame, latest: DataFrame, touched: DataFrame, key
                     former: Column, held: str) -> DataFrame:
     """Of `latest`, one change for each key, those that beat the stored row, with its
     value of `former` as `_former` (null for a new key) and all values of the column
-    `held` in stored rows of the key as `_held`.  `touched` is what `latest` was taken
-    from.
+    `held` in stored rows of the key as `_held`.  `touched` names at least the keys
+    of `latest`.
 
     The changes stay where their reduction by key put them; only the stored rows of
     touched keys are dealt by key, too."""

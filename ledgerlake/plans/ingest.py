@@ -55,6 +55,9 @@ REPLACED = "__replaced"
 KEY_DAYS = "__key_days"
 WINNERS = "__winners"
 
+# Up to so many days, each task writes its stored rows by day as it read them.
+FEW_DAYS = 64
+
 # What names a delivered line.
 POSITION = ["batch_no", "src_file", "line_no"]
 
@@ -75,8 +78,12 @@ def _with_delivery(rows: DataFrame, columns: list[str]) -> DataFrame:
 def create_transactions(wh: Warehouse, rows: DataFrame, table: str = "transactions", index_buckets: int = 0) -> DataFrame:
     """Create the transaction state table, partitioned by UTC event day.  With
     `index_buckets`, it gets a key index with that many buckets, which pays off
-    when the state holds many more days than a delivery touches."""
-    state = wh.save(with_event_day(_with_delivery(rows, STORED_TXN_COLUMNS)), table, partition_by=[DAY])
+    when the state holds many more days than a delivery touches.
+
+    Rows of few days are written without a shuffle, as the files stay large enough."""
+    rows = with_event_day(_with_delivery(rows, STORED_TXN_COLUMNS))
+    few_days = rows.select(DAY).distinct().count() <= FEW_DAYS
+    state = wh.save(rows, table, partition_by=[DAY], laid_out=few_days)
     if index_buckets:
         wh.save(state.select("tx_id", DAY), f"{table}{KEY_DAYS}", bucket_by=["tx_id"], buckets=index_buckets)
     return state
@@ -118,55 +125,70 @@ def set_aside(wh: Warehouse, rejected: DataFrame, table: str) -> None:
     wh.append(new.select(*stored.columns), table)
 
 
-def rewrite_days(wh: Warehouse, table: str, days: list, new: DataFrame, gone: DataFrame, **notes: str) -> None:
+def rewrite_days(wh: Warehouse, table: str, days: list, new: DataFrame | None, gone: DataFrame, **layout: str) -> None:
     """Rewrite the listed days of the state: without the rows that `gone` names by
-    `tx_id` and day, and with the rows of `new`.
+    `tx_id` and day, and with the rows of `new`, if any.  `layout` goes to
+    `Warehouse.replace_partitions`.
 
     Stored rows, new ones and names meet in the shuffle that lays rows out by day,
     so none is shuffled by key before.  Large days are dealt to several tasks."""
     stored = wh.table(table).where(F.col(DAY).isin(days))
     shares = -(-bucket_count(stored, bucket_bytes=8 << 20, least=1) // len(days))
-    rows = (stored.withColumn("_kind", F.lit("stored"))
-            .unionByName(new.select(*stored.columns, F.lit("new").alias("_kind")))
-            .unionByName(gone.where(F.col(DAY).isin(days)).select("tx_id", DAY, F.lit("gone").alias("_kind")), allowMissingColumns=True)
+    rows = stored.withColumn("_kind", F.lit("stored"))
+    if new is not None:
+        rows = rows.unionByName(new.select(*stored.columns, F.lit("new").alias("_kind")))
+    rows = (rows.unionByName(gone.where(F.col(DAY).isin(days)).select("tx_id", DAY, F.lit("gone").alias("_kind")), allowMissingColumns=True)
             .withColumn("_share", F.pmod(F.hash("tx_id"), F.lit(shares))))
     is_gone = F.max(F.col("_kind") == "gone").over(Window.partitionBy(DAY, "_share", "tx_id"))
     rows = (rows.repartition(DAY, "_share").withColumn("_gone", is_gone)
             .where("_kind = 'new' OR (_kind = 'stored' AND NOT _gone)"))
-    wh.replace_partitions(table, rows, DAY, days, laid_out=True, **notes)
+    wh.replace_partitions(table, rows, DAY, days, laid_out=True, **layout)
 
 
 def apply_transaction_rows(wh: Warehouse, valid: DataFrame, run_ts, table: str = "transactions",
-                           order=NEWEST_ORDER, keep_replaced: bool = False) -> list:
+                           order=NEWEST_ORDER, keep_replaced: bool = False, touched: DataFrame | None = None) -> list:
     """Apply valid typed transaction changes to the stored state; returns
-    the rewritten days: those where a changed row lay or lies now.  The rows put
-    in stay in a table of their own, each with the figures of the row it replaced,
-    until the next call.
+    the rewritten days: those where a changed row lay or lies now.  `touched` may
+    name rows with at least the keys of `valid` that take less to compute.
+
+    The rows put in are written once, by day, where the state will find them; the
+    stored rows that stay on these days are then put beside them.  Until the next
+    call, a table of its own shows the rows put in (`new_rows`), each with the
+    figures of the row it replaced.
 
     With `keep_replaced`, versions that lose are stored, too, one for each key
     and batch, so that a batch can be withdrawn later."""
     wh.recover(table)
-    latest = latest_changes(valid, "tx_id", order, ["batch_no"] if keep_replaced else [])
-    search, former = _search(wh, valid, table), F.struct(DAY, "merchant_id", "amount", "status", "op")
+    touched = valid if touched is None else touched.where("tx_id IS NOT NULL")
+    search, former = _search(wh, touched, table), F.struct(DAY, "merchant_id", "amount", "status", "op")
     if keep_replaced:
-        ranked = (rank_versions(search, latest, "tx_id", order, former=former, touched=valid, held=DAY)
+        ranked = (rank_versions(search, valid, "tx_id", order, former, touched, DAY, ["batch_no"])
                   .withColumn("ingest_ts", F.when(F.col("_stored") == 1, F.col("ingest_ts")).otherwise(instant(run_ts))))
         ranked = wh.save(ranked, f"{table}__ranked")
         _store_replaced(wh, ranked.where("_place > 1").select(*STORED_TXN_COLUMNS), table)
         won = ranked.where("_place = 1 AND _stored = 0")
     else:
-        won = winning_changes(search, latest, valid, "tx_id", order, former, DAY).withColumn("ingest_ts", instant(run_ts))
-    # Cut the lineage: the winners feed both the day list and the rewrite.
-    won = won.select(*STORED_TXN_COLUMNS, "_former", "_held")
-    won, run = wh.save(with_event_day(won), f"{table}{WINNERS}"), uuid.uuid4().hex
+        latest = latest_changes(valid, "tx_id", order)
+        won = winning_changes(search, latest, touched, "tx_id", order, former, DAY).withColumn("ingest_ts", instant(run_ts))
+    won = with_event_day(won.select(*STORED_TXN_COLUMNS, "_former", "_held", F.lit(True).alias("_new")))
+    folder, run = wh.parts_folder(table), uuid.uuid4().hex
+    wh.save(won, f"{table}{WINNERS}", partition_by=[DAY], folder=folder, laid_out=True)
     wh.set_notes(f"{table}{WINNERS}", change_set=run)
-    days = days_of(won.select(DAY).union(won.select(f"_former.{DAY}")), DAY)
+    won = new_rows(wh, table)
+    gone = won.select("tx_id", F.explode("_held").alias(DAY))
+    days = days_of(won.select(DAY).union(gone.select(DAY)), DAY)
     if days:
         index_keys(wh, won.where(~F.col(DAY).eqNullSafe(F.col(f"_former.{DAY}"))), table)
-        rewrite_days(wh, table, days, won, won.select("tx_id", F.explode("_held").alias(DAY)), change_set=run)
+        rewrite_days(wh, table, days, None, gone, folder=folder, change_set=run)
     return days
 
 
+def new_rows(wh: Warehouse, table: str = "transactions") -> DataFrame:
+    """The rows that the last ingestion put in, each with the figures of the row it
+    replaced as `_former`.  Rows that stayed lie in the same files' folders."""
+    return wh.table(f"{table}{WINNERS}").where("_new")
+
+
 def _store_replaced(wh: Warehouse, rows: DataFrame, table: str) -> None:
     """Add to the store of replaced versions.  A replay may add a version twice,
     which changes nothing."""
@@ -182,7 +204,8 @@ def ingest_transactions(wh: Warehouse, changes: DataFrame, run_ts,
                         quarantine: str = "transaction_rejects", keep_replaced: bool = False) -> DataFrame:
     """Set aside invalid lines, then apply the valid ones newest-wins."""
     set_aside(wh, quarantine_transactions(changes), quarantine)
-    apply_transaction_rows(wh, valid_transaction_changes(changes, once=False), run_ts, table, keep_replaced=keep_replaced)
+    apply_transaction_rows(wh, valid_transaction_changes(changes, once=False), run_ts, table, keep_replaced=keep_replaced,
+                           touched=changes)
     return wh.table(table).select(*TXN_STATE_COLUMNS)
 
 
@@ -222,7 +245,7 @@ def ingest_transaction_lines(wh: Warehouse, lines: DataFrame, run_ts, table: str
     """Apply transaction changes that come as JSON Lines (`src_file`, `line_no`,
     `line`).  However files are spread over runs, the state is the same."""
     changes = _read_changes(wh, lines, TXN_WIRE_FIELDS, transaction_reason, table)
-    apply_transaction_rows(wh, valid_transaction_changes(changes, once=False), run_ts, table, FILE_ORDER)
+    apply_transaction_rows(wh, valid_transaction_changes(changes, once=False), run_ts, table, FILE_ORDER, touched=changes)
     return wh.table(table).select(*TXN_STATE_COLUMNS)
 
 

@@ -106,7 +106,7 @@ def _add_steps(wh: Warehouse, run_ts, changed_merchants: DataFrame | None, mart:
     missing = run is not None and run == wh.note(f"{transactions}{WINNERS}", "change_set") != wh.note(mart, "change_set")
     stored, names = wh.table(mart), live(wh.table(merchants)).select("merchant_id", F.struct("country", "mcc").alias("now"))
     no_steps = stored.select("dt", "merchant_id", "gross_amount", "tx_cnt").limit(0)
-    steps = wh.save(revenue_steps(wh.table(f"{transactions}{WINNERS}")) if missing else no_steps, f"{mart}__steps")
+    steps = wh.save(revenue_steps(ingest.new_rows(wh, transactions)) if missing else no_steps, f"{mart}__steps")
     # Attributes of an unknown merchant are null, as in a row without one.
     nobody = F.struct(F.lit(None).cast("string").alias("country"), F.lit(None).cast("string").alias("mcc"))
     renamed = stored if changed_merchants is None else stored.join(changed_merchants.select("merchant_id"), "merchant_id", "left_semi")

@@ -64,14 +64,18 @@ class Warehouse:
         return self.spark.table(self.name(table))
 
     def save(self, df: DataFrame, table: str, partition_by: Sequence[str] = (),
-             bucket_by: Sequence[str] = (), buckets: int = 0, mode: str = "overwrite") -> DataFrame:
-        """Create or replace a table with the rows of df.
+             bucket_by: Sequence[str] = (), buckets: int = 0, mode: str = "overwrite",
+             folder: str | None = None, laid_out: bool = False) -> DataFrame:
+        """Create or replace a table with the rows of df, in `folder` if given; such
+        files stay when the table is replaced.
 
         Rows of a partitioned table are rebalanced on the partition columns
         first: adaptive execution then writes few files per partition when
         they are small and splits a partition that holds an outsized share of
-        the rows, instead of one task per partition value."""
-        if partition_by:
+        the rows, instead of one task per partition value.  With `laid_out`, each
+        task writes the rows that it has: no shuffle, but a file for each partition
+        and task."""
+        if partition_by and not laid_out:
             df = df.hint("rebalance", *partition_by)
         if bucket_by:  # one file for each bucket
             df = df.repartition(buckets, *bucket_by)
@@ -80,6 +84,8 @@ class Warehouse:
             w = w.partitionBy(*partition_by)
         if bucket_by:
             w = w.bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
+        if folder:
+            w = w.option("path", folder)
         try:
             w.saveAsTable(self.name(table))
         except PySparkException as error:
@@ -149,8 +155,12 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ('pending_parts')")
         self.spark.catalog.refreshTable(name)
 
-    def replace_partitions(self, table: str, new_rows: DataFrame, column: str,
-                           days: Iterable, laid_out: bool = False, **notes: str) -> list[str]:
+    def parts_folder(self, table: str) -> str:
+        """A new folder for files that partitions of `table` will point at."""
+        return f"{self.location}/{table}__parts/{uuid.uuid4().hex[:12]}"
+
+    def replace_partitions(self, table: str, new_rows: DataFrame, column: str, days: Iterable,
+                           laid_out: bool = False, folder: str | None = None, **notes: str) -> list[str]:
         """Make the listed partitions of `table` hold exactly `new_rows`.
 
         Partitions with rows in new_rows are replaced (whether listed or not);
@@ -159,14 +169,16 @@ class Warehouse:
         beside the table; then the catalog is told where each partition lies
         now.  That step is noted on the table first, so `recover` can finish it;
         `notes` are set together with it, so they hold exactly if the rows do.
-        `laid_out` tells that few tasks hold rows of one partition already.
+        `laid_out` tells that few tasks hold rows of one partition already.  A
+        `folder` from `parts_folder` may hold rows of the partitions already, in
+        folders named after them; `new_rows` are added to these.
         Returns the partitions replaced or dropped."""
         self.recover(table)
-        folder = f"{self.location}/{table}__parts/{uuid.uuid4().hex[:12]}"
+        folder = folder or self.parts_folder(table)
         columns = self.table(table).schema
         new_rows = new_rows.select(*columns.names)
         ((new_rows if laid_out else new_rows.hint("rebalance", column))
-         .write.partitionBy(column).option("compression", COMPRESSION).parquet(folder))
+         .write.mode("append").partitionBy(column).option("compression", COMPRESSION).parquet(folder))
         files = self.spark.read.schema(columns).parquet(folder).inputFiles()
         written = sorted({found[1] for f in files if (found := re.search(rf"/{column}=([^/]+)/", f))})
         emptied = sorted({str(d) for d in days}.difference(written))

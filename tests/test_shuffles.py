@@ -58,6 +58,31 @@ def test_ingestion_shuffles_stored_rows_once(spark, rewrites):
     assert _shuffled_once(rewrites)
 
 
+def test_new_rows_are_written_once(spark, rewrites):
+    wh = _loaded(spark, [_row("a", 1, 1), _row("b", 2, 2)])
+    feed = [("a", "2025-03-01T09:00:00Z", "m", "u", "5", "USD", "APPROVED", "U", "f", 1, 1),
+            ("d", "2025-03-03T09:00:00Z", "m", "u", "6", "USD", "APPROVED", "I", "f", 1, 2)]
+    ingest.ingest_transactions(wh, spark.createDataFrame(feed, TXN_CHANGES_SCHEMA), RUN)
+    put_in = ingest.new_rows(wh)
+    assert {(r.tx_id, r._former and int(r._former.amount)) for r in put_in.collect()} == {("a", 1), ("d", None)}
+    assert set(put_in.inputFiles()) <= set(wh.table("transactions").inputFiles())
+    assert _stored(wh) == Counter([("a", 1, 5), ("b", 2, 2), ("d", 3, 6)])
+
+
+def test_rows_of_few_days_are_loaded_without_a_shuffle(spark, monkeypatch):
+    laid_out, save = [], Warehouse.save
+
+    def noted(self, df, table, *args, **more):
+        laid_out.append(more.get("laid_out", False))
+        return save(self, df, table, *args, **more)
+
+    monkeypatch.setattr(Warehouse, "save", noted)
+    _loaded(spark, [_row("a", 1, 1), _row("b", 2, 2)])
+    monkeypatch.setattr(ingest, "FEW_DAYS", 1)
+    _loaded(spark, [_row("a", 1, 1), _row("b", 2, 2)])
+    assert laid_out == [True, False]
+
+
 def test_merge_shuffles_stored_rows_once(spark, rewrites):
     wh = _loaded(spark, [_row("a", 1, 1), _row("b", 2, 2), _row("c", 2, 3), _row(None, 2, 4)])
     source = [_row("a", 2, 5, "U"), _row("b", 3, 6, "D"), _row("x", 3, 7, "D"), _row("y", 3, 8), _row(None, 1, 9)]
