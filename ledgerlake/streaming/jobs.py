@@ -118,7 +118,6 @@ def refresh_mart_stream(wh: Warehouse, tx_changes: DataFrame, merchant_changes:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         run_ts = run_time()
-        batch = wh.save(batch, f"{mart}__batch")
         tx = batch.where("_feed = 'transactions'").select(*tx_changes.columns)
         merchants = batch.where("_feed = 'merchants'").select(*merchant_changes.columns)
         wh.recover(due)
