@@ -39,10 +39,11 @@ def withdraw_batch(wh: Warehouse, batch_no: int, run_ts, table: str = "transacti
                     f"{table}__withdrawn")
     days = days_of(pairs.select(F.explode(F.array(F.to_date("before.event_time"), F.to_date("after.event_time"))).alias(DAY)), DAY)
     if days:
+        # Beside the state, a batch is small: stored rows stay in the tasks that read them, day by day.
         kept = state.where(F.col(DAY).isin(days)).join(pairs.select("tx_id"), "tx_id", "left_anti")
         restored = with_event_day(pairs.where("after IS NOT NULL").select("after.*"))
         index_keys(wh, restored, table)
-        wh.replace_partitions(table, kept.unionByName(restored), DAY, days)
+        wh.replace_partitions(table, kept.unionByName(restored), DAY, days, laid_out=True)
         refresh_days(wh, days, run_ts, mart, table, merchants)
     # What the batch brought must not come back when another one is withdrawn.
     wh.replace_partitions(store, wh.table(store).limit(0), "batch_no", [batch_no])

@@ -7,9 +7,10 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerlake.plans import ingest
+from ledgerlake.plans import ingest, refresh
 from ledgerlake.plans.warehouse import Warehouse
-from ledgerlake.schemas import TXN_CHANGES_SCHEMA, TXN_STATE_SCHEMA
+from ledgerlake.plans.withdraw import withdraw_batch
+from ledgerlake.schemas import MART_SCHEMA, MERCHANT_STATE_SCHEMA, TXN_CHANGES_SCHEMA, TXN_STATE_SCHEMA
 from ledgerlake.session import SHUFFLED_PARTS, run_folder, use_small_tasks
 from ledgerlake.sources import jsonl
 
@@ -69,6 +70,20 @@ def test_new_rows_are_written_once(spark, rewrites):
     assert _stored(wh) == Counter([("a", 1, 5), ("b", 2, 2), ("d", 3, 6)])
 
 
+def test_withdrawal_leaves_stored_rows_in_their_tasks(spark, rewrites):
+    wh = _loaded(spark, [_row("a", 1, 1), _row("b", 1, 2)])
+    refresh.create_mart(wh, spark.createDataFrame([], MART_SCHEMA))
+    ingest.create_merchants(wh, spark.createDataFrame([], MERCHANT_STATE_SCHEMA))
+    feed = [("a", "2025-03-01T09:00:00Z", "m", "u", "5", "USD", "APPROVED", "U", "f", 1, 1),
+            ("c", "2025-03-01T09:00:00Z", "m", "u", "6", "USD", "APPROVED", "I", "g", 2, 1)]
+    ingest.ingest_transactions(wh, spark.createDataFrame(feed, TXN_CHANGES_SCHEMA), RUN, keep_replaced=True)
+    rewrites.clear()
+    withdraw_batch(wh, 2, RUN)
+    assert _stored(wh) == Counter([("a", 1, 5), ("b", 1, 2)])
+    (plan, laid_out), = rewrites
+    assert laid_out and "REBALANCE" not in plan
+
+
 def test_rows_of_few_days_are_loaded_without_a_shuffle(spark, monkeypatch):
     laid_out, save = [], Warehouse.save
 
