@@ -28,8 +28,11 @@ def distinct_lines(changes: DataFrame) -> DataFrame:
     distinct gives the same rows as dropping duplicates on the position; it
     plans as a hash aggregate on the row itself, while dropDuplicates on a
     subset needs first() over every string column and falls back to a sort
-    aggregate."""
-    return changes.distinct()
+    aggregate.
+
+    Rows are dealt out before they are compared.  Few repeats lie in one piece of a
+    file, so comparing them there, too, would only hold all its rows in memory once more."""
+    return changes.repartition(*changes.columns).distinct()
 
 
 def transaction_reason(df: DataFrame) -> Column:
