@@ -17,3 +17,7 @@ def _deals_rows_first(df, work):
 
 def test_distinct_lines_are_not_held_where_they_are_read(spark, small_tables):
     assert _deals_rows_first(jobs.distinct_change_lines(spark, small_tables), "HashAggregate")
+
+
+def test_missed_changes_are_not_held_where_they_are_read(spark, small_tables):
+    assert _deals_rows_first(jobs.missed_late_changes(spark, small_tables), "HashAggregate")
