@@ -13,8 +13,9 @@ Three ways of applying changes are offered, one per mode of the payments job:
   any change beating the stored row.
 
 Everything is joins, unions and a per-key `row_number`, so Spark shuffles on
-the key only; the per-key reduction runs map-side first (WindowGroupLimit),
-which keeps a hot key from landing whole in one task.
+the key only.  Feeds and whole states are dealt by key before they are sorted:
+most keys have few versions, so sorting them where they are read, too, would only
+hold a whole piece of a file in memory once more.
 """
 
 from __future__ import annotations
@@ -64,7 +65,7 @@ def latest_changes(valid_changes: DataFrame, key: str, order: Sequence[str] = NE
                    within: Sequence[str] = ()) -> DataFrame:
     """The newest valid change per key (and per value of `within`), with its
     delivery position.  Input must hold only valid, typed changes."""
-    return newest_per_key(_as_change(valid_changes), [key, *within], order).drop("_op_rank", "_stored")
+    return newest_per_key(_as_change(valid_changes.repartition(key, *within)), [key, *within], order).drop("_op_rank", "_stored")
 
 
 def merge_versions(state: DataFrame, valid_changes: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def merge_versions(state: DataFrame, valid_changes: DataFrame) -> DataFrame:
 def newest_rows(state: DataFrame, valid_changes: DataFrame, key: str) -> DataFrame:
     """The state after applying changes newest-wins, for readers that need all
     of it anyway: everything is shuffled once, nothing is stored."""
-    return newest_per_key(merge_versions(state, valid_changes), [key], NEWEST_ORDER)
+    return newest_per_key(merge_versions(state, valid_changes).repartition(key), [key], NEWEST_ORDER)
 
 
 def rank_versions(state: DataFrame, latest: DataFrame, key: str, order: Sequence[str] = NEWEST_ORDER,

@@ -21,3 +21,8 @@ def test_distinct_lines_are_not_held_where_they_are_read(spark, small_tables):
 
 def test_missed_changes_are_not_held_where_they_are_read(spark, small_tables):
     assert _deals_rows_first(jobs.missed_late_changes(spark, small_tables), "HashAggregate")
+
+
+def test_versions_are_not_sorted_where_they_are_read(spark, small_tables):
+    assert _deals_rows_first(jobs.repeated_charges(spark, small_tables), "WindowGroupLimit")
+    assert _deals_rows_first(jobs.latest_per_key(spark, small_tables), "WindowGroupLimit")
