@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.parsing import op_rank, soft_op_rank
@@ -108,11 +108,12 @@ def rank_versions(state: DataFrame, latest: DataFrame, key: str, order: Sequence
 
 
 def winning_changes(state: DataFrame, latest: DataFrame, touched: DataFrame, key: str, order: Sequence[str],
-                    former: Column, held: str) -> DataFrame:
+                    former: Column, held: str, seen: Observation | None = None) -> DataFrame:
     """Of `latest`, one change for each key, those that beat the stored row, with its
     value of `former` as `_former` (null for a new key) and all values of the column
     `held` in stored rows of the key as `_held`.  `touched` names at least the keys
-    of `latest`.
+    of `latest`.  `seen` gets the values of `_held` of all changes, those that lose, too,
+    as `held` while the result is computed.
 
     The changes stay where their reduction by key put them; only the stored rows of
     touched keys are dealt by key, too."""
@@ -120,9 +121,11 @@ def winning_changes(state: DataFrame, latest: DataFrame, touched: DataFrame, key
     stored = (_as_stored(state.join(touched.select(key), key, "left_semi"))
               .withColumn("_held", F.collect_set(held).over(Window.partitionBy(key))))
     stored = newest_per_key(stored, [key], order)
-    return (_as_change(latest).withColumn("_own", place)
-            .join(stored.select(key, place.alias("_best"), former.alias("_former"), "_held"), key, "left")
-            .where("_best IS NULL OR _own > _best").drop("_own", "_best", "_op_rank", "_stored"))
+    pairs = (_as_change(latest).withColumn("_own", place)
+             .join(stored.select(key, place.alias("_best"), former.alias("_former"), "_held"), key, "left"))
+    if seen is not None:
+        pairs = pairs.observe(seen, F.collect_set("_held").alias("held"))
+    return pairs.where("_best IS NULL OR _own > _best").drop("_own", "_best", "_op_rank", "_stored")
 
 
 def version_spans(state: DataFrame, valid_changes: DataFrame, key: str) -> DataFrame:

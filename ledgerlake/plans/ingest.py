@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.parsing import true_or_false
@@ -146,7 +146,8 @@ def rewrite_days(wh: Warehouse, table: str, days: list, new: DataFrame | None, g
 
 
 def apply_transaction_rows(wh: Warehouse, valid: DataFrame, run_ts, table: str = "transactions",
-                           order=NEWEST_ORDER, keep_replaced: bool = False, touched: DataFrame | None = None) -> list:
+                           order=NEWEST_ORDER, keep_replaced: bool = False, touched: DataFrame | None = None,
+                           tell_days: Callable[[set], None] | None = None) -> list:
     """Apply valid typed transaction changes to the stored state; returns
     the rewritten days: those where a changed row lay or lies now.  `touched` may
     name rows with at least the keys of `valid` that take less to compute.
@@ -157,7 +158,13 @@ def apply_transaction_rows(wh: Warehouse, valid: DataFrame, run_ts, table: str =
     figures of the row it replaced.
 
     With `keep_replaced`, versions that lose are stored, too, one for each key
-    and batch, so that a batch can be withdrawn later."""
+    and batch, so that a batch can be withdrawn later.
+
+    `tell_days` is called before the state changes, with the days of all valid changes and
+    those on which their keys are stored, whether a change wins or not.  They are noted
+    while the rows are read and compared anyway.  It can't go with `keep_replaced`."""
+    if tell_days and keep_replaced:
+        raise ValueError("tell_days can't go with keep_replaced")
     wh.recover(table)
     touched = valid if touched is None else touched.where("tx_id IS NOT NULL")
     search, former = _search(wh, touched, table), F.struct(DAY, "merchant_id", "amount", "status", "op")
@@ -168,12 +175,18 @@ def apply_transaction_rows(wh: Warehouse, valid: DataFrame, run_ts, table: str =
         _store_replaced(wh, ranked.where("_place > 1").select(*STORED_TXN_COLUMNS), table)
         won = ranked.where("_place = 1 AND _stored = 0")
     else:
+        # Nothing is observed in a plan without rows.
+        changed, stored = (Observation(), Observation()) if tell_days and not valid.isEmpty() else (None, None)
+        if changed:
+            valid = valid.observe(changed, F.collect_set(F.to_date("event_time")).alias("days"))
         latest = latest_changes(valid, "tx_id", order)
-        won = winning_changes(search, latest, touched, "tx_id", order, former, DAY).withColumn("ingest_ts", instant(run_ts))
+        won = winning_changes(search, latest, touched, "tx_id", order, former, DAY, stored).withColumn("ingest_ts", instant(run_ts))
     won = with_event_day(won.select(*STORED_TXN_COLUMNS, "_former", "_held", F.lit(True).alias("_new")))
     folder, run = wh.parts_folder(table), uuid.uuid4().hex
     wh.save(won, f"{table}{WINNERS}", partition_by=[DAY], folder=folder, laid_out=True)
     wh.set_notes(f"{table}{WINNERS}", change_set=run)
+    if tell_days:
+        tell_days(set(changed.get["days"]).union(*stored.get["held"]) if changed else set())
     won = new_rows(wh, table)
     gone = won.select("tx_id", F.explode("_held").alias(DAY))
     days = days_of(won.select(DAY).union(gone.select(DAY)), DAY)
@@ -201,11 +214,13 @@ def _store_replaced(wh: Warehouse, rows: DataFrame, table: str) -> None:
 
 def ingest_transactions(wh: Warehouse, changes: DataFrame, run_ts,
                         table: str = "transactions",
-                        quarantine: str = "transaction_rejects", keep_replaced: bool = False) -> DataFrame:
-    """Set aside invalid lines, then apply the valid ones newest-wins."""
+                        quarantine: str = "transaction_rejects", keep_replaced: bool = False,
+                        tell_days: Callable[[set], None] | None = None) -> DataFrame:
+    """Set aside invalid lines, then apply the valid ones newest-wins; for
+    `keep_replaced` and `tell_days` see `apply_transaction_rows`."""
     set_aside(wh, quarantine_transactions(changes), quarantine)
     apply_transaction_rows(wh, valid_transaction_changes(changes, once=False), run_ts, table, keep_replaced=keep_replaced,
-                           touched=changes)
+                           touched=changes, tell_days=tell_days)
     return wh.table(table).select(*TXN_STATE_COLUMNS)
 
 

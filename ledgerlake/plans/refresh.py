@@ -14,11 +14,13 @@ delivery and not that of the days.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.revenue import AMOUNT_TYPE, approved_amount, cutoff_day, live, revenue_by_day
+from ledgerlake.operators.validate import valid_merchant_changes, valid_transaction_changes
 from ledgerlake.plans import ingest
 from ledgerlake.plans.ingest import DAY, WINNERS
 from ledgerlake.plans.warehouse import Warehouse, days_of
@@ -56,12 +58,16 @@ def affected_days(tx_state: DataFrame, valid_tx: DataFrame, valid_merchants: Dat
     changed_keys = valid_tx.select("tx_id").distinct()
     stored_days = tx_state.join(changed_keys, "tx_id", "left_semi").select(d)
     change_days = valid_tx.select(d)
+    return (stored_days.union(change_days).union(merchant_days(tx_state, valid_merchants))
+            .distinct().where(F.col("dt").isNotNull()))
+
+
+def merchant_days(tx_state: DataFrame, valid_merchants: DataFrame) -> DataFrame:
+    """UTC days that hold live transactions of merchants that changed."""
     mkeys = valid_merchants.select("merchant_id").distinct()
     # (merchant, day) pairs first: partial aggregation absorbs a hot merchant
-    live_pairs = live(tx_state).select("merchant_id", d).distinct()
-    merchant_days = live_pairs.join(mkeys, "merchant_id", "left_semi").select("dt")
-    return (stored_days.union(change_days).union(merchant_days)
-            .distinct().where(F.col("dt").isNotNull()))
+    live_pairs = live(tx_state).select("merchant_id", F.to_date("event_time").alias("dt")).distinct()
+    return live_pairs.join(mkeys, "merchant_id", "left_semi").select("dt")
 
 
 def refresh_days(wh: Warehouse, day_list: list, run_ts, mart: str = "revenue_mart",
@@ -78,12 +84,32 @@ def affected_day_list(wh: Warehouse, tx_changes: DataFrame, merchant_changes: Da
                       transactions: str = "transactions") -> list:
     """Affected days of a delivery against the current stored state
     (collected: one value per calendar day)."""
-    from ledgerlake.operators.validate import valid_merchant_changes, valid_transaction_changes
     days = affected_days(wh.table(transactions), valid_transaction_changes(tx_changes, once=False),
                          valid_merchant_changes(merchant_changes, once=False))
     return days_of(days, "dt")
 
 
+def ingest_noting_days(wh: Warehouse, tx_changes: DataFrame, merchant_changes: DataFrame, run_ts,
+                       tell_days: Callable[[set], None] | None = None, transactions: str = "transactions",
+                       merchants: str = "merchants") -> list:
+    """Ingest both feeds; returns the days that they affect, as `affected_days` defines
+    them.  `tell_days` is called with them before the stored tables change.
+
+    Ingestion compares changed keys with the state in any case, so it notes their days
+    on the way; only those of changed merchants take a query of their own."""
+    wh.recover(transactions)
+    days = set(days_of(merchant_days(wh.table(transactions), valid_merchant_changes(merchant_changes, once=False)), "dt"))
+
+    def found(more: set) -> None:
+        days.update(more)
+        if tell_days:
+            tell_days(days)
+
+    ingest.ingest_transactions(wh, tx_changes, run_ts, transactions, tell_days=found)
+    ingest.ingest_merchants(wh, merchant_changes, run_ts, merchants)
+    return sorted(days)
+
+
 def revenue_steps(replacements: DataFrame) -> DataFrame:
     """What replacing transactions adds to the revenue (`gross_amount`) and count
     (`tx_cnt`) of each day and merchant.  Each row of `replacements` is a stored
