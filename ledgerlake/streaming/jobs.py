@@ -108,7 +108,7 @@ def refresh_mart_stream(wh: Warehouse, tx_changes: DataFrame, merchant_changes:
     """Maintain the mart from both change streams, read as one query, so the
     mart has one writer.
 
-    Each micro-batch first finds the days it touches (old and new days of
+    Each micro-batch finds the days it touches (old and new days of
     changed keys, days of live transactions of changed merchants) against the
     state as it was, applies the changes, then rebuilds exactly those days.
     The days are stored before any change is applied and cleared after the
@@ -122,10 +122,12 @@ def refresh_mart_stream(wh: Warehouse, tx_changes: DataFrame, merchant_changes:
         merchants = batch.where("_feed = 'merchants'").select(*merchant_changes.columns)
         wh.recover(due)
         days = set(days_of(wh.table(due), "dt")) if wh.exists(due) else set()
-        days |= set(refresh.affected_day_list(wh, tx, merchants))
-        wh.replace_table(due, wh.spark.createDataFrame([(d,) for d in sorted(days)], "dt date"))
-        ingest.ingest_transactions(wh, tx, run_ts)
-        ingest.ingest_merchants(wh, merchants, run_ts)
+
+        def keep(found: set) -> None:
+            days.update(found)
+            wh.replace_table(due, wh.spark.createDataFrame([(d,) for d in sorted(days)], "dt date"))
+
+        refresh.ingest_noting_days(wh, tx, merchants, run_ts, keep)
         refresh.refresh_days(wh, sorted(days), run_ts, mart)
         wh.replace_table(top, latest_rows(wh.table(mart).select(*MART_COLUMNS), 20))
         wh.replace_table(due, wh.spark.createDataFrame([], "dt date"))
